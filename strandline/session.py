@@ -1,4 +1,4 @@
-"""Session helpers: shared scratch folders and table loading."""
+"""Session helpers: the shared checkpoint folder and table loading."""
 
 from __future__ import annotations
 
@@ -10,13 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Intermediate tables that cut lineage are written below it, so they survive
-    the loss of any executor.  Raises when no folder is configured.
+    Checkpoints and intermediate tables that cut lineage are written below it,
+    so they survive the loss of any executor.  Raises when no folder is set.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
+    if not root:
+        configured = sc.getConf().get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+            root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder")
-    spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

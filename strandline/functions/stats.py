@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 _TINY = 1e-300
 _EPS = 1e-15
@@ -64,8 +65,8 @@ def student_t_two_sided_p(t: float, dof: float) -> float:
     return regularized_incomplete_beta(dof / (dof + t * t), dof / 2.0, 0.5)
 
 
-@F.pandas_udf("double")
-def _t_p_value(t: pd.Series, dof: pd.Series) -> pd.Series:
+def two_sided_p_values(t: pd.Series, dof: pd.Series) -> pd.Series:
+    """Vectorised batch form of :func:`student_t_two_sided_p`; NULL where undefined."""
     out = np.full(len(t), np.nan)
     valid = np.zeros(len(t), dtype=bool)
     for i, (tv, dv) in enumerate(zip(t.to_numpy(dtype=float, na_value=np.nan), dof.to_numpy(dtype=float, na_value=np.nan))):
@@ -77,4 +78,5 @@ def _t_p_value(t: pd.Series, dof: pd.Series) -> pd.Series:
 
 def t_test_p_value(t: Column, dof: Column) -> Column:
     """Two-sided p-value column; NULL where t or the degrees of freedom are missing."""
-    return F.when(t.isNotNull() & dof.isNotNull() & (dof > 0), _t_p_value(t.cast("double"), dof.cast("double")))
+    udf = F.pandas_udf(two_sided_p_values, DoubleType())
+    return F.when(t.isNotNull() & dof.isNotNull() & (dof > 0), udf(t.cast("double"), dof.cast("double")))

@@ -33,3 +33,44 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Load one Parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+_SHIPPED_TO: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``strandline`` importable in executor Python workers.
+
+    Jobs that run Python on executors (Arrow batch functions, pandas UDFs)
+    call this first.  The package is zipped once per application into the
+    checkpoint folder and added with ``addPyFile``; nothing happens when the
+    package already ships with the application.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED_TO:
+        return
+    import io
+    import os
+    import zipfile
+
+    import pyarrow.fs as pafs
+
+    import strandline
+
+    package_dir = os.path.dirname(os.path.abspath(strandline.__file__))
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    target = f"{checkpoint_root(spark)}/strandline-package-{uuid.uuid4().hex}/strandline.zip"
+    uri = target if "://" in target or target.startswith("file:") else f"file://{target}"
+    fs, path = pafs.FileSystem.from_uri(uri.replace("file:/", "file:///", 1) if uri.startswith("file:/") and not uri.startswith("file:///") else uri)
+    fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    with fs.open_output_stream(path) as out:
+        out.write(buffer.getvalue())
+    sc.addPyFile(target)
+    _SHIPPED_TO.add(app)

@@ -11,7 +11,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Checkpoints and intermediate tables that cut lineage are written below it,
-    so they survive the loss of any executor.  Raises when no folder is set.
+    so they survive the loss of any executor.  On a cluster it must be set;
+    a ``local[...]`` session without one gets a fresh local folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -20,6 +21,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         if configured:
             sc.setCheckpointDir(configured)
             root = sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        # A single-machine session may keep its checkpoints in a fresh local folder.
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="strandline-checkpoints-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder")
     return root.rstrip("/")

@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 
 
 def softmax(scores: Column) -> Column:
-    """exp(s - max s) / sum exp(s - max s), element order kept."""
-    top = F.array_max(scores)
-    shifted = F.transform(scores, lambda s: F.exp(s.cast("double") - top))
+    """exp(s - max s) / sum exp(s - max s), element order kept.
+
+    Higher-order functions run element by element, so the maximum and the sum
+    are computed once and passed in as repeated arrays rather than referenced
+    inside the lambdas (which would recompute them for every element).
+    """
+    n = F.size(scores)
+    shifted = F.zip_with(scores, F.array_repeat(F.array_max(scores), n), lambda s, m: F.exp(s.cast("double") - m))
     total = F.aggregate(shifted, F.lit(0.0), lambda acc, v: acc + v)
-    return F.transform(shifted, lambda v: v / total)
+    return F.zip_with(shifted, F.array_repeat(total, n), lambda v, t: v / t)
 
 
 def argmax(values: Column) -> Column:

@@ -274,7 +274,7 @@ class TrainingBlocks:
         self.rows = stored.count()
         self.has_eval = stored.filter(~F.col("train")).limit(1).count() > 0
         self.batches = (
-            sorted((r[0], r[1]) for r in stored.select("epoch", "batch").distinct().collect())
+            sorted((r[0], r[1]) for r in stored.filter(F.col("train")).select("epoch", "batch").distinct().collect())
             if "batch" in columns
             else []
         )

@@ -84,7 +84,7 @@ def linear_model_comparison(spark: SparkSession, tables_dir: str, seed: int = 42
         )
 
     p = linear.fit_perceptron(binary, "y", PERCEPTRON_EPOCHS)
-    n = linear.fit_neuron(binary, "y", "tanh", "mean_squared_error", 200, 0.01)
+    n = linear.fit_neuron(binary, "y", "tanh", "mean_squared_error", 100, 0.05)
     s = linear.fit_neuron(binary, "y", "linear", "hinge", SVM_EPOCHS, SVM_ALPHA)
     lg = linear.fit_logistic(binary, "label", LOGISTIC_EPOCHS, LOGISTIC_ALPHA)
     ls = linear.fit_least_squares(four.withColumn("target", F.col("label").cast("double")), "target")
@@ -101,7 +101,7 @@ def linear_model_comparison(spark: SparkSession, tables_dir: str, seed: int = 42
         F.lit(1.0).alias("weight"), F.lit(True).alias("train"),
     )
     net = nw.Network.initial(2, [(16, "tanh"), (4, "softmax")], seed)
-    fitted, _ = nw.fit_full_batch(rows, {1: net}, 100, 1.0)
+    fitted, _ = nw.fit_full_batch(rows, {1: net}, 60, 1.0)
     probs = nw.predict(four.select("id", "features"), fitted).join(four, "id")
     parts.append(
         probs.select(

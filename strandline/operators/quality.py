@@ -8,18 +8,27 @@ quality)`` as stored or as assembled from FASTQ text by
 * repeated copies of a record are removed with a hash aggregate on
   ``(source_file, record_no, quality)`` before the per-position work;
 * profiles are built from mergeable partials ``(score_sum, score_count)`` so
-  that the final shuffle carries one row per file, position and task.
+  that the final shuffle carries one row per file, position and task.  The
+  partials of each Arrow batch are counted with NumPy straight from the bytes
+  of the quality strings (valid quality lines are ASCII), instead of producing
+  one row per base; Spark shuffles and adds the partials.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
+from collections.abc import Iterator
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+
+from strandline.session import ship_package
 
 # Characters stripped from the end of every FASTQ field before any check.
-TRAILING_WHITESPACE = "[\\r\\n \\t]+$"
+TRAILING_WHITESPACE = " \t\r\n"
 # Phred+33: a quality character's score is its code minus this offset.
 PHRED_OFFSET = 33
 # Validation rules in the order they are checked; the first failing one is reported.
@@ -28,7 +37,7 @@ RULES = ["header", "separator", "missing_quality", "empty_quality", "length_mism
 
 def strip_field(c: Column) -> Column:
     """Remove trailing carriage returns, line feeds, spaces and tabs."""
-    return F.regexp_replace(c, TRAILING_WHITESPACE, "")
+    return F.rtrim(c, F.lit(TRAILING_WHITESPACE))
 
 
 def _starts_with(c: Column, prefix: str) -> Column:
@@ -124,16 +133,74 @@ def phred_scores(valid: DataFrame) -> DataFrame:
     )
 
 
+def _position_sums(batches: Iterator, keys: list[str]) -> Iterator:
+    """Per Arrow batch: sum, count and non-zero count of scores per key group and position."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        quality = batch.column(len(keys))
+        encoded = [pc.dictionary_encode(batch.column(i), null_encoding="encode") for i in range(len(keys))]
+        codes = np.stack([np.asarray(e.indices, dtype=np.int64) for e in encoded], axis=1)
+        groups, group_of_row = np.unique(codes, axis=0, return_inverse=True)
+        group_of_row = group_of_row.reshape(-1)
+        width = np.int64 if pa.types.is_large_string(quality.type) else np.int32
+        offsets = np.frombuffer(quality.buffers()[1], dtype=width)[quality.offset : quality.offset + len(quality) + 1]
+        offsets = offsets.astype(np.int64)
+        lengths = np.diff(offsets)
+        if lengths.sum() == 0:
+            continue
+        data = np.frombuffer(quality.buffers()[2], dtype=np.uint8)[offsets[0] : offsets[-1]].astype(np.int64) - PHRED_OFFSET
+        position = np.arange(offsets[-1] - offsets[0]) - np.repeat(offsets[:-1] - offsets[0], lengths)
+        longest = int(lengths.max())
+        cell = np.repeat(group_of_row, lengths) * longest + position
+        cells = len(groups) * longest
+        sums = np.bincount(cell, weights=data, minlength=cells)
+        counts = np.bincount(cell, minlength=cells)
+        nonzero = np.bincount(cell, weights=(data != 0), minlength=cells)
+        hit = np.nonzero(counts)[0]
+        group_ids = hit // longest
+        columns = [encoded[k].dictionary.take(pa.array(groups[group_ids, k])) for k in range(len(keys))]
+        columns += [
+            pa.array((hit % longest).astype(np.int32)),
+            pa.array(np.rint(sums[hit]).astype(np.int64)),
+            pa.array(counts[hit].astype(np.int64)),
+            pa.array(np.rint(nonzero[hit]).astype(np.int64)),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, names=[*keys, "position", "score_sum", "score_count", "nonzero_count"])
+
+
+def position_sums(valid: DataFrame, keys: tuple[str, ...] = ("source_file",)) -> DataFrame:
+    """Per-batch partial sums: ``*keys, position, score_sum, score_count, nonzero_count``.
+
+    Rows of the same key and position from different batches are not yet added.
+    """
+    ship_package(valid.sparkSession)
+    key_fields = [valid.schema[k] for k in keys]
+    schema = StructType(
+        [StructField(f.name, f.dataType, True) for f in key_fields]
+        + [
+            StructField("position", IntegerType(), False),
+            StructField("score_sum", LongType(), False),
+            StructField("score_count", LongType(), False),
+            StructField("nonzero_count", LongType(), False),
+        ]
+    )
+    names = list(keys)
+    return valid.select(*keys, "quality").mapInArrow(lambda it: _position_sums(it, names), schema)
+
+
 def quality_partials(valid: DataFrame, keys: tuple[str, ...] = ("source_file",)) -> DataFrame:
     """Mergeable partial profile: ``score_sum`` and ``score_count`` per key and position.
 
     A read shorter than a position adds nothing there; score 0 counts.  Partials
     of disjoint record sets add up column by column.
     """
-    scores = phred_scores(valid)
-    return scores.groupBy(*keys, "position").agg(
-        F.sum("score").cast("long").alias("score_sum"),
-        F.count(F.lit(1)).cast("long").alias("score_count"),
+    return position_sums(valid, keys).groupBy(*keys, "position").agg(
+        F.sum("score_sum").cast("long").alias("score_sum"),
+        F.sum("score_count").cast("long").alias("score_count"),
     )
 
 
@@ -161,10 +228,14 @@ def nonzero_partials(valid: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
 
     ``keys`` keeps pieces of the input apart, for instance one partial per split.
     """
-    scores = phred_scores(valid)
-    return scores.groupBy(*keys, "position").agg(
-        F.sum("score").cast("long").alias("score_sum"),
-        F.count(F.when(F.col("score") != 0, F.lit(1))).cast("long").alias("nonzero_count"),
+    if not keys:
+        pooled = valid.select(F.lit(0).alias("_all"), "quality")
+        sums = position_sums(pooled, ("_all",))
+    else:
+        sums = position_sums(valid, keys)
+    return sums.groupBy(*keys, "position").agg(
+        F.sum("score_sum").cast("long").alias("score_sum"),
+        F.sum("nonzero_count").cast("long").alias("nonzero_count"),
     )
 
 

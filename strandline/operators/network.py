@@ -380,8 +380,8 @@ class DenseNetworkTrainer:
 
     ``inputs`` and ``layers`` give the shape, ``seed`` the initial weights
     (uniform within ``sqrt(6 / (in + out))`` of zero, biases 0).  Fitted
-    weights are written to ``save_path`` (below the checkpoint folder by
-    default) after every call.
+    weights are written to a fresh folder below the checkpoint folder after
+    every call (``saved_path``).
     """
 
     def __init__(self, inputs: int = PRESET_INPUTS, layers: list[tuple[int, str]] | None = None, seed: int = 42,
@@ -401,8 +401,9 @@ class DenseNetworkTrainer:
         return self.history
 
     def save(self, spark: SparkSession, path: str | None = None) -> str:
-        self.saved_path = path or self.saved_path or scratch_path(spark, "fitted-network")
-        network_rows(spark, {1: self.network}).write.mode("overwrite").parquet(self.saved_path)
+        """Write the current weights as a weight table to ``path`` (a fresh folder by default)."""
+        self.saved_path = path or scratch_path(spark, "fitted-network")
+        network_rows(spark, {1: self.network}).write.mode("errorifexists").parquet(self.saved_path)
         return self.saved_path
 
     def history_frame(self, spark: SparkSession) -> DataFrame:

@@ -172,7 +172,7 @@ def annotation_report(spark: SparkSession, annotations_df: DataFrame, output_pat
     rows read back.
     """
     staging_path = staging_path or scratch_path(spark, "annotation-columns")
-    annotations_df.select(*REPORT_COLUMNS).write.mode("overwrite").parquet(staging_path)
+    annotations_df.select(*REPORT_COLUMNS).write.mode("errorifexists").parquet(staging_path)
     df = spark.read.parquet(staging_path)
     answers = report_answers(df)
     plans = [(i + 1, physical_plan(a)) for i, a in enumerate(answers)]
@@ -182,7 +182,7 @@ def annotation_report(spark: SparkSession, annotations_df: DataFrame, output_pat
         union = union.unionByName(a)
     plan_df = spark.createDataFrame(plans, "question int, plan string")
     report = union.join(F.broadcast(plan_df), "question").select("question", "answer", "plan")
-    report.repartition(1).sortWithinPartitions("question").write.mode("overwrite").csv(
+    report.repartition(1).sortWithinPartitions("question").write.mode("errorifexists").csv(
         output_path, header=False, quote='"', escape='"'
     )
     return read_report(spark, output_path)

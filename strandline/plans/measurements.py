@@ -37,7 +37,7 @@ def timing_comparison_report(spark: SparkSession, pool_path: str, mpi_path: str,
     report = ops.timing_comparison(ops.pair_measurements(pool, mpi))
     if output_path is None:
         return report
-    report.write.mode("overwrite").parquet(output_path)
+    report.write.mode("errorifexists").parquet(output_path)
     return spark.read.parquet(output_path)
 
 

@@ -5,8 +5,8 @@ folder as they appear.  Validation is stateless; repeated records are dropped
 with a streaming ``dropDuplicates`` on ``(source_file, record_no)`` whose keys
 live in the state store; the profile is a streaming aggregation of partial
 sums and counts per file and position.  After every micro-batch the whole
-profile (one row per file and position, so small) replaces the published
-table.  Progress and state are kept in the checkpoint folder, so a stopped
+profile (one row per file and position, so small) is published as a new
+folder ``batch=<id>`` below the output folder; readers take the newest one.  Progress and state are kept in the checkpoint folder, so a stopped
 query restarted from it neither loses nor repeats input.
 
 For very many records, set ``spark.sql.streaming.stateStore.providerClass``
@@ -46,7 +46,8 @@ def start_quality_stream(
     With ``available_now`` the query processes what is there and stops; run it
     again later (same checkpoint) to take up newly arrived files.  Otherwise it
     keeps running.  The published table at ``output_dir`` holds
-    ``source_file, position, score_sum, score_count, mean_phred``.
+    ``source_file, position, score_sum, score_count, mean_phred`` per batch
+    folder (see :func:`read_published_profile`).
     """
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if files_per_batch:
@@ -54,7 +55,10 @@ def start_quality_stream(
     profile = profile_stream(reader.parquet(source_dir))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_dir)
+        target = f"{output_dir.rstrip('/')}/batch={batch_id:012d}"
+        batch.write.mode("errorifexists").parquet(target)
+        marker = batch.sparkSession.createDataFrame([(batch_id,)], "batch_id long")
+        marker.write.mode("append").parquet(f"{output_dir.rstrip('/')}/_published")
 
     writer = (
         profile.writeStream.outputMode("complete")
@@ -74,5 +78,11 @@ def run_available(spark: SparkSession, source_dir: str, output_dir: str, checkpo
 
 
 def read_published_profile(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The last published profile: ``source_file, position, mean_phred``."""
-    return spark.read.parquet(output_dir).select("source_file", "position", "mean_phred")
+    """The newest complete published profile: ``source_file, position, mean_phred``.
+
+    A batch counts as published once its marker row is written, after its
+    profile folder is complete.
+    """
+    root = output_dir.rstrip("/")
+    latest = spark.read.parquet(f"{root}/_published").agg(F.max("batch_id")).first()[0]
+    return spark.read.parquet(f"{root}/batch={latest:012d}").select("source_file", "position", "mean_phred")

@@ -19,9 +19,13 @@ validation and profile jobs run on both.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strandline.session import ship_package
+
 RECORD_COLUMNS = ["source_file", "record_no", "header", "bases", "separator", "quality"]
 
 # Split tables at or below this many rows are broadcast to the line scan; larger
@@ -62,23 +66,20 @@ def read_fastq_lines(spark: SparkSession, paths: str | list[str], **options: str
     )
 
 
-def assemble_records(lines: DataFrame, source: Column | None = None, with_piece: bool = False) -> DataFrame:
-    """Group numbered lines into four-line records.
-
-    ``source`` names the file in the output; by default the physical file path.
-    A record cut short by the end of its file keeps NULL in its missing fields.
-    With ``with_piece`` a ``piece`` column gives the start offset of the split
-    holding the record's first line, so the input is cut at record starts.
-    """
-    label = (source if source is not None else F.col("_file")).alias("source_file")
-    keyed = lines.select(
+def _line_groups(lines: DataFrame, label: Column, with_piece: bool) -> DataFrame:
+    """Numbered lines as ``_file, source_file, record_no, field, value, _split``."""
+    return lines.select(
         "_file",
-        label,
+        label.alias("source_file"),
         F.expr("line_no div 4").alias("record_no"),
         (F.col("line_no") % 4).cast("int").alias("field"),
         F.col("value"),
         F.col("_split"),
     )
+
+
+def _group_lines(keyed: DataFrame, with_piece: bool) -> DataFrame:
+    """Records from loose lines by a grouped aggregate (a shuffle of those lines)."""
     aggs = [F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("fields")]
     if with_piece:
         aggs.append(F.min(F.when(F.col("field") == 0, F.col("_split"))).alias("piece"))
@@ -94,6 +95,115 @@ def assemble_records(lines: DataFrame, source: Column | None = None, with_piece:
     )
 
 
+STITCHED_SCHEMA = (
+    "whole boolean, _file string, source_file string, record_no bigint, field int, value string, _split bigint, "
+    "header string, bases string, separator string, quality string"
+)
+
+
+def _stitch(batches: Iterator) -> Iterator:
+    """Join runs of four consecutive lines of one record inside a task.
+
+    Input batches hold ``_file, source_file, record_no, field, value, _split``
+    in file order.  Whole records come out with ``whole`` true; lines whose
+    record is not complete in this task (at split edges) come out one by one
+    with ``whole`` false, to be grouped by a shuffle.
+    """
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    names = ["_file", "source_file", "record_no", "field", "value", "_split"]
+    carry = None
+
+    def emit(table, rows, whole_starts):
+        out = []
+        if len(whole_starts):
+            s = pa.array(whole_starts)
+            n = len(whole_starts)
+
+            def take(k):
+                return table.column("value").take(pc.add(s, k)).combine_chunks()
+
+            out.append(pa.RecordBatch.from_arrays(
+                [pa.array(np.ones(n, bool)), table.column("_file").take(s).combine_chunks(),
+                 table.column("source_file").take(s).combine_chunks(), table.column("record_no").take(s).combine_chunks(),
+                 pa.nulls(n, pa.int32()), pa.nulls(n, pa.string()), table.column("_split").take(s).combine_chunks(),
+                 take(0), take(1), take(2), take(3)],
+                names=["whole", "_file", "source_file", "record_no", "field", "value", "_split",
+                       "header", "bases", "separator", "quality"],
+            ))
+        if len(rows):
+            r = pa.array(rows)
+            n = len(rows)
+            out.append(pa.RecordBatch.from_arrays(
+                [pa.array(np.zeros(n, bool)), table.column("_file").take(r).combine_chunks(),
+                 table.column("source_file").take(r).combine_chunks(), table.column("record_no").take(r).combine_chunks(),
+                 table.column("field").take(r).combine_chunks(), table.column("value").take(r).combine_chunks(),
+                 table.column("_split").take(r).combine_chunks(),
+                 pa.nulls(n, pa.string()), pa.nulls(n, pa.string()), pa.nulls(n, pa.string()), pa.nulls(n, pa.string())],
+                names=["whole", "_file", "source_file", "record_no", "field", "value", "_split",
+                       "header", "bases", "separator", "quality"],
+            ))
+        return out
+
+    for batch in batches:
+        table = pa.Table.from_batches([batch]).select(names)
+        if carry is not None:
+            table = pa.concat_tables([carry, table])
+            carry = None
+        n = table.num_rows
+        if n == 0:
+            continue
+        record = table.column("record_no").to_numpy()
+        field = table.column("field").to_numpy()
+        code = np.asarray(pc.dictionary_encode(table.column("_file").combine_chunks()).indices, dtype=np.int64)
+        starts = np.nonzero(field[: max(0, n - 3)] == 0)[0]
+        ok = np.ones(len(starts), bool)
+        for k in (1, 2, 3):
+            ok &= (record[starts + k] == record[starts]) & (code[starts + k] == code[starts]) & (field[starts + k] == k)
+        starts = starts[ok]
+        used = np.zeros(n, bool)
+        for k in range(4):
+            used[starts + k] = True
+        tail = n
+        while tail > 0 and n - tail < 3 and not used[tail - 1] and record[tail - 1] == record[n - 1] and code[tail - 1] == code[n - 1]:
+            tail -= 1
+        if tail < n:
+            carry = table.slice(tail)
+        loose = np.nonzero(~used[:tail])[0]
+        yield from emit(table, loose, starts)
+    if carry is not None:
+        yield from emit(carry, np.arange(carry.num_rows), np.zeros(0, np.int64))
+
+
+def assemble_records(lines: DataFrame, source: Column | None = None, with_piece: bool = False) -> DataFrame:
+    """Group numbered lines into four-line records.
+
+    Records whose four lines sit together in one task are joined there, with
+    no shuffle; only lines at split edges are grouped by a shuffle.  ``source``
+    names the file in the output; by default the physical file path.  A record
+    cut short by the end of its file keeps NULL in its missing fields.  With
+    ``with_piece`` a ``piece`` column gives the start offset of the split
+    holding the record's first line, so the input is cut at record starts.
+    """
+    ship_package(lines.sparkSession)
+    label = source if source is not None else F.col("_file")
+    keyed = _line_groups(lines, label.cast("string"), with_piece)
+    stitched = keyed.mapInArrow(_stitch, STITCHED_SCHEMA)
+    whole = stitched.filter(F.col("whole")).select(
+        "source_file",
+        "record_no",
+        *([F.col("_split").alias("piece")] if with_piece else []),
+        "header",
+        "bases",
+        "separator",
+        "quality",
+    )
+    loose = _group_lines(stitched.filter(~F.col("whole")).select(*keyed.columns), with_piece)
+    return whole.unionByName(loose)
+
+
 def read_fastq_records(
     spark: SparkSession,
     paths: str | list[str],

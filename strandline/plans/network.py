@@ -7,6 +7,8 @@ the digit features with the distributed gradient passes of
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,9 @@ from strandline.operators import evaluation as ev
 from strandline.operators import images, sampling
 from strandline.operators import network as nw
 from strandline.plans import digits
-from strandline.session import read_table
+from strandline.session import read_table, scratch_path
+
+LOG = logging.getLogger(__name__)
 
 BAGGED_ALPHA = 0.3
 BAGGED_EPOCHS = 30
@@ -199,8 +203,15 @@ def bagged_ensemble_evaluation(
     ratio: float = 0.8,
     epochs: int = BAGGED_EPOCHS,
     seed: int = 42,
+    output_path: str | None = None,
 ) -> DataFrame:
-    """Sample, split, bag, train one network per bag, soft-vote the test rows: the confusion matrix."""
+    """Sample, split, bag, train one network per bag, soft-vote the test rows.
+
+    The member networks are written as a weight table below the checkpoint
+    folder, the confusion matrix over the test rows to ``output_path`` (a
+    fresh folder below the checkpoint folder by default), and the accuracy is
+    logged.  Returns the confusion matrix as written.
+    """
     if not 0 < ratio < 1:
         raise ValueError("train ratio must lie in (0, 1)")
     if rows <= 0 or networks <= 0 or epochs <= 0 or bag_size < 0:
@@ -212,10 +223,18 @@ def bagged_ensemble_evaluation(
     train = split.filter(F.col("split") == "train").select("id", "label")
     bags = sampling.bootstrap_bags(train, networks, bag_size or n, seed)
     members = train_bagged_members(spark, features, bags, epochs=epochs, seed=seed)
+    nw.network_rows(spark, members).write.parquet(scratch_path(spark, "bagged-members"))
     test = features.join(split.filter(F.col("split") == "test").select("id"), "id")
     vote = ev.soft_vote(nw.predict(test, members))
     labelled = vote.join(test.select("id", "label"), "id")
-    return ev.confusion_matrix(labelled, keys=())
+    output_path = output_path or scratch_path(spark, "bagged-confusion")
+    ev.confusion_matrix(labelled, keys=()).write.mode("errorifexists").parquet(output_path)
+    matrix = spark.read.parquet(output_path)
+    totals = matrix.agg(F.sum("n").alias("all"), F.sum(F.when(F.col("label") == F.col("prediction"), F.col("n"))).alias("hit")).first()
+    accuracy = (totals["hit"] or 0) / totals["all"] if totals["all"] else None
+    LOG.info("bagged ensemble of %d networks: test accuracy %s over %s rows", networks, accuracy, totals["all"])
+    split.unpersist()
+    return matrix
 
 
 # The tuned digit network: hidden layers, epochs and learning rate.

@@ -162,18 +162,23 @@ def predict(features: DataFrame, networks: dict[int, Network]) -> DataFrame:
 
 
 def persist_training_table(df: DataFrame, name: str = "training") -> DataFrame:
-    """Write a training table once below the checkpoint folder and read it back cached.
+    """Write a training table once below the checkpoint folder and read it back.
 
     Cuts the lineage of derived features (hashing, joins) so that every
     gradient pass only scans the stored rows, and lost cached blocks are
-    re-read from the shared copy rather than recomputed.
+    re-read from the shared copy rather than recomputed.  The stored copy is
+    spread over about one partition per :data:`TRAINING_ROWS_PER_PARTITION`
+    rows.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    count = df.count()
+    df.write.parquet(path)
+    stored = spark.read.parquet(path)
+    count = stored.count()
     partitions = max(1, math.ceil(count / TRAINING_ROWS_PER_PARTITION))
-    df.repartition(partitions).write.parquet(path)
-    return spark.read.parquet(path).cache()
+    if stored.rdd.getNumPartitions() != partitions:
+        stored = stored.repartition(partitions)
+    return stored
 
 
 @dataclass
@@ -271,14 +276,12 @@ class TrainingBlocks:
         columns = TRAINING_COLUMNS + [c for c in ("epoch", "batch") if c in data.columns]
         stored = persist_training_table(data.select(*columns), name)
         self.blocks = stored.rdd.mapPartitions(_to_block).cache()
-        self.rows = stored.count()
         self.has_eval = stored.filter(~F.col("train")).limit(1).count() > 0
         self.batches = (
             sorted((r[0], r[1]) for r in stored.filter(F.col("train")).select("epoch", "batch").distinct().collect())
             if "batch" in columns
             else []
         )
-        stored.unpersist()
 
     def gradient_pass(self, networks: dict[int, Network], loss: str, with_gradient: bool = True,
                       select: tuple[int, int] | None = None) -> dict[int, PassResult]:

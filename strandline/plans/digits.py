@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from strandline.operators import images, sampling
 from strandline.session import read_table
+from strandline.sources.images import read_fixed_width
 
 
 def digit_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,6 +32,12 @@ def packed_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     return images.packed_images(digit_records(spark, tables_dir))
 
 
+def read_packed_images(spark: SparkSession, path: str, records_per_partition: int | None = None) -> DataFrame:
+    """Decoded images of a packed binary file: ``id, pixels, label`` (a short final record is dropped)."""
+    records = read_fixed_width(spark, path, images.RECORD_BYTES, records_per_partition)
+    return images.packed_images(records, record_col="record")
+
+
 def dequantize_pixels(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     return features(spark, tables_dir, seed)
 

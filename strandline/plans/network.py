@@ -237,6 +237,10 @@ def bagged_ensemble_evaluation(
     return matrix
 
 
+# The whole bagging pipeline: sample, split, bag, train, score, vote, evaluate.
+bagging_pipeline = bagged_ensemble_evaluation
+
+
 # The tuned digit network: hidden layers, epochs and learning rate.
 TUNED_LAYERS = [(64, "tanh"), (10, "softmax")]
 TUNED_EPOCHS = 40

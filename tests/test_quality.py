@@ -164,3 +164,12 @@ def test_text_report_matches_table_profile(spark, tmp_path, odd):
     quarantined = spark.read.parquet(str(tmp_path / "bad")).select("source_file", "record_no")
     expected = plans.fastq_validation_quarantine(spark, odd).select("source_file", "record_no")
     assert sorted(quarantined.collect()) == sorted(expected.collect())
+
+
+def test_report_prints_profiles_without_output(spark, tmp_path, capsys):
+    for name in ("a", "b"):
+        _write(str(tmp_path / name / "s.fastq"), "@r1\nACG\n+\nII!\n@r2\nAC\n+\n5I\n")
+    plans.fastq_quality_report(spark, [str(tmp_path / "a"), str(tmp_path / "b")], output_dir=None)
+    printed = capsys.readouterr().out.splitlines()
+    assert printed.count("s.fastq") == 2
+    assert printed[1:4] == ["0,30.0", "1,40.0", "2,0.0"]

@@ -30,29 +30,48 @@ def _score(bias: float, weights: np.ndarray) -> Column:
     return z
 
 
+def _perceptron_sums(block: dict, bias: float, weights: np.ndarray) -> np.ndarray:
+    """Summed ``(prediction - y)`` and ``(prediction - y) * x`` of one block, then its error count."""
+    x, y = block["x"], block["y"][:, 0]
+    miss = np.sign(bias + x @ weights) - y
+    return np.concatenate([[miss.sum()], miss @ x, [np.count_nonzero(miss)]])
+
+
 def fit_perceptron(df: DataFrame, target: str = "y", epochs: int = 1000) -> dict:
     """Batch perceptron predicting ``sign(b + w.x)`` on -1/+1 targets, from zero.
 
     Each epoch subtracts the summed ``(prediction - y) * x`` (and ``prediction - y``
     from the bias); training stops after an epoch that changes nothing, or after
-    ``epochs`` epochs (0 means no cap).
+    ``epochs`` epochs (0 means no cap).  Each epoch is one small job over the
+    rows cached as NumPy blocks.
     """
-    data = df.select("features", F.col(target).cast("double").alias("y")).cache()
-    dim = _dimension(data)
+    from strandline.operators.network import TrainingBlocks
+
+    rows = df.select(
+        F.lit(1).alias("member"),
+        F.col("features").cast("array<double>").alias("features"),
+        F.array(F.col(target).cast("double")).alias("target"),
+        F.lit(1.0).alias("weight"),
+        F.lit(True).alias("train"),
+    )
+    blocks = TrainingBlocks(rows, "perceptron")
+    dim = _dimension(df)
     b, w = 0.0, np.zeros(dim)
     run = 0
+
+    def add(a, c):
+        return c if a is None else (a if c is None else a + c)
+
     while epochs == 0 or run < epochs:
         run += 1
-        miss = F.signum(_score(b, w)) - F.col("y")
-        sums = data.agg(F.sum(miss).alias("b"), *[F.sum(miss * F.col("features")[j]).alias(f"w{j}") for j in range(dim)]).first()
-        step = np.array([sums[f"w{j}"] or 0.0 for j in range(dim)])
-        db = sums["b"] or 0.0
-        if db == 0 and not step.any():
+        sums = blocks.aggregate(lambda blk, b=b, w=w: _perceptron_sums(blk, b, w), None, add)
+        step_b, step_w = sums[0], sums[1 : 1 + dim]
+        if step_b == 0 and not step_w.any():
             break
-        b, w = b - db, w - step
-    errors = data.filter(F.signum(_score(b, w)) != F.col("y")).count()
-    data.unpersist()
-    return {"bias": float(b), "weights": [float(v) for v in w], "epochs_run": run, "training_errors": int(errors)}
+        b, w = b - step_b, w - step_w
+    final = blocks.aggregate(lambda blk: _perceptron_sums(blk, b, w), None, add)
+    blocks.unpersist()
+    return {"bias": float(b), "weights": [float(v) for v in w], "epochs_run": run, "training_errors": int(final[-1])}
 
 
 def fit_least_squares(df: DataFrame, target: str = "target") -> dict:

@@ -294,6 +294,10 @@ class TrainingBlocks:
             results[m] = PassResult(v[: sizes[m]], float(v[-4]), float(v[-3]), float(v[-2]), float(v[-1]))
         return results
 
+    def aggregate(self, per_block, zero, combine):
+        """Any per-block statistic, combined over all blocks by a tree aggregation."""
+        return self.blocks.map(per_block).treeAggregate(zero, combine, combine, depth=2)
+
     def unpersist(self) -> None:
         self.blocks.unpersist()
 

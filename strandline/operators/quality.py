@@ -31,6 +31,8 @@ from strandline.session import ship_package
 TRAILING_WHITESPACE = " \t\r\n"
 # Phred+33: a quality character's score is its code minus this offset.
 PHRED_OFFSET = 33
+# Highest score of a printable quality character ('~').
+MAX_PHRED = 93
 # Validation rules in the order they are checked; the first failing one is reported.
 RULES = ["header", "separator", "missing_quality", "empty_quality", "length_mismatch", "bad_character"]
 
@@ -256,3 +258,54 @@ def quality_profile_nonzero(valid: DataFrame) -> DataFrame:
     NULL where every score at a position is 0.
     """
     return merge_nonzero_partials(nonzero_partials(valid))
+
+
+def _read_mean_bins(batches: Iterator) -> Iterator:
+    """Per Arrow batch: reads per file and integer mean-quality bin."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        quality = batch.column(1)
+        encoded = pc.dictionary_encode(batch.column(0), null_encoding="encode")
+        files = np.asarray(encoded.indices, dtype=np.int64)
+        width = np.int64 if pa.types.is_large_string(quality.type) else np.int32
+        offsets = np.frombuffer(quality.buffers()[1], dtype=width)[quality.offset : quality.offset + len(quality) + 1]
+        offsets = offsets.astype(np.int64)
+        lengths = np.diff(offsets)
+        keep = lengths > 0
+        data = np.frombuffer(quality.buffers()[2], dtype=np.uint8)[offsets[0] : offsets[-1]].astype(np.int64)
+        sums = np.add.reduceat(data, offsets[:-1][keep] - offsets[0]) - PHRED_OFFSET * lengths[keep]
+        bins = sums // lengths[keep]
+        cell = files[keep] * (MAX_PHRED + 1) + bins
+        counts = np.bincount(cell, minlength=len(encoded.dictionary) * (MAX_PHRED + 1))
+        hit = np.nonzero(counts)[0]
+        yield pa.RecordBatch.from_arrays(
+            [
+                encoded.dictionary.take(pa.array(hit // (MAX_PHRED + 1))),
+                pa.array((hit % (MAX_PHRED + 1)).astype(np.int32)),
+                pa.array(counts[hit].astype(np.int64)),
+            ],
+            names=["source_file", "mean_quality", "reads"],
+        )
+
+
+def read_quality_distribution(valid: DataFrame) -> DataFrame:
+    """How many reads of each file have each whole-number mean Phred score.
+
+    A read's bin is ``floor(sum of scores / read length)``.  Counted per
+    Arrow batch and added by Spark, so only one row per file, bin and task
+    crosses the shuffle.
+    """
+    ship_package(valid.sparkSession)
+    schema = StructType(
+        [
+            StructField("source_file", valid.schema["source_file"].dataType, True),
+            StructField("mean_quality", IntegerType(), False),
+            StructField("reads", LongType(), False),
+        ]
+    )
+    partial = valid.select("source_file", "quality").mapInArrow(_read_mean_bins, schema)
+    return partial.groupBy("source_file", "mean_quality").agg(F.sum("reads").cast("long").alias("reads"))

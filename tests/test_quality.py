@@ -35,6 +35,12 @@ def test_profile_of_three_reads(spark):
     assert nonzero[4] is None
 
 
+def test_read_quality_bins(spark):
+    rows = [("f", 0, "@a", "ACGTA", "+", "II5!!"), ("f", 1, "@b", "ACG", "+", "@5+"), ("g", 0, "@c", "A", "+", "I")]
+    bins = sorted(tuple(r) for r in q.read_quality_distribution(q.valid_quality(_records(spark, rows))).collect())
+    assert bins == [("f", 20, 1), ("f", 21, 1), ("g", 40, 1)]
+
+
 def test_validation_rules_in_order(spark):
     # Made-up faulty records, one per rule, plus a valid CRLF record and a repeated copy.
     rows = [
@@ -138,6 +144,7 @@ def test_merged_partials_equal_direct_profile(spark, odd):
         (plans.quality_partials, plans.QUALITY_PARTIALS_SQL),
         (plans.fastq_validation_quarantine, plans.QUARANTINED_RECORDS_SQL),
         (plans.phred_scores, plans.PHRED_SCORES_SQL),
+        (plans.read_quality_distribution, plans.READ_QUALITY_DISTRIBUTION_SQL),
     ],
 )
 def test_jobs_match_reference_sql_on_odd_rows(spark, odd, job, sql):

@@ -38,7 +38,7 @@ def test_profile_of_three_reads(spark):
 def test_read_quality_bins(spark):
     rows = [("f", 0, "@a", "ACGTA", "+", "II5!!"), ("f", 1, "@b", "ACG", "+", "@5+"), ("g", 0, "@c", "A", "+", "I")]
     bins = sorted(tuple(r) for r in q.read_quality_distribution(q.valid_quality(_records(spark, rows))).collect())
-    assert bins == [("f", 20, 1), ("f", 21, 1), ("g", 40, 1)]
+    assert bins == [("f", 20, 2), ("g", 40, 1)]
 
 
 def test_validation_rules_in_order(spark):

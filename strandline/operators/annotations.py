@@ -54,8 +54,13 @@ def coverage(formula: str = "share") -> Column:
 
 
 def filter_coverage(df: DataFrame, threshold: float = COVERAGE_THRESHOLD, formula: str = "share") -> DataFrame:
-    """Matches whose coverage is strictly above ``threshold``, with ``coverage`` added."""
-    return df.withColumn("coverage", coverage(formula)).filter(F.col("coverage") > F.lit(threshold))
+    """Matches whose coverage is strictly above ``threshold``, with ``coverage`` added.
+
+    The length checks are separate conjuncts so that they reach the scan.
+    """
+    length = F.col("sequence_length")
+    known = df.filter(length.isNotNull() & (length != 0))
+    return known.withColumn("coverage", coverage(formula)).filter(F.col("coverage") > F.lit(threshold))
 
 
 def top_k_by_count(df: DataFrame, column: str, k: int = 10, direction: str = "most") -> DataFrame:

@@ -19,8 +19,17 @@ def digit_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def features(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """``id, features, label`` of every whole record."""
-    return images.image_features(digit_records(spark, tables_dir), seed)
+    """``id, features, label`` of every whole record.
+
+    Each image needs 144 hash draws; when the stored table has fewer splits
+    than the cluster has cores, its (small, 72-byte) records are spread first
+    so that the draws run on every core.
+    """
+    records = digit_records(spark, tables_dir)
+    cores = spark.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() < cores:
+        records = records.repartition(cores)
+    return images.image_features(records, seed)
 
 
 def labelled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

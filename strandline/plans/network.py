@@ -205,7 +205,7 @@ def bagged_ensemble_evaluation(
     seed: int = 42,
     output_path: str | None = None,
 ) -> DataFrame:
-    """Sample, split, bag, train one network per bag, soft-vote the test rows.
+    """The whole bagging job: sample, split, bag, train one network per bag, soft-vote the test rows.
 
     The member networks are written as a weight table below the checkpoint
     folder, the confusion matrix over the test rows to ``output_path`` (a
@@ -237,10 +237,6 @@ def bagged_ensemble_evaluation(
     return matrix
 
 
-# The whole bagging pipeline: sample, split, bag, train, score, vote, evaluate.
-bagging_pipeline = bagged_ensemble_evaluation
-
-
 # The tuned digit network: hidden layers, epochs and learning rate.
 TUNED_LAYERS = [(64, "tanh"), (10, "softmax")]
 TUNED_EPOCHS = 40

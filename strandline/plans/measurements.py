@@ -18,11 +18,11 @@ def pair_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mean_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.mean_difference(ops.pair_measurements(*_tables(spark, tables_dir)))
+    return ops.mean_difference(*_tables(spark, tables_dir))
 
 
 def paired_t_test(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.paired_t_test(ops.pair_measurements(*_tables(spark, tables_dir)))
+    return ops.paired_t_test(*_tables(spark, tables_dir))
 
 
 def read_timing_csvs(spark: SparkSession, pool_path: str, mpi_path: str) -> DataFrame:
@@ -34,7 +34,7 @@ def timing_comparison_report(spark: SparkSession, pool_path: str, mpi_path: str,
     """Read both timing CSVs, pair them and compare; optionally write the table as Parquet."""
     pool = read_measurements(spark, pool_path, "cores")
     mpi = read_measurements(spark, mpi_path, "ranks")
-    report = ops.timing_comparison(ops.pair_measurements(pool, mpi))
+    report = ops.timing_comparison(pool, mpi)
     if output_path is None:
         return report
     report.write.mode("errorifexists").parquet(output_path)

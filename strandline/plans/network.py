@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.functions import activations as act
-from strandline.functions.arrays import argmax, softmax
+from strandline.functions.arrays import softmax
 from strandline.operators import evaluation as ev
 from strandline.operators import images, sampling
 from strandline.operators import network as nw

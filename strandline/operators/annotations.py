@@ -110,6 +110,16 @@ def most_common_go_term(df: DataFrame, split_terms: bool = False) -> DataFrame:
     return counts.orderBy(F.desc("n"), F.asc("go_terms")).limit(1)
 
 
+def top_pathways(df: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent single pathways: ``rank, pathway, n``.
+
+    The pipe-joined pathways field of annotated rows (neither NULL nor ``-``)
+    is split into entries such as ``MetaCyc: PWY-101``; empty pieces are dropped.
+    """
+    entries = filter_annotated(df, "pathways").select(F.explode(F.split("pathways", "\\|")).alias("pathway"))
+    return top_k_by_count(entries.filter(F.col("pathway") != ""), "pathway", k)
+
+
 def first_feature_size(df: DataFrame, order: tuple[str, ...] = ("protein_accession", "start", "stop")) -> DataFrame:
     """Size of the first annotated feature in the given row order."""
     first = filter_annotated(df).orderBy(*order).limit(1)

@@ -95,7 +95,7 @@ def valid_records(records: DataFrame, distinct: bool = True) -> DataFrame:
     out = valid.select(
         "source_file",
         "record_no",
-        F.regexp_extract("header", "^@([^ \\t]*)", 1).alias("read_id"),
+        read_id(F.col("header")).alias("read_id"),
         "bases",
         "quality",
     )
@@ -309,3 +309,30 @@ def read_quality_distribution(valid: DataFrame) -> DataFrame:
     )
     partial = valid.select("source_file", "quality").mapInArrow(_read_mean_bins, schema)
     return partial.groupBy("source_file", "mean_quality").agg(F.sum("reads").cast("long").alias("reads"))
+
+
+def read_id(header: Column) -> Column:
+    """The read id of a stripped header: after ``@``, up to the first space or tab."""
+    return F.regexp_extract(header, "^@([^ \\t]*)", 1)
+
+
+def flowcell_and_lane(read_id_col: Column) -> tuple[Column, Column]:
+    """Flow cell and lane of a read id ending in ``:flowcell:lane:tile:x:y``; NULL for other ids."""
+    parts = F.split(read_id_col, ":")
+    return F.try_element_at(parts, F.lit(-5)), F.try_element_at(parts, F.lit(-4))
+
+
+def quality_profile_by_lane(records: DataFrame, distinct: bool = True) -> DataFrame:
+    """Mean Phred score per position for each flow cell and lane: ``flowcell, lane, position, mean_phred``.
+
+    A lane failing inside a pooled file shows here even when the file's own
+    profile looks healthy.  Valid, distinct records only.
+    """
+    valid = checked_records(records).filter(F.col("reason").isNull())
+    flowcell, lane = flowcell_and_lane(read_id(F.col("header")))
+    narrow = valid.select("source_file", "record_no", flowcell.alias("flowcell"), lane.alias("lane"), "quality")
+    narrow = narrow.distinct() if distinct else narrow
+    sums = position_sums(narrow, ("flowcell", "lane")).groupBy("flowcell", "lane", "position").agg(
+        F.sum("score_sum").alias("score_sum"), F.sum("score_count").alias("score_count")
+    )
+    return sums.select("flowcell", "lane", "position", (F.col("score_sum") / F.col("score_count")).alias("mean_phred"))

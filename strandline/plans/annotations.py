@@ -115,6 +115,10 @@ def length_count_r2_by_protein(spark: SparkSession, tables_dir: str) -> DataFram
     return ops.length_count_r2(annotations(spark, tables_dir), by="protein")
 
 
+def top_pathways(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.top_pathways(annotations(spark, tables_dir))
+
+
 def top_k_by_count(
     spark: SparkSession, tables_dir: str, column: str = "signature_accession", k: int = 10, direction: str = "most"
 ) -> DataFrame:
@@ -286,3 +290,11 @@ WHERE x IS NOT NULL
 
 LENGTH_COUNT_R2_SQL = _r2_sql("interpro_accession")
 LENGTH_COUNT_R2_BY_PROTEIN_SQL = _r2_sql("protein_accession")
+
+TOP_PATHWAYS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, pathway) AS INTEGER) AS rank, pathway, n FROM (
+    SELECT pathway, count(*) AS n FROM (
+        SELECT unnest(string_split(pathways, '|')) AS pathway FROM annotations
+        WHERE pathways IS NOT NULL AND pathways <> '-')
+    WHERE pathway <> '' GROUP BY pathway ORDER BY n DESC, pathway LIMIT 10)
+"""

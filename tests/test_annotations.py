@@ -111,6 +111,7 @@ def test_report_writes_quoted_csv(spark, small, tmp_path):
         (plans.length_count_r2, plans.LENGTH_COUNT_R2_SQL),
         (plans.length_count_r2_by_protein, plans.LENGTH_COUNT_R2_BY_PROTEIN_SQL),
         (plans.top_k_by_count, plans.TOP_SIGNATURES_SQL),
+        (plans.top_pathways, plans.TOP_PATHWAYS_SQL),
     ],
 )
 def test_jobs_match_reference_sql_on_odd_rows(spark, odd, job, sql):

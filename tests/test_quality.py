@@ -41,6 +41,13 @@ def test_read_quality_bins(spark):
     assert bins == [("f", 20, 2), ("g", 40, 1)]
 
 
+def test_lane_profile_splits_a_pooled_file(spark):
+    rows = [("pool", 0, "@M1:FC7:1:11:5:6 1:N", "AC", "+", "II"), ("pool", 1, "@M1:FC7:2:11:5:6", "AC", "+", "!!"),
+            ("pool", 2, "@odd-id", "A", "+", "5")]
+    got = {(r.flowcell, r.lane, r.position): r.mean_phred for r in q.quality_profile_by_lane(_records(spark, rows)).collect()}
+    assert got == {("FC7", "1", 0): 40.0, ("FC7", "1", 1): 40.0, ("FC7", "2", 0): 0.0, ("FC7", "2", 1): 0.0, (None, None, 0): 20.0}
+
+
 def test_validation_rules_in_order(spark):
     # Made-up faulty records, one per rule, plus a valid CRLF record and a repeated copy.
     rows = [
@@ -145,6 +152,7 @@ def test_merged_partials_equal_direct_profile(spark, odd):
         (plans.fastq_validation_quarantine, plans.QUARANTINED_RECORDS_SQL),
         (plans.phred_scores, plans.PHRED_SCORES_SQL),
         (plans.read_quality_distribution, plans.READ_QUALITY_DISTRIBUTION_SQL),
+        (plans.quality_profile_by_lane, plans.QUALITY_PROFILE_BY_LANE_SQL),
     ],
 )
 def test_jobs_match_reference_sql_on_odd_rows(spark, odd, job, sql):

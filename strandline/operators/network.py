@@ -193,28 +193,50 @@ class PassResult:
 TRAINING_COLUMNS = ["member", "features", "target", "weight", "train"]
 
 
-def _to_block(rows: Iterator) -> Iterator:
-    """All rows of one partition as NumPy arrays (one block per partition)."""
-    members, xs, ys, ws, trains, epochs, batches = [], [], [], [], [], [], []
-    for r in rows:
-        fields = r.__fields__
-        members.append(r["member"])
-        xs.append(r["features"])
-        ys.append(r["target"])
-        ws.append(r["weight"])
-        trains.append(r["train"])
-        epochs.append((r["epoch"] if "epoch" in fields else None) or 0)
-        batches.append((r["batch"] if "batch" in fields else None) or 0)
-    if members:
-        yield {
-            "member": np.asarray(members, dtype=np.int64),
-            "x": np.asarray(xs, dtype=float),
-            "y": np.asarray(ys, dtype=float),
-            "w": np.asarray(ws, dtype=float),
-            "train": np.asarray(trains, dtype=bool),
-            "epoch": np.asarray(epochs, dtype=np.int64),
-            "batch": np.asarray(batches, dtype=np.int64),
-        }
+PACKED_BLOCK_SCHEMA = (
+    "rows int, width int, outputs int, member binary, x binary, y binary, w binary, train binary, epoch binary, batch binary"
+)
+
+
+def _pack_batches(batches: Iterator) -> Iterator:
+    """Each Arrow batch of training rows as one row of NumPy buffers."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    def column(batch, name, dtype):
+        if name not in batch.schema.names:
+            return np.zeros(batch.num_rows, dtype=dtype)
+        values = pc.fill_null(batch.column(name), 0) if batch.column(name).null_count else batch.column(name)
+        return values.to_numpy(zero_copy_only=False).astype(dtype)
+
+    for batch in batches:
+        n = batch.num_rows
+        if n == 0:
+            continue
+        x = _matrix(batch.column("features"))
+        y = _matrix(batch.column("target"))
+        buffers = [
+            column(batch, "member", np.int64), x, y, column(batch, "weight", np.float64),
+            column(batch, "train", np.bool_), column(batch, "epoch", np.int64), column(batch, "batch", np.int64),
+        ]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([n], pa.int32()), pa.array([x.shape[1]], pa.int32()), pa.array([y.shape[1]], pa.int32())]
+            + [pa.array([np.ascontiguousarray(b).tobytes()], pa.binary()) for b in buffers],
+            names=["rows", "width", "outputs", "member", "x", "y", "w", "train", "epoch", "batch"],
+        )
+
+
+def _unpack_block(row) -> dict:
+    n, width, outputs = row["rows"], row["width"], row["outputs"]
+    return {
+        "member": np.frombuffer(row["member"], dtype=np.int64),
+        "x": np.frombuffer(row["x"], dtype=np.float64).reshape(n, width),
+        "y": np.frombuffer(row["y"], dtype=np.float64).reshape(n, outputs),
+        "w": np.frombuffer(row["w"], dtype=np.float64),
+        "train": np.frombuffer(row["train"], dtype=np.bool_),
+        "epoch": np.frombuffer(row["epoch"], dtype=np.int64),
+        "batch": np.frombuffer(row["batch"], dtype=np.int64),
+    }
 
 
 def _block_sums(block: dict, nets: dict[int, Network], sizes: dict[int, int], loss: str, with_gradient: bool,
@@ -256,12 +278,14 @@ def _merge_sums(a: dict[int, np.ndarray], b: dict[int, np.ndarray]) -> dict[int,
 
 
 class TrainingBlocks:
-    """A training table cached on the executors as one NumPy block per partition.
+    """A training table cached on the executors as NumPy blocks (one per Arrow batch).
 
     Iterative full-batch training runs one small job per update, so each pass
     must be cheap: blocks are built once, and every pass maps them to per-member
     gradient sums and combines those with a tree aggregation (as MLlib's own
-    gradient-descent solvers do).  Only the combined sums reach the driver, and
+    gradient-descent solvers do).  Blocks are packed from Arrow batches into a
+    few byte buffers each, so building them never touches individual rows in
+    Python.  Only the combined sums reach the driver, and
     their size depends on the network, not the data.  The table is first
     written below the checkpoint folder, so a lost block is rebuilt from that
     shared copy.
@@ -275,7 +299,8 @@ class TrainingBlocks:
         ship_package(spark)
         columns = TRAINING_COLUMNS + [c for c in ("epoch", "batch") if c in data.columns]
         stored = persist_training_table(data.select(*columns), name)
-        self.blocks = stored.rdd.mapPartitions(_to_block).cache()
+        packed = stored.mapInArrow(_pack_batches, PACKED_BLOCK_SCHEMA)
+        self.blocks = packed.rdd.map(_unpack_block).cache()
         self.has_eval = stored.filter(~F.col("train")).limit(1).count() > 0
         self.batches = (
             sorted((r[0], r[1]) for r in stored.filter(F.col("train")).select("epoch", "batch").distinct().collect())

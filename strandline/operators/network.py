@@ -334,8 +334,13 @@ def gradient_pass(data: DataFrame | TrainingBlocks, networks: dict[int, Network]
     Rows with ``train`` true add to the gradient and training loss of their
     member, the others only to its evaluation loss.
     """
-    blocks = data if isinstance(data, TrainingBlocks) else TrainingBlocks(data, "pass")
-    return blocks.gradient_pass(networks, loss, with_gradient)
+    if isinstance(data, TrainingBlocks):
+        return data.gradient_pass(networks, loss, with_gradient)
+    blocks = TrainingBlocks(data, "pass")
+    try:
+        return blocks.gradient_pass(networks, loss, with_gradient)
+    finally:
+        blocks.unpersist()
 
 
 @dataclass
@@ -370,7 +375,8 @@ def fit_full_batch(
     for m in nets:
         history.loss.setdefault(m, [])
         history.val_loss.setdefault(m, [])
-    blocks = data if isinstance(data, TrainingBlocks) else TrainingBlocks(data)
+    own_blocks = not isinstance(data, TrainingBlocks)
+    blocks = TrainingBlocks(data) if own_blocks else data
     for epoch in range(epochs):
         results = blocks.gradient_pass(nets, loss)
         for m, r in results.items():
@@ -386,6 +392,8 @@ def fit_full_batch(
     else:
         for m in nets:
             history.val_loss[m].extend([None] * epochs)
+    if own_blocks:
+        blocks.unpersist()
     return nets, history
 
 
@@ -425,6 +433,7 @@ class DenseNetworkTrainer:
         self.saved_path: str | None = None
 
     def fit(self, data: DataFrame | TrainingBlocks, epochs: int = 30) -> TrainingHistory:
+        """Train for ``epochs`` more epochs from the current weights (or the initial ones)."""
         if self.network is None:
             self.network = Network.initial(self.shape[0], self.shape[1], self.seed)
         nets, self.history = fit_full_batch(data, {1: self.network}, epochs, self.alpha, self.loss, self.history)

@@ -217,7 +217,7 @@ def bagged_ensemble_evaluation(
     if rows <= 0 or networks <= 0 or epochs <= 0 or bag_size < 0:
         raise ValueError("rows, networks and epochs must be positive")
     features = digits.features(spark, tables_dir, seed)
-    sample = sampling.sample_instances(features.select("id", "label"), rows, seed)
+    sample = sampling.sample_instances(features.select("id", "label"), rows, seed).cache()
     split = sampling.train_test_split(sample, ratio, seed).cache()
     n = split.count()
     train = split.filter(F.col("split") == "train").select("id", "label")
@@ -234,6 +234,7 @@ def bagged_ensemble_evaluation(
     accuracy = (totals["hit"] or 0) / totals["all"] if totals["all"] else None
     LOG.info("bagged ensemble of %d networks: test accuracy %s over %s rows", networks, accuracy, totals["all"])
     split.unpersist()
+    sample.unpersist()
     return matrix
 
 

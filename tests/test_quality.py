@@ -188,3 +188,15 @@ def test_report_prints_profiles_without_output(spark, tmp_path, capsys):
     printed = capsys.readouterr().out.splitlines()
     assert printed.count("s.fastq") == 2
     assert printed[1:4] == ["0,30.0", "1,40.0", "2,0.0"]
+
+
+def test_gzipped_fastq_reads_like_plain_text(spark, tmp_path):
+    import gzip
+
+    folder = tmp_path / "gz"
+    folder.mkdir()
+    with gzip.open(folder / "reads.fastq.gz", "wt") as fh:
+        fh.write(FASTQ_TEXT)
+    records = read_fastq_records(spark, str(folder))
+    got = sorted((r.record_no, r.header, r.quality) for r in records.collect())
+    assert got == [(0, "@r1/1", "II5!!"), (1, "@r2/1", "@5+"), (2, "@r3/1", "+!I5")]

@@ -73,10 +73,6 @@ class Network:
         return Network([(w, b, act) for (w, b), (_, act) in zip(parts, layers)])
 
 
-def parameter_count(shapes: list[tuple[int, int]]) -> int:
-    return sum(o * i + o for o, i in shapes)
-
-
 # ------------------------------------------------------------ weight tables
 
 

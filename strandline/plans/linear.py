@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.operators import linear
+from strandline.operators.images import plus_minus_to_binary
 from strandline.plans import digits
 
 # Epochs and learning rates of the batch-trained binary classifiers.
@@ -55,7 +56,9 @@ def fit_linear_svm(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_logistic_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = linear.fit_logistic(binary_segments(spark, tables_dir), "label", LOGISTIC_EPOCHS, LOGISTIC_ALPHA)
+    """Logistic regression on 0/1 targets made from the -1/+1 ones by ``(y + 1) / 2``."""
+    points = binary_segments(spark, tables_dir).withColumn("binary", plus_minus_to_binary(F.col("y")))
+    r = linear.fit_logistic(points, "binary", LOGISTIC_EPOCHS, LOGISTIC_ALPHA)
     return _neuron_frame(spark, r)
 
 

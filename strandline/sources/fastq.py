@@ -26,8 +26,6 @@ from pyspark.sql import functions as F
 
 from strandline.session import ship_package
 
-RECORD_COLUMNS = ["source_file", "record_no", "header", "bases", "separator", "quality"]
-
 # Split tables at or below this many rows are broadcast to the line scan; larger
 # ones (very many files or splits) are joined by a shuffle instead.
 SPLIT_TABLE_BROADCAST_ROWS = 200_000

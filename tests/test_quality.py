@@ -62,6 +62,7 @@ def test_validation_rules_in_order(spark):
         ("f", 7, "@r7", "AC", "+", "Ié"),
     ]
     bad = {r.record_no: r.reason for r in q.quarantined_records(_records(spark, rows)).collect()}
+    assert set(bad.values()) == set(q.RULES)
     assert bad == {0: "header", 1: "separator", 2: "missing_quality", 3: "empty_quality", 4: "length_mismatch",
                    5: "bad_character", 7: "bad_character"}
     valid = q.valid_records(_records(spark, rows)).collect()

@@ -298,10 +298,11 @@ class TrainingBlocks:
         packed = stored.mapInArrow(_pack_batches, PACKED_BLOCK_SCHEMA)
         self.blocks = packed.rdd.map(_unpack_block).cache()
         self.has_eval = stored.filter(~F.col("train")).limit(1).count() > 0
-        self.batches = (
-            sorted((r[0], r[1]) for r in stored.filter(F.col("train")).select("epoch", "batch").distinct().collect())
+        # Batches of an epoch are numbered 0..k-1, so one row per epoch describes them all.
+        self.last_batch = (
+            {r[0]: r[1] for r in stored.filter(F.col("train")).groupBy("epoch").agg(F.max("batch")).collect()}
             if "batch" in columns
-            else []
+            else {}
         )
 
     def gradient_pass(self, networks: dict[int, Network], loss: str, with_gradient: bool = True,
@@ -469,10 +470,8 @@ def fit_minibatch(
     history = []
     for epoch in range(1, epochs + 1):
         loss_total, weight_total = 0.0, 0.0
-        for e, b in blocks.batches:
-            if e != epoch:
-                continue
-            r = blocks.gradient_pass({1: network}, loss, select=(e, b))[1]
+        for b in range(blocks.last_batch.get(epoch, -1) + 1):
+            r = blocks.gradient_pass({1: network}, loss, select=(epoch, b))[1]
             loss_total += r.train_loss
             weight_total += r.train_weight
             if r.train_weight > 0:

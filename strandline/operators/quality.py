@@ -62,14 +62,22 @@ def failed_rule(header: Column, bases: Column, separator: Column, quality: Colum
     )
 
 
-def checked_records(records: DataFrame) -> DataFrame:
-    """Stripped fields plus ``reason``, the first failed rule (NULL when valid)."""
-    return checked_records_with(records, [])
+def passes_rules(header: Column, bases: Column, separator: Column, quality: Column) -> Column:
+    """True exactly when :func:`failed_rule` is NULL: a plain conjunction for filters."""
+    return (
+        _starts_with(header, "@")
+        & _starts_with(separator, "+")
+        & quality.isNotNull()
+        & (quality != "")
+        & bases.isNotNull()
+        & (F.length(quality) == F.length(bases))
+        & quality.rlike("^[!-~]+$")
+    )
 
 
-def checked_records_with(records: DataFrame, extra: list[str]) -> DataFrame:
-    """As :func:`checked_records`, carrying the ``extra`` columns along."""
-    stripped = records.select(
+def stripped_records(records: DataFrame, extra: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Record key, ``extra`` columns and the four fields with trailing whitespace removed."""
+    return records.select(
         "source_file",
         "record_no",
         *extra,
@@ -78,6 +86,17 @@ def checked_records_with(records: DataFrame, extra: list[str]) -> DataFrame:
         strip_field(F.col("separator")).alias("separator"),
         strip_field(F.col("quality")).alias("quality"),
     )
+
+
+def passing_records(records: DataFrame, extra: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Stripped records that pass every rule."""
+    stripped = stripped_records(records, extra)
+    return stripped.filter(passes_rules(F.col("header"), F.col("bases"), F.col("separator"), F.col("quality")))
+
+
+def checked_records(records: DataFrame) -> DataFrame:
+    """Stripped fields plus ``reason``, the first failed rule (NULL when valid)."""
+    stripped = stripped_records(records)
     return stripped.withColumn(
         "reason", failed_rule(F.col("header"), F.col("bases"), F.col("separator"), F.col("quality"))
     )
@@ -91,7 +110,7 @@ def valid_records(records: DataFrame, distinct: bool = True) -> DataFrame:
     by :func:`strandline.sources.fastq.read_fastq_records` has no copies and can
     pass ``distinct=False`` to skip that shuffle.
     """
-    valid = checked_records(records).filter(F.col("reason").isNull())
+    valid = passing_records(records)
     out = valid.select(
         "source_file",
         "record_no",
@@ -107,8 +126,7 @@ def valid_quality(records: DataFrame, distinct: bool = True) -> DataFrame:
 
     Only the columns the profiles need cross the de-duplicating shuffle.
     """
-    valid = checked_records(records).filter(F.col("reason").isNull())
-    out = valid.select("source_file", "record_no", "quality")
+    out = passing_records(records).select("source_file", "record_no", "quality")
     return out.distinct() if distinct else out
 
 
@@ -328,7 +346,7 @@ def quality_profile_by_lane(records: DataFrame, distinct: bool = True) -> DataFr
     A lane failing inside a pooled file shows here even when the file's own
     profile looks healthy.  Valid, distinct records only.
     """
-    valid = checked_records(records).filter(F.col("reason").isNull())
+    valid = passing_records(records)
     flowcell, lane = flowcell_and_lane(read_id(F.col("header")))
     narrow = valid.select("source_file", "record_no", flowcell.alias("flowcell"), lane.alias("lane"), "quality")
     narrow = narrow.distinct() if distinct else narrow

@@ -27,7 +27,7 @@ RECORD_SCHEMA = "source_file string, record_no bigint, header string, bases stri
 
 def profile_stream(records: DataFrame) -> DataFrame:
     """The streaming profile of a record stream: ``source_file, position, score_sum, score_count, mean_phred``."""
-    valid = q.checked_records(records).filter(F.col("reason").isNull()).select("source_file", "record_no", "quality")
+    valid = q.passing_records(records).select("source_file", "record_no", "quality")
     distinct = valid.dropDuplicates(["source_file", "record_no"])
     partials = q.quality_partials(distinct)
     return partials.withColumn("mean_phred", F.col("score_sum").cast("double") / F.col("score_count"))

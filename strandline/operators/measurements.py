@@ -77,14 +77,14 @@ def _pair_statistics(moments: DataFrame) -> DataFrame:
     )
     in_experiment = Window.partitionBy("experiment_id")
     n = F.sum("k_n").over(in_experiment)
-    mean = F.sum(F.col("k_n") * F.col("k_mean")).over(in_experiment) / n
+    mean = F.try_divide(F.sum(F.col("k_n") * F.col("k_mean")).over(in_experiment), n)
     spread = F.max("k_mean").over(in_experiment) - F.min("k_mean").over(in_experiment)
     with_mean = per_key.withColumn("_mean", F.when(n > 0, mean)).withColumn("_same", spread == 0)
     between = F.when(F.col("_same"), F.lit(0.0)).otherwise(F.col("k_n") * F.pow(F.col("k_mean") - F.col("_mean"), 2))
     return with_mean.groupBy("experiment_id").agg(
         F.sum("rows").alias("_rows"),
-        (F.sum("pool_sum") / F.sum("pool_n")).alias("_pool_mean"),
-        (F.sum("mpi_sum") / F.sum("mpi_n")).alias("_mpi_mean"),
+        F.try_divide(F.sum("pool_sum"), F.sum("pool_n")).alias("_pool_mean"),
+        F.try_divide(F.sum("mpi_sum"), F.sum("mpi_n")).alias("_mpi_mean"),
         F.sum("k_n").cast("long").alias("n_pairs"),
         F.first("_mean", ignorenulls=True).alias("paired_mean_difference"),
         (F.sum(F.coalesce("k_m2", F.lit(0.0))) + F.sum(F.coalesce(between, F.lit(0.0)))).alias("_m2"),
@@ -94,9 +94,9 @@ def _pair_statistics(moments: DataFrame) -> DataFrame:
 def _with_t_and_p(stats: DataFrame) -> DataFrame:
     ship_package(stats.sparkSession)
     n = F.col("n_pairs").cast("double")
-    sd = F.sqrt(F.col("_m2") / (n - F.lit(1.0)))
+    sd = F.sqrt(F.try_divide(F.col("_m2"), n - F.lit(1.0)))
     defined = (F.col("n_pairs") >= 2) & (F.col("_m2") > 0)
-    with_t = stats.withColumn("t", F.when(defined, F.col("paired_mean_difference") / (sd / F.sqrt(n))))
+    with_t = stats.withColumn("t", F.when(defined, F.try_divide(F.col("paired_mean_difference"), sd / F.sqrt(n))))
     return with_t.withColumn("p", t_test_p_value(F.col("t"), (F.col("n_pairs") - 1).cast("double")))
 
 

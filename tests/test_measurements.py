@@ -38,6 +38,14 @@ def test_t_test_undefined_cases(spark):
     assert got[3].n_pairs == 0 and got[3].paired_mean_difference is None
 
 
+def test_one_sided_experiment_gives_nulls(spark):
+    pool = spark.createDataFrame([(9, 1, 3.0), (9, 1, 4.0)], "experiment_id bigint, cores int, seconds double")
+    mpi = spark.createDataFrame([(9, 1, None)], "experiment_id bigint, ranks int, seconds double")
+    r = ops.timing_comparison(pool, mpi).first()
+    assert r.mean_difference is None and r.n_pairs == 0
+    assert r.paired_mean_difference is None and r.t is None and r.p is None
+
+
 def test_incomplete_beta_edges():
     assert regularized_incomplete_beta(0.0, 2, 3) == 0.0
     assert regularized_incomplete_beta(1.0, 2, 3) == 1.0

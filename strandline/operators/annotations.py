@@ -170,5 +170,5 @@ def length_count_r2(df: DataFrame, by: str = "accession") -> DataFrame:
     )
     defined = (F.col("groups") >= 2) & (F.col("var_x") > 0) & (F.col("var_y") > 0)
     return moments.select(
-        F.when(defined, F.pow(F.col("cov"), 2) / (F.col("var_x") * F.col("var_y"))).alias("r2")
+        F.when(defined, F.try_divide(F.pow(F.col("cov"), 2), F.col("var_x") * F.col("var_y"))).alias("r2")
     )

@@ -201,3 +201,8 @@ def test_gzipped_fastq_reads_like_plain_text(spark, tmp_path):
     records = read_fastq_records(spark, str(folder))
     got = sorted((r.record_no, r.header, r.quality) for r in records.collect())
     assert got == [(0, "@r1/1", "II5!!"), (1, "@r2/1", "@5+"), (2, "@r3/1", "+!I5")]
+
+
+def test_profile_csv_of_unknown_file_is_empty(spark, odd, tmp_path):
+    rows = plans.write_profile_csv(spark, odd, source_file="/no/such/file.fastq", output_path=str(tmp_path / "none"))
+    assert rows.count() == 0

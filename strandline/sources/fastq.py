@@ -112,37 +112,26 @@ def _stitch(batches: Iterator) -> Iterator:
     import pyarrow.compute as pc
 
     names = ["_file", "source_file", "record_no", "field", "value", "_split"]
+    out_names = ["whole", *names, "header", "bases", "separator", "quality"]
     carry = None
 
+    def pick(table, column, rows):
+        return table.column(column).take(rows).combine_chunks()
+
     def emit(table, rows, whole_starts):
+        """Whole records starting at ``whole_starts``, then the loose lines ``rows``."""
         out = []
         if len(whole_starts):
-            s = pa.array(whole_starts)
-            n = len(whole_starts)
-
-            def take(k):
-                return table.column("value").take(pc.add(s, k)).combine_chunks()
-
-            out.append(pa.RecordBatch.from_arrays(
-                [pa.array(np.ones(n, bool)), table.column("_file").take(s).combine_chunks(),
-                 table.column("source_file").take(s).combine_chunks(), table.column("record_no").take(s).combine_chunks(),
-                 pa.nulls(n, pa.int32()), pa.nulls(n, pa.string()), table.column("_split").take(s).combine_chunks(),
-                 take(0), take(1), take(2), take(3)],
-                names=["whole", "_file", "source_file", "record_no", "field", "value", "_split",
-                       "header", "bases", "separator", "quality"],
-            ))
+            s, n = pa.array(whole_starts), len(whole_starts)
+            fields = [pick(table, "value", pc.add(s, k)) for k in range(4)]
+            keys = [pick(table, c, s) for c in ("_file", "source_file", "record_no")]
+            line = [pa.nulls(n, pa.int32()), pa.nulls(n, pa.string()), pick(table, "_split", s)]
+            out.append(pa.RecordBatch.from_arrays([pa.array(np.ones(n, bool)), *keys, *line, *fields], names=out_names))
         if len(rows):
-            r = pa.array(rows)
-            n = len(rows)
-            out.append(pa.RecordBatch.from_arrays(
-                [pa.array(np.zeros(n, bool)), table.column("_file").take(r).combine_chunks(),
-                 table.column("source_file").take(r).combine_chunks(), table.column("record_no").take(r).combine_chunks(),
-                 table.column("field").take(r).combine_chunks(), table.column("value").take(r).combine_chunks(),
-                 table.column("_split").take(r).combine_chunks(),
-                 pa.nulls(n, pa.string()), pa.nulls(n, pa.string()), pa.nulls(n, pa.string()), pa.nulls(n, pa.string())],
-                names=["whole", "_file", "source_file", "record_no", "field", "value", "_split",
-                       "header", "bases", "separator", "quality"],
-            ))
+            r, n = pa.array(rows), len(rows)
+            line = [pick(table, c, r) for c in names]
+            empty = [pa.nulls(n, pa.string()) for _ in range(4)]
+            out.append(pa.RecordBatch.from_arrays([pa.array(np.zeros(n, bool)), *line, *empty], names=out_names))
         return out
 
     for batch in batches:

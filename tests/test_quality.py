@@ -114,6 +114,7 @@ def test_equal_base_names_write_separate_outputs(spark, tmp_path):
     outputs = {r.source_file: r.output for r in names.collect()}
     assert outputs["/x/lane2/t.fastq"] == "t.fastq.profile.csv"
     assert len(set(outputs.values())) == 3
+    assert sorted(n for n in os.listdir(tmp_path / "out") if not n.startswith(("_", "."))) == sorted(outputs.values())
     back = profiles.read_profiles_by_file(spark, str(tmp_path / "out"), names)
     assert sorted((r.source_file, r.position, r.mean_phred) for r in back.collect())[0] == ("/x/lane1/s.fastq", 0, 40.0)
 

@@ -50,8 +50,9 @@ def ship_package(spark: SparkSession) -> None:
 
     Jobs that run Python on executors (Arrow batch functions, pandas UDFs)
     call this first.  The package is zipped once per application into the
-    checkpoint folder and added with ``addPyFile``; nothing happens when the
-    package already ships with the application.
+    checkpoint folder and added with ``addPyFile``; when that folder cannot be
+    written from Python, Spark serves the archive from the Spark driver
+    instead.
     """
     sc = spark.sparkContext
     app = sc.applicationId
@@ -61,6 +62,7 @@ def ship_package(spark: SparkSession) -> None:
     import os
     import zipfile
 
+    import pyarrow as pa
     import pyarrow.fs as pafs
 
     import strandline
@@ -75,9 +77,20 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     target = f"{checkpoint_root(spark)}/strandline-package-{uuid.uuid4().hex}/strandline.zip"
     uri = target if "://" in target or target.startswith("file:") else f"file://{target}"
-    fs, path = pafs.FileSystem.from_uri(uri.replace("file:/", "file:///", 1) if uri.startswith("file:/") and not uri.startswith("file:///") else uri)
-    fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
-    with fs.open_output_stream(path) as out:
-        out.write(buffer.getvalue())
+    if uri.startswith("file:/") and not uri.startswith("file:///"):
+        uri = uri.replace("file:/", "file:///", 1)
+    try:
+        fs, path = pafs.FileSystem.from_uri(uri)
+        fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+        with fs.open_output_stream(path) as out:
+            out.write(buffer.getvalue())
+    except (OSError, ValueError, pa.lib.ArrowException):
+        # The checkpoint file system is not reachable from Python here: let
+        # Spark serve the archive to the executors from the Spark driver.
+        import tempfile
+
+        target = os.path.join(tempfile.mkdtemp(prefix="strandline-package-"), "strandline.zip")
+        with open(target, "wb") as fh:
+            fh.write(buffer.getvalue())
     sc.addPyFile(target)
     _SHIPPED_TO.add(app)

@@ -65,6 +65,16 @@ def test_split_ignores_partitioning(spark, sf001):
     assert one == many
 
 
+def test_bags_and_batches_ignore_partitioning(spark, sf001):
+    train = plans.training_rows(spark, sf001)
+    bags = [sorted(sampling.bootstrap_bags(train.repartition(p), 3, 200).collect()) for p in (1, 9)]
+    assert bags[0] == bags[1]
+    batches = [sorted(sampling.shuffled_batches(train.repartition(p), 16, 2).collect()) for p in (1, 9)]
+    assert batches[0] == batches[1]
+    sample = [sorted(sampling.sample_instances(plans.labelled_rows(spark, sf001).repartition(p), 100).collect()) for p in (1, 9)]
+    assert sample[0] == sample[1] and len(sample[0]) == 100
+
+
 def test_segments_have_radius_below_sqrt3(spark, sf001):
     pts = plans.generate_segments(spark, sf001).collect()
     assert all(math.hypot(*r.features) < math.sqrt(3) for r in pts)

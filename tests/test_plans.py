@@ -46,3 +46,7 @@ def test_split_uses_a_broadcast_bucket_table(spark, sf001):
 def test_coverage_length_checks_reach_the_scan(spark, sf001):
     plan = physical_plan(annotations.filter_coverage(spark, sf001).select(F.col("coverage")))
     assert "IsNotNull(sequence_length)" in plan and "Not(EqualTo(sequence_length,0))" in plan
+
+
+def test_profile_without_copies_needs_one_exchange(spark, sf001):
+    assert _exchanges(physical_plan(quality.quality_profile(spark, sf001, distinct=False))) == 1

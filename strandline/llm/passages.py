@@ -25,9 +25,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandline.llm.texts import flat_bytes, mix, rolling, slices
+from strandline.llm.texts import Windows, flat_bytes, mix, slices
 
-SLICE_BYTES = 1 << 19
+SLICE_BYTES = 1 << 18
 
 #: Bits of an anchor's key that hold its place in a slice.
 PLACE_BITS = 28
@@ -36,6 +36,10 @@ PLACE_BITS = 28
 MESSAGE = "kind int, receiver int, sender int, a binary, b binary"
 ONE = np.uint64(1)
 
+#: Stands for a null id; and a number smaller than any document's.
+NO_ID = -(2**63) + 1
+NOBODY = NO_ID - 1
+
 
 class Anchors(NamedTuple):
     """Runs of neighbouring windows with one anchor, for several documents in a row."""
@@ -58,39 +62,35 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:n], values[width - size : width - size + n])
 
 
-def find_anchors(tokens: np.ndarray, starts: np.ndarray, length: int, gram: int) -> Anchors:
+def find_anchors(windows: Windows, starts: np.ndarray, length: int, gram: int) -> Anchors:
     """Anchors of all windows inside documents; ``starts`` are the n + 1 token offsets of the documents."""
-    grams = rolling(tokens, gram)
-    bits = np.uint64(max(PLACE_BITS, len(tokens).bit_length()))
-    keys = (grams >> bits << bits) | np.arange(len(grams), dtype=np.uint64)
-    place = (sliding_minimum(keys, length - gram + 1) & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-    owner = np.repeat(np.arange(len(starts) - 1), np.diff(starts))[: len(place)]
-    inside = np.flatnonzero(np.arange(len(place)) + length <= starts[1:][owner])
-    place, owner = place[inside], owner[inside]
-    new = np.flatnonzero((np.diff(place, prepend=-1) != 0) | (np.diff(owner, prepend=-1) != 0))
-    ends = np.append(new[1:], len(place)) - 1 if len(new) else new
-    return Anchors(grams[place[new]], inside[new], inside[ends], place[new], owner[new])
-
-
-def byte_tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    grams = windows.of_length(gram)
+    bits = np.uint64(max(PLACE_BITS, len(grams).bit_length()))
+    keys = grams >> bits << bits
+    keys |= np.arange(len(grams), dtype=np.uint64)
+    keys = sliding_minimum(keys, length - gram + 1)
+    # A run of windows ends where the anchor changes, a document starts or its last window is over.
+    new = np.ones(len(keys) + 1, bool)
+    new[1:-1] = keys[1:] != keys[:-1]
+    new[np.minimum(starts, len(keys))] = True
+    new[np.clip(starts[1:] - length + 1, 0, len(keys))] = True
+    first = np.flatnonzero(new)
+    first, last = first[:-1], first[1:] - 1
+    owner = np.searchsorted(starts, first, side="right") - 1
+    inside = first + length <= starts[np.minimum(owner + 1, len(starts) - 1)]
+    first, last, owner = first[inside], last[inside], owner[inside]
+    place = (keys[first] & ((ONE << bits) - ONE)).astype(np.int64)
+    return Anchors(grams[place], first, last, place, owner)
+
+
+def byte_tokens(column: pa.Array) -> tuple[Windows, np.ndarray]:
     """Every byte is a token; also the offsets of the documents."""
     data, starts = flat_bytes(column)
-    return _BYTE_VALUES[data], starts
+    return Windows(_BYTE_VALUES[data]), starts
 
 
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 _IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
-_FACTOR = 0x9FB21C651E98DF25
-_INVERSE = pow(_FACTOR, -1, 1 << 64)
-_powers: dict[int, np.ndarray] = {}
-
-
-def _powers_of(factor: int, n: int) -> np.ndarray:
-    if len(_powers.get(factor, ())) < n:
-        steps = np.full(max(n, 2 * SLICE_BYTES), factor, np.uint64)
-        steps[0] = 1
-        _powers[factor] = np.cumprod(steps)
-    return _powers[factor][:n]
 
 
 def word_bounds(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -105,18 +105,16 @@ def word_bounds(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
     return begins, ends, np.searchsorted(begins, starts)
 
 
-def word_tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each word; also the word offsets of the documents."""
+def word_tokens(column: pa.Array) -> tuple[Windows, np.ndarray]:
+    """Every word is a token; also the word offsets of the documents."""
     data, starts = flat_bytes(column)
     begins, ends, offsets = word_bounds(data, starts)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[data] * _powers_of(_FACTOR, len(data)))])
-    hashes = (sums[ends] - sums[begins]) * _powers_of(_INVERSE, len(data) + 1)[begins]
-    return mix(hashes + (ends - begins).astype(np.uint64)), offsets
+    return Windows(mix(Windows(_BYTE_VALUES[data]).between(begins, ends) + (ends - begins).astype(np.uint64))), offsets
 
 
 def in_parts(documents: DataFrame, id_column: str, text_column: str, parts: int) -> DataFrame:
     """``id``, ``text`` as bytes and ``part``; a null id counts as the smallest, a null text as empty."""
-    key = F.coalesce(F.col(id_column).cast("long"), F.lit(-(2**63)))
+    key = F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID))
     return documents.select(
         key.alias("id"),
         F.coalesce(F.col(text_column).cast("string"), F.lit("")).cast("binary").alias("text"),
@@ -197,15 +195,20 @@ def distinct_keys(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def first_documents(kind: int, sender: np.ndarray, keys: np.ndarray, owners: np.ndarray) -> pa.Table:
-    """Tell each part the smallest document of those keys that some document of the part must yield."""
+    """Tell each part of which keys it must yield all but its smallest document, or all.
+
+    The second column is the document that keeps the passage, or NOBODY's number
+    where that lies in another part.
+    """
     plain = keys >> ONE << ONE
     order, starts = groups(plain)
     if not len(starts):
         return messages(kind, np.empty(0, np.int32), 0, plain, owners)
     first = spread(np.minimum.reduceat(owners[order], starts), starts, len(order))
-    yields = (owners[order] > first) | (keys[order] & ONE > 0)
-    order, first = order[yields], first[yields]
-    return messages(kind, sender[order], 0, plain[order], first)
+    elsewhere = owners[order] > first
+    yields = elsewhere | (keys[order] & ONE > 0)
+    keeper = np.where(elsewhere, NOBODY, first)
+    return messages(kind, sender[order[yields]], 0, plain[order[yields]], keeper[yields])
 
 
 def differing(kind: int, sender: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.Table:
@@ -235,28 +238,36 @@ GRAMS = 0
 
 
 def short(grams: np.ndarray) -> np.ndarray:
-    """Half of a gram's hash: a false match only leaves windows open for the next pass."""
-    return (grams >> np.uint64(33)).astype(np.uint32) << np.uint32(1)
+    """Five bytes of a gram's hash, the lowest bit free for a mark.
+
+    With the bucket, chosen from the other bits, they tell grams apart well enough:
+    a false match only leaves windows open for the next pass.
+    """
+    return grams >> np.uint64(25) << ONE
+
+
+def gram_bucket(grams: np.ndarray, buckets: int) -> np.ndarray:
+    return (grams >> ONE & np.uint64(0xFFFFFF)) % np.uint64(buckets)
 
 
 def shared_grams(parted: DataFrame, tokenise: Callable, length: int, gram: int, buckets: int) -> DataFrame:
     """First pass: tells each part which of its anchor grams lie in several documents, and in how many parts."""
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
-        grams, owners = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+        grams, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
         for part in text_slices(table):
             found = find_anchors(*tokenise(part.column("text")), length, gram)
-            grams.append(short(found.gram))
+            grams.append(found.gram)
             owners.append(part.column("id").to_numpy()[found.owner])
-        sent, _ = distinct_keys(np.concatenate(grams).astype(np.uint64), np.concatenate(owners))
-        return messages(GRAMS, (sent >> ONE) % np.uint64(buckets), key[0].as_py(), sent.astype(np.uint32))
+        sent, _ = distinct_keys(np.concatenate(grams), np.concatenate(owners))
+        return messages(GRAMS, gram_bucket(sent, buckets), key[0].as_py(), short(sent) | sent & ONE)
 
     def answer(key: tuple, table: pa.Table) -> pa.Table:
-        sender, sent = unpack(table, "u4")
-        grams = sent >> 1 << 1
+        sender, sent = unpack(table, "u8")
+        grams = sent >> ONE << ONE
         order, starts = groups(grams)
         n = np.diff(np.append(starts, len(order)))
-        shared = spread((n > 1) | (np.maximum.reduceat(sent[order] & 1, starts) > 0), starts, len(order))
+        shared = spread((n > 1) | (np.maximum.reduceat(sent[order] & ONE, starts) > 0), starts, len(order))
         kept = order[shared]
         return messages(GRAMS, sender[kept], 0, grams[kept], spread(n, starts, len(order))[shared].astype(np.uint32))
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.llm import passages as ps
-from strandline.llm.texts import flat_bytes, mix, rolling
+from strandline.llm.texts import Windows, flat_bytes, mix
 from strandline.session import ship_package
 
 GRAM = 24
@@ -31,15 +31,12 @@ GRAM = 24
 STRETCHES, OPEN_GRAMS, WINDOWS = 1, 2, 3
 
 
-def _stretches(part: pa.RecordBatch, length: int) -> tuple[ps.Anchors, np.ndarray, np.ndarray]:
-    """Anchors of a slice, the window hashes, and a hash of each whole stretch with its anchor's place."""
-    tokens, starts = ps.byte_tokens(part.column("text"))
-    found = ps.find_anchors(tokens, starts, length, GRAM)
-    windows = rolling(tokens, length)
-    # The first and the last window overlap, so together they fix every byte between.
-    both = windows[found.first] * np.uint64(0xA0761D6478BD642F) + windows[found.last]
+def _stretches(part: pa.RecordBatch, length: int) -> tuple[ps.Anchors, Windows, np.ndarray]:
+    """Anchors of a slice, its window hashes, and a hash of each whole stretch with its anchor's place."""
+    windows, starts = ps.byte_tokens(part.column("text"))
+    found = ps.find_anchors(windows, starts, length, GRAM)
     shape = (found.last - found.first).astype(np.uint64) << np.uint64(32) | (found.place - found.first).astype(np.uint64)
-    return found, windows, mix(mix(both) + shape)
+    return found, windows, mix(windows.between(found.first, found.last + length) + shape)
 
 
 def remove_repeats(documents: DataFrame, length: int = 50, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -56,12 +53,12 @@ def remove_repeats(documents: DataFrame, length: int = 50, id_column: str = "doc
         raise ValueError(f"length must be more than {GRAM}")
     spark = documents.sparkSession
     ship_package(spark)
-    parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     parted = ps.in_parts(documents, id_column, text_column, parts)
 
     def ask_stretches(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
         """Second digit: the distinct stretches under shared grams, and for each gram its stretch."""
-        shared = np.sort(ps.unpack(replies, "u4")[1])
+        shared = np.sort(ps.unpack(replies, "u8")[1])
         rows = [(np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64))]
         for part in ps.text_slices(table):
             found, _, stretch = _stretches(part, length)
@@ -71,10 +68,10 @@ def remove_repeats(documents: DataFrame, length: int = 50, id_column: str = "doc
         me = key[0].as_py()
         sent, first = ps.distinct_keys(stretch, owner)
         # The lowest bit of a gram tells whether this part alone has several stretches for it.
-        grams, one = ps.distinct_keys(gram, stretch.view(np.int64))
+        grams, one = ps.distinct_keys(gram, (stretch >> np.uint64(16)).astype(np.int64))
         return pa.concat_tables([
             ps.messages(STRETCHES, ps.bucket_of(sent, parts), me, sent, first),
-            ps.messages(OPEN_GRAMS, ps.bucket_of(grams, parts), me, grams, one),
+            ps.messages(OPEN_GRAMS, ps.gram_bucket(grams, parts), me, ps.short(grams) | grams & ps.ONE, one),
         ])
 
     def answer_stretches(key: tuple, table: pa.Table) -> pa.Table:
@@ -89,22 +86,21 @@ def remove_repeats(documents: DataFrame, length: int = 50, id_column: str = "doc
             found, windows, stretch = _stretches(part, length)
             owner = part.column("id").to_numpy()[found.owner]
             repeats = ps.later(stretch, owner, *known)
-            _, several = ps.look_up(found.gram >> ps.ONE << ps.ONE, grams)
+            _, several = ps.look_up(ps.short(found.gram), grams)
             yield part, found, windows, owner, repeats, several & ~repeats
 
     def ask_windows(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
-        """Third digit: the distinct windows of open stretches; former answers go back to this part."""
+        """Third digit: the distinct windows of open stretches."""
         rows = [(np.empty(0, np.uint64), np.empty(0, np.int64))]
         for _, found, windows, owner, _, is_open in judged(table, replies):
             first, last = found.first[is_open], found.last[is_open]
-            rows.append((windows[ps.expand(first, last)], np.repeat(owner[is_open], last - first + 1)))
+            window = ps.expand(first, last)
+            rows.append((windows.between(window, window + length), np.repeat(owner[is_open], last - first + 1)))
         sent, earliest = ps.distinct_keys(*map(np.concatenate, zip(*rows, strict=True)))
-        asked = ps.messages(WINDOWS, ps.bucket_of(sent, parts), key[0].as_py(), sent, earliest)
-        back = replies.set_column(1, "receiver", pa.array(np.full(replies.num_rows, key[0].as_py()), pa.int32()))
-        return pa.concat_tables([asked, back.select(asked.column_names).cast(asked.schema)])
+        return ps.messages(WINDOWS, ps.bucket_of(sent, parts), key[0].as_py(), sent, earliest)
 
     def answer_windows(key: tuple, table: pa.Table) -> pa.Table:
-        return ps.first_documents(WINDOWS, *ps.unpack(table, "u8", "i8")) if key[0].as_py() == WINDOWS else table
+        return ps.first_documents(WINDOWS, *ps.unpack(table, "u8", "i8"))
 
     def cut(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
         known = ps.by_key(*ps.unpack(replies, "u8", "i8", kind=WINDOWS)[1:])
@@ -113,17 +109,20 @@ def remove_repeats(documents: DataFrame, length: int = 50, id_column: str = "doc
             data, starts = flat_bytes(part.column("text"))
             first, last = found.first[is_open], found.last[is_open]
             window = ps.expand(first, last)
-            window = window[ps.later(windows[window], np.repeat(owner[is_open], last - first + 1), *known)]
+            window = window[ps.later(windows.between(window, window + length), np.repeat(owner[is_open], last - first + 1), *known)]
             window = np.concatenate([window, ps.expand(found.first[repeats], found.last[repeats])])
             out.append(_cut_bytes(part, data, starts, ps.covered_tokens(window, length, len(data))))
         return pa.concat_tables(out)
 
-    replies = ps.shared_grams(parted, ps.byte_tokens, length, GRAM, parts)
-    for ask, answer in ((ask_stretches, answer_stretches), (ask_windows, answer_windows)):
-        asked = parted.groupBy("part").cogroup(replies.groupBy("receiver")).applyInArrow(ask, ps.MESSAGE)
-        replies = asked.groupBy("kind", "receiver").applyInArrow(answer, ps.MESSAGE)
-    left = parted.groupBy("part").cogroup(replies.groupBy("receiver")).applyInArrow(cut, "id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
-    return left.withColumn("id", F.when(F.col("id") > -(2**63), F.col("id"))).withColumnRenamed("id", id_column)
+    def asked(ask, replies: DataFrame) -> DataFrame:
+        return parted.groupBy("part").cogroup(replies.groupBy("receiver")).applyInArrow(ask, ps.MESSAGE).groupBy("kind", "receiver")
+
+    grams = ps.shared_grams(parted, ps.byte_tokens, length, GRAM, parts)
+    stretches = asked(ask_stretches, grams).applyInArrow(answer_stretches, ps.MESSAGE)
+    repeated = asked(ask_windows, stretches).applyInArrow(answer_windows, ps.MESSAGE)
+    replies = stretches.union(repeated).groupBy("receiver")
+    left = parted.groupBy("part").cogroup(replies).applyInArrow(cut, "id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
+    return left.withColumn("id", F.when(F.col("id") != ps.NO_ID, F.col("id"))).withColumnRenamed("id", id_column)
 
 
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))

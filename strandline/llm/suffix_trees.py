@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.llm import passages as ps
-from strandline.llm.texts import flat_bytes, mix, rolling
+from strandline.llm.texts import flat_bytes, mix
 from strandline.session import ship_package
 
 GRAM = 16
@@ -44,23 +44,23 @@ def remove_repeated_words(documents: DataFrame, length: int = 50, id_column: str
         raise ValueError(f"length must be more than {GRAM}")
     spark = documents.sparkSession
     ship_package(spark)
-    parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     parted = ps.in_parts(documents, id_column, text_column, parts)
 
     def suffixes(part: pa.RecordBatch, grams: np.ndarray, spread: np.ndarray) -> tuple[np.ndarray, ...]:
         """Of each suffix that may repeat: first word, full-depth key, prefix that picks its group, document id."""
-        tokens, starts = ps.word_tokens(part.column("text"))
-        found = ps.find_anchors(tokens, starts, length, GRAM)
+        windows, starts = ps.word_tokens(part.column("text"))
+        found = ps.find_anchors(windows, starts, length, GRAM)
         at, shared = ps.look_up(ps.short(found.gram), grams)
         first, last = found.first[shared], found.last[shared]
         begin, n = ps.expand(first, last), last - first + 1
-        deep = rolling(tokens, length)[begin]
+        deep = windows.between(begin, begin + length)
         prefix = np.where(np.repeat(spread[at[shared]] > SHORT_PREFIX_PARTS, n), deep, np.repeat(found.gram[shared], n))
         return begin, deep, mix(prefix), np.repeat(part.column("id").to_numpy()[found.owner[shared]], n)
 
     def ask(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
         """Each distinct suffix of this part once, to the group of its prefix."""
-        shared = ps.by_key(*ps.unpack(replies, "u4", "u4")[1:])
+        shared = ps.by_key(*ps.unpack(replies, "u8", "u4")[1:])
         rows = [(np.empty(0, np.uint64),) * 2 + (np.empty(0, np.int64),)]
         rows += [suffixes(part, *shared)[1:] for part in ps.text_slices(table)]
         deep, prefix, owner = map(np.concatenate, zip(*rows, strict=True))
@@ -72,9 +72,9 @@ def remove_repeated_words(documents: DataFrame, length: int = 50, id_column: str
         """Sort the group's suffixes; each full-depth node tells its parts the smallest document below it."""
         return ps.first_documents(SUFFIXES, *ps.unpack(table, "u8", "i8"))
 
-    def cut(key: tuple, table: pa.Table, shared: pa.Table, nodes: pa.Table) -> pa.Table:
-        grams = ps.by_key(*ps.unpack(shared, "u4", "u4")[1:])
-        known = ps.by_key(*ps.unpack(nodes, "u8", "i8")[1:])
+    def cut(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
+        grams = ps.by_key(*ps.unpack(replies, "u8", "u4", kind=ps.GRAMS)[1:])
+        known = ps.by_key(*ps.unpack(replies, "u8", "i8", kind=SUFFIXES)[1:])
         out = [_NOTHING]
         for part in ps.text_slices(table):
             begin, deep, _, owner = suffixes(part, *grams)
@@ -84,23 +84,12 @@ def remove_repeated_words(documents: DataFrame, length: int = 50, id_column: str
             out.append(_cut_words(part, data, first, end, words, gone))
         return pa.concat_tables(out)
 
-    def ask_with_grams(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
-        """The grams go back to this part with the answers, so that the last step need not ask for them again."""
-        back = replies.set_column(1, "receiver", pa.array(np.full(replies.num_rows, key[0].as_py()), pa.int32()))
-        asked = ask(key, table, replies)
-        return pa.concat_tables([asked, back.select(asked.column_names).cast(asked.schema)])
-
-    def answer(key: tuple, table: pa.Table) -> pa.Table:
-        return subtree(key, table) if key[0].as_py() == SUFFIXES else table
-
-    def finish(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
-        return cut(key, table, *(replies.filter(ps.pc.field("kind") == kind) for kind in (ps.GRAMS, SUFFIXES)))
-
-    shared = ps.shared_grams(parted, ps.word_tokens, length, GRAM, parts)
-    asked = parted.groupBy("part").cogroup(shared.groupBy("receiver")).applyInArrow(ask_with_grams, ps.MESSAGE)
-    replies = asked.groupBy("kind", "receiver").applyInArrow(answer, ps.MESSAGE)
-    left = parted.groupBy("part").cogroup(replies.groupBy("receiver")).applyInArrow(finish, "id long, n_words long, n_removed long, kept binary")
-    left = left.withColumn("kept", F.col("kept").cast("string")).withColumn("id", F.when(F.col("id") > -(2**63), F.col("id")))
+    grams = ps.shared_grams(parted, ps.word_tokens, length, GRAM, parts)
+    asked = parted.groupBy("part").cogroup(grams.groupBy("receiver")).applyInArrow(ask, ps.MESSAGE)
+    nodes = asked.groupBy("kind", "receiver").applyInArrow(subtree, ps.MESSAGE)
+    replies = grams.union(nodes).groupBy("receiver")
+    left = parted.groupBy("part").cogroup(replies).applyInArrow(cut, "id long, n_words long, n_removed long, kept binary")
+    left = left.withColumn("kept", F.col("kept").cast("string")).withColumn("id", F.when(F.col("id") != ps.NO_ID, F.col("id")))
     return left.withColumnRenamed("id", id_column)
 
 

@@ -49,27 +49,39 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def rolling(values: np.ndarray, length: int) -> np.ndarray:
-    """One 64-bit hash per window of ``length`` consecutive values, by doubling.
+FACTOR = 0x9FB21C651E98DF25
+_powers: dict[int, np.ndarray] = {}
 
-    Entry i covers values[i : i + length]; there are len(values) - length + 1.
-    """
-    n = len(values) - length + 1
-    if n <= 0:
-        return np.empty(0, np.uint64)
-    part, size = values.astype(np.uint64), 1
-    done, covered = None, 0
-    left = length
-    while left:
-        if left & 1:
-            if done is None:
-                done, covered = part, size
-            else:
-                tail = part[covered:]
-                done = mix(done[: len(tail)] * np.uint64(0xA0761D6478BD642F) + tail)
-                covered += size
-        left >>= 1
-        if left:
-            part = mix(part[:-size] * np.uint64(0xE7037ED1A0B428DB) + part[size:])
-            size *= 2
-    return done[:n]
+
+def powers(factor: int, n: int) -> np.ndarray:
+    """factor ** 0 .. factor ** (n - 1), modulo 2 ** 64."""
+    if len(_powers.get(factor, ())) < n:
+        steps = np.full(max(n, 1 << 20), factor, np.uint64)
+        steps[0] = 1
+        _powers[factor] = np.cumprod(steps)
+    return _powers[factor][:n]
+
+
+class Windows:
+    """Hashes of any stretch of tokens, from running sums of token * FACTOR ** place."""
+
+    def __init__(self, tokens: np.ndarray):
+        self.sums = np.zeros(len(tokens) + 1, np.uint64)
+        np.cumsum(tokens * powers(FACTOR, len(tokens)), out=self.sums[1:])
+        self.back = powers(pow(FACTOR, -1, 1 << 64), len(tokens) + 1)
+
+    def of_length(self, length: int) -> np.ndarray:
+        """One hash for every stretch of ``length`` tokens."""
+        n = max(len(self.sums) - length, 0)
+        return self._spread((self.sums[length:] - self.sums[:n]) * self.back[:n])
+
+    def between(self, first: np.ndarray, end: np.ndarray | int) -> np.ndarray:
+        """Hashes of the stretches from ``first`` up to ``end``."""
+        return self._spread((self.sums[end] - self.sums[first]) * self.back[first])
+
+    @staticmethod
+    def _spread(values: np.ndarray) -> np.ndarray:
+        values ^= values >> np.uint64(32)
+        values *= np.uint64(0xD6E8FEB86659FD93)
+        values ^= values >> np.uint64(32)
+        return values

@@ -107,7 +107,7 @@ class Codec:
         words = self.split(text)
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        if new := set(words) - self.known.keys():
+        if new := {word for word in set(words) if word not in self.known}:
             self.learn(new)
         return list(chain.from_iterable(map(self.known.__getitem__, words)))
 

@@ -6,16 +6,24 @@ leaf, a word that several documents have at the same place belongs to the
 template; any other word there is a field.  Lines with the same template in
 several documents are boilerplate and are dropped.
 
-All of it runs as grouped counts over hashes, so neither a frequent line nor a
-frequent leaf has to fit in one task.
+Leaves, words and templates are counted over all documents in three passes (see
+``passages``).  Each part sends a key once, with the number of its documents that
+have it, so neither a frequent line nor a frequent leaf has to fit in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
-from strandline.session import checkpoint_root
+from strandline.llm import passages as ps
+from strandline.llm.texts import flat_bytes, mix
+from strandline.session import ship_package
 
 #: Leading words that pick a leaf.
 DEPTH = 3
@@ -23,69 +31,158 @@ DEPTH = 3
 #: Shorter lines are too ordinary to be templates.
 LEAST_WORDS = 5
 
-#: A template recurs in at least this many documents.
+#: A leaf, a fixed word and a template recur in at least this many documents.
 LEAST_DOCUMENTS = 3
 
 #: Least share of a template's words that must be the same in every line.
 FIXED_SHARE = 0.6
 
-
-def _words(text: Column) -> Column:
-    """Words between white space; those with a digit become one variable word."""
-    return F.transform(F.filter(F.split(text, r"\s+"), lambda word: word != ""), lambda word: F.when(word.rlike(r"\d"), F.lit("*")).otherwise(word))
-
-
-def recurring_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Every line whose template recurs: ``id``, ``text_hash``, ``line`` (from 0), ``n_words`` and ``template``."""
-    text = F.col(text_column)
-    lines = documents.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(text, "\n")).alias("line", "content"))
-    lines = lines.select("id", "text_hash", "line", _words(F.col("content")).alias("words")).filter(F.size("words") >= LEAST_WORDS)
-    lines = lines.withColumn("leaf", F.xxhash64(F.size("words"), F.slice("words", 1, DEPTH))).withColumn("document", F.xxhash64("id", "text_hash"))
-    several = F.min("document") != F.max("document")
-    leaves = lines.groupBy("leaf").agg(several.alias("several")).filter("several").select("leaf")
-    placed = lines.join(leaves, "leaf").select("id", "text_hash", "line", "leaf", "document", F.posexplode("words").alias("place", "word"))
-    placed = placed.withColumn("word", F.xxhash64("place", "word")).checkpoint()
-
-    # A word at its place belongs to the template if enough documents have it there.
-    seen = placed.select("leaf", "word", "document").distinct().groupBy("leaf", "word").count().filter(F.col("count") >= LEAST_DOCUMENTS)
-    fixed = placed.join(seen, ["leaf", "word"], "left")
-    is_fixed = F.col("count").isNotNull()
-    parsed = fixed.groupBy("id", "text_hash", "document", "line", "leaf").agg(
-        F.count("*").alias("n_words"),
-        F.count_if(is_fixed).alias("n_fixed"),
-        F.bit_xor(F.when(is_fixed, F.col("word")).otherwise(F.xxhash64("place"))).alias("fields"),
-    )
-    parsed = parsed.filter(F.col("n_fixed") >= F.col("n_words") * FIXED_SHARE).withColumn("template", F.xxhash64("leaf", "fields")).checkpoint()
-    recurring = parsed.select("template", "document").distinct().groupBy("template").count().filter(F.col("count") >= LEAST_DOCUMENTS)
-    return parsed.join(recurring.select("template"), "template", "left_semi").select("id", "text_hash", "line", "n_words", "template")
-
-
-def drop_recurring_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+LEAVES, WORDS, TEMPLATES = 1, 2, 3
+
+_IS_DIGIT = np.isin(np.arange(256), range(0x30, 0x3A))
+
+
+class Lines(NamedTuple):
+    """Lines of several texts that are long enough to be templates."""
+
+    leaf: np.ndarray
+    owner: np.ndarray  #: row number of the text
+    number: np.ndarray  #: line number in its text, from 0
+    n_words: np.ndarray
+    words: np.ndarray  #: for each word of these lines a hash of leaf, place and word
+    first: np.ndarray  #: first word of each line in ``words``
+    text_words: np.ndarray  #: words of every text, short lines included
+
+
+def read_lines(column: pa.Array) -> Lines:
+    data, starts = flat_bytes(column)
+    windows, offsets = ps.word_tokens(column)
+    begins, ends, _ = ps.word_bounds(data, starts)
+    digits = np.concatenate([[0], np.cumsum(_IS_DIGIT[data])])
+    words = np.where(digits[ends] > digits[begins], np.uint64(1), windows.tokens)
+    breaks = np.union1d(np.flatnonzero(data == 0x0A) + 1, starts[:-1])
+    cut = np.append(np.searchsorted(begins, breaks), len(words))
+    size = np.diff(cut)
+    kept = np.flatnonzero(size >= LEAST_WORDS)
+    owner = np.searchsorted(starts, breaks[kept], side="right") - 1
+    leaf = mix(size[kept].astype(np.uint64))
+    for i in range(DEPTH):
+        leaf = mix(leaf * np.uint64(0xA0761D6478BD642F) + words[cut[kept] + i])
+    n = size[kept]
+    first = np.cumsum(n) - n
+    at = ps.expand(cut[kept], cut[kept] + n - 1)
+    place = (np.arange(len(at)) - np.repeat(first, n)).astype(np.uint64)
+    keyed = mix(np.repeat(leaf, n) + mix(words[at] + place * np.uint64(0xE7037ED1A0B428DB)))
+    number = kept - np.searchsorted(breaks, starts[:-1])[owner]
+    return Lines(leaf, owner, number, n, keyed, first, np.diff(offsets))
+
+
+def _templates(lines: Lines, fixed_words: np.ndarray) -> np.ndarray:
+    """A hash of each line's template; 0 where too few of its words are fixed."""
+    _, fixed = ps.look_up(lines.words >> ps.ONE << ps.ONE, fixed_words)
+    if not len(lines.leaf):
+        return lines.leaf
+    template = mix(lines.leaf + np.add.reduceat(np.where(fixed, lines.words, np.uint64(0)), lines.first)) | np.uint64(2)
+    return np.where(np.add.reduceat(fixed.astype(np.int64), lines.first) >= FIXED_SHARE * lines.n_words, template, np.uint64(0))
+
+
+def _keep(lines: Lines, kept: np.ndarray) -> Lines:
+    """Only the lines at the given numbers."""
+    n = lines.n_words[kept]
+    words = lines.words[ps.expand(lines.first[kept], lines.first[kept] + n - 1)]
+    return Lines(lines.leaf[kept], lines.owner[kept], lines.number[kept], n, words, np.cumsum(n) - n, lines.text_words)
+
+
+def drop_recurring_lines(documents: DataFrame, text_column: str = "text") -> DataFrame:
     """Documents without their recurring lines.
 
     Returns all columns of the input with the new text, and ``n_lines_dropped``
     behind them.  A document that consists mostly of recurring lines is a copy of
     a document rather than a page with boilerplate; it stays as it is, for
     whole-document deduplication to judge.  Null and empty texts stay.  Repeated
-    rows stay and lose the same lines.
+    rows stay and count as one document where all their columns are equal.
     """
-    checkpoint_root(documents.sparkSession)
-    lines = recurring_lines(documents, id_column, text_column)
-    drops = lines.groupBy("id", "text_hash").agg(F.collect_set("line").alias("lines"), F.sum("n_words").alias("n_words"))
-    rows = documents.select(F.struct("*").alias("row"), F.col(id_column).alias("key"), F.xxhash64(F.col(text_column)).alias("hash"))
-    both = rows.join(drops, F.col("key").eqNullSafe(F.col("id")) & (F.col("hash") == F.col("text_hash")), "left")
+    spark = documents.sparkSession
+    ship_package(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    row = F.struct("*")
+    rows = documents.select(row.alias("row"), F.coalesce(F.col(text_column), F.lit("")).alias("text"), F.xxhash64(*documents.columns).alias("id"))
+    parted = rows.withColumn("part", F.pmod("id", F.lit(parts)).cast("int"))
+
+    def counted(kind: int, sender: int, keys: list[np.ndarray], owners: list[np.ndarray]) -> pa.Table:
+        """Each key once, with the number of this part's documents that have it."""
+        key, owner = np.concatenate([np.empty(0, np.uint64), *keys]) >> ps.ONE << ps.ONE, np.concatenate([np.empty(0, np.int64), *owners])
+        order, starts = ps.groups(key, owner)
+        key = key[order][starts]
+        _, starts = ps.groups(key)
+        return ps.messages(kind, ps.bucket_of(key[starts], parts), sender, key[starts], np.diff(np.append(starts, len(key))).astype(np.uint32))
+
+    def answer(key: tuple, table: pa.Table) -> pa.Table:
+        """Tell the parts which of their keys recur."""
+        sender, keys, n = ps.unpack(table, "u8", "u4")
+        order, starts = ps.groups(keys)
+        recurs = order[ps.spread(np.add.reduceat(n[order].astype(np.int64), starts) >= LEAST_DOCUMENTS, starts, len(order))]
+        return ps.messages(key[0].as_py(), sender[recurs], 0, keys[recurs])
+
+    def known(replies: pa.Table, kind: int) -> np.ndarray:
+        return np.sort(ps.unpack(replies, "u8", kind=kind)[1])
+
+    def in_leaves(part: pa.RecordBatch, leaves: np.ndarray) -> Lines:
+        lines = read_lines(part.column("text"))
+        return _keep(lines, np.flatnonzero(ps.look_up(lines.leaf >> ps.ONE << ps.ONE, leaves)[1]))
+
+    def ask_leaves(key: tuple, table: pa.Table) -> pa.Table:
+        found = [(read_lines(part.column("text")), part.column("id").to_numpy()) for part in ps.text_slices(table)]
+        return counted(LEAVES, key[0].as_py(), [x.leaf for x, _ in found], [ids[x.owner] for x, ids in found])
+
+    def ask_words(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
+        leaves = known(replies, LEAVES)
+        found = [(in_leaves(part, leaves), part.column("id").to_numpy()) for part in ps.text_slices(table)]
+        return counted(WORDS, key[0].as_py(), [x.words for x, _ in found], [np.repeat(ids[x.owner], x.n_words) for x, ids in found])
+
+    def ask_templates(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
+        leaves, words = known(replies, LEAVES), known(replies, WORDS)
+        keys, owners = [], []
+        for part in ps.text_slices(table):
+            lines = in_leaves(part, leaves)
+            template = _templates(lines, words)
+            keys.append(template[template > 0])
+            owners.append(part.column("id").to_numpy()[lines.owner[template > 0]])
+        return counted(TEMPLATES, key[0].as_py(), keys, owners)
+
+    def cut(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
+        leaves, words, templates = (known(replies, kind) for kind in (LEAVES, WORDS, TEMPLATES))
+        out = [table.select(["row"]).slice(0, 0).append_column("lines", pa.array([], pa.list_(pa.int32())))]
+        for part in ps.text_slices(table):
+            lines = in_leaves(part, leaves)
+            recurs = np.flatnonzero(ps.look_up(_templates(lines, words) >> ps.ONE << ps.ONE, templates)[1])
+            share = np.bincount(lines.owner[recurs], lines.n_words[recurs], part.num_rows)
+            recurs = recurs[2 * share[lines.owner[recurs]] < lines.text_words[lines.owner[recurs]]]
+            bounds = np.searchsorted(lines.owner[recurs], np.arange(part.num_rows + 1)).astype(np.int32)
+            dropped = pa.ListArray.from_arrays(pa.array(bounds), pa.array(lines.number[recurs], pa.int32()))
+            out.append(pa.table({"row": part.column("row"), "lines": dropped}))
+        return pa.concat_tables(out)
+
+    def asked(ask, replies: DataFrame) -> DataFrame:
+        return parted.groupBy("part").cogroup(replies.groupBy("receiver")).applyInArrow(ask, ps.MESSAGE).groupBy("kind", "receiver").applyInArrow(answer, ps.MESSAGE)
+
+    leaves = parted.groupBy("part").applyInArrow(ask_leaves, ps.MESSAGE).groupBy("kind", "receiver").applyInArrow(answer, ps.MESSAGE)
+    words = asked(ask_words, leaves)
+    templates = asked(ask_templates, leaves.union(words))
+    replies = leaves.union(words).union(templates).groupBy("receiver")
+    both = parted.groupBy("part").cogroup(replies).applyInArrow(cut, parted.select("row").schema.add("lines", ArrayType(IntegerType())))
+
     text = F.col("row").getField(text_column)
-    boilerplate = F.col("lines").isNotNull() & (F.col("n_words") * 2 < F.size(F.split(F.trim(text), r"\s+")))
     content = F.split(text, "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(content) - 1), F.col("lines"))
-    left = F.array_join(F.transform(kept, lambda i: F.get(content, i)), "\n")
-    columns = [F.when(boilerplate, left).otherwise(text).alias(name) if name == text_column else F.col("row").getField(name).alias(name) for name in documents.columns]
-    return both.select(*columns, F.when(boilerplate, F.size("lines")).otherwise(0).alias("n_lines_dropped"))
+    left = F.when(F.size("lines") > 0, F.array_join(F.transform(kept, lambda i: F.get(content, i)), "\n")).otherwise(text)
+    columns = [left.alias(name) if name == text_column else F.col("row").getField(name).alias(name) for name in documents.columns]
+    return both.select(*columns, F.size("lines").alias("n_lines_dropped"))
 
 
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without lines that recur across documents."""
-    left = drop_recurring_lines(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    left = drop_recurring_lines(spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text"))
     return left.select("doc_id", "n_lines_dropped", "text")
 
 

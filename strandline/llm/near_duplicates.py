@@ -7,9 +7,11 @@ are compared as reliably as long ones.  Documents that agree in a whole band of
 slots are candidates.
 
 Candidates form stars: a bucket links each member with its smallest document, never
-all members with each other.  Links are confirmed on the full shingle sets.  Only
-where a bucket then still holds members of different groups are these compared
-across groups, so that no link is lost.
+all members with each other.  Links are confirmed on the full shingle sets.  Stars
+can miss a link between two members, so documents that resemble a common centre by
+half the limit form a family, and families that hold several groups are compared
+again in blocks of bounded size: whole blocks of sets meet in one matrix product,
+and only links that join groups come out.
 """
 
 from __future__ import annotations
@@ -30,6 +32,9 @@ from strandline.session import checkpoint_root, ship_package
 BANDS, ROWS = 32, 4
 SLOTS = BANDS * ROWS
 
+#: Members of a block when the groups of a family are compared; two blocks meet in a task.
+BLOCK = 512
+
 #: A slice of texts holds at most 2 ** TEXT_BITS rows; shingle hashes have the other bits of a number.
 TEXT_BITS = 14
 
@@ -122,21 +127,68 @@ def _sets(rows: DataFrame, words: int) -> DataFrame:
     return rows.mapInArrow(pack, rows.select("id").schema.add("shingles", BinaryType()))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) whose sets have 100 * intersection >= percent * union."""
+def _shared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Sizes of intersection (``both``) and union (``either``) of the full sets of each pair (a, b)."""
 
     def compare(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            kept = []
+            both, either = [], []
             for one, two in zip(part.column("shingles").to_pylist(), part.column("others").to_pylist(), strict=True):
                 one, two = np.frombuffer(one, np.uint64), np.frombuffer(two, np.uint64)
-                both = len(np.intersect1d(one, two, assume_unique=True))
-                kept.append(100 * both >= percent * (len(one) + len(two) - both))
-            yield part.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+                both.append(len(np.intersect1d(one, two, assume_unique=True)))
+                either.append(len(one) + len(two) - both[-1])
+            yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b"), pa.array(both, pa.int64()), pa.array(either, pa.int64())], ["a", "b", "both", "either"])
 
     others = sets.select(F.col("id").alias("b"), F.col("shingles").alias("others"))
-    both = pairs.join(sets.withColumnRenamed("id", "a"), "a").join(others, "b")
-    return both.select("a", "b", "shingles", "others").mapInArrow(compare, "a long, b long")
+    joined = pairs.join(sets.withColumnRenamed("id", "a"), "a").join(others, "b")
+    return joined.select("a", "b", "shingles", "others").mapInArrow(compare, "a long, b long, both long, either long")
+
+
+def _common(sets: list[np.ndarray]) -> np.ndarray:
+    """Size of the intersection of every two sets."""
+    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    kept = count[column] > 1
+    column = (np.cumsum(count > 1) - 1)[column[kept]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[kept][order], column[order]
+    total, width = np.zeros((len(sets), len(sets)), np.float32), 4096
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        i, j = np.searchsorted(column, (start, start + width))
+        held = np.zeros((len(sets), width), np.float32)
+        held[owner[i:j], column[i:j] - start] = 1
+        total += held @ held.T
+    total[np.arange(len(sets)), np.arange(len(sets))] = sizes
+    return total
+
+
+def _links_in_families(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between different groups (``label``) of each ``family``, block against block."""
+    sizes = members.groupBy("family").agg(F.count("*").alias("n"), (F.min("label") != F.max("label")).alias("mixed")).filter("mixed")
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    placed = members.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+    # Every two blocks of a family meet once.
+    meeting = placed.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    meeting = meeting.select("id", "label", "family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+
+    def join_groups(table: pa.Table) -> pa.Table:
+        ids, labels = table.column("id").to_numpy(), table.column("label").to_numpy()
+        held = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
+        both = _common(held)
+        size = both.diagonal()
+        linked = 100 * both.astype(np.float64) >= percent * (size[:, None].astype(np.float64) + size - both)
+        linked |= labels[:, None] == labels
+        smallest = labels
+        while True:
+            heard = np.where(linked, smallest, np.iinfo(np.int64).max).min(axis=1)
+            if (heard == smallest).all():
+                break
+            smallest = heard
+        moved = smallest != labels
+        return pa.table({"a": smallest[moved], "b": ids[moved]})
+
+    return meeting.join(sets, "id").groupBy("family", "low", "high").applyInArrow(join_groups, "a long, b long").distinct()
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -176,23 +228,18 @@ def near_duplicate_groups(
     # Equal sets are one class; its smallest document stands for it.
     classes = signed.filter("n_shingles > 0").groupBy("one", "two", "n_shingles").agg(F.min(F.struct("id", "bands")).alias("first"))
     classes = classes.select("one", "two", "n_shingles", "first.*").checkpoint()
-    banded = classes.select("id", "n_shingles", F.explode("bands").alias("band"))
+    banded = classes.select("id", F.explode("bands").alias("band"))
     centres = banded.groupBy("band").agg(F.min("id").alias("centre"), F.count("*").alias("n")).filter("n > 1")
-    members = banded.join(centres, "band").select("band", "id", "n_shingles", "centre").checkpoint()
-    fits = lambda one, two: F.least(one, two) * 100 >= F.greatest(one, two) * percent
-    stars = members.filter("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
-    sets = _sets(rows.join(members.select("id").distinct(), "id", "left_semi"), words).checkpoint()
-    links = _confirmed(stars, sets, percent).checkpoint()
+    stars = banded.join(centres, "band").filter("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct().checkpoint()
+    candidates = stars.select("a").union(stars.select("b")).distinct().withColumnRenamed("a", "id")
+    sets = _sets(rows.join(candidates, "id", "left_semi"), words).checkpoint()
+    compared = _shared(stars, sets).checkpoint()
+    links = compared.filter(F.col("both") * 100 >= F.col("either") * percent).select("a", "b")
     labels = smallest_reachable(links)
 
-    # Buckets that still hold several groups: compare across the groups.
-    grouped = members.join(labels, "id", "left").select("band", "id", "n_shingles", F.coalesce("label", "id").alias("label"))
-    mixed = grouped.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most")).filter("least < most").select("band")
-    mixed = grouped.join(mixed, "band", "left_semi")
-    other = mixed.select("band", *(F.col(name).alias(f"{name}_2") for name in ("id", "n_shingles", "label")))
-    across = mixed.join(other, "band").filter(F.col("label") < F.col("label_2")).filter(fits(F.col("n_shingles"), F.col("n_shingles_2")))
-    pairs = across.select(F.least("id", "id_2").alias("a"), F.greatest("id", "id_2").alias("b")).distinct().join(stars, ["a", "b"], "left_anti")
-    more = _confirmed(pairs, sets, percent).checkpoint()
+    families = smallest_reachable(compared.filter(F.col("both") * 200 >= F.col("either") * percent).select("a", "b"))
+    members = families.withColumnRenamed("label", "family").join(labels, "id", "left").select("id", "family", F.coalesce("label", "id").alias("label"))
+    more = _links_in_families(members, sets, percent).checkpoint()
     if not more.isEmpty():
         labels = smallest_reachable(links.union(more))
 

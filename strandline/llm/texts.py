@@ -66,6 +66,7 @@ class Windows:
     """Hashes of any stretch of tokens, from running sums of token * FACTOR ** place."""
 
     def __init__(self, tokens: np.ndarray):
+        self.tokens = tokens
         self.sums = np.zeros(len(tokens) + 1, np.uint64)
         np.cumsum(tokens * powers(FACTOR, len(tokens)), out=self.sums[1:])
         self.back = powers(pow(FACTOR, -1, 1 << 64), len(tokens) + 1)

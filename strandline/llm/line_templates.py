@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import IntegerType, StringType
 
 from strandline.llm import passages as ps
 from strandline.llm.texts import flat_bytes, mix
@@ -152,15 +152,19 @@ def drop_recurring_lines(documents: DataFrame, text_column: str = "text") -> Dat
 
     def cut(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
         leaves, words, templates = (known(replies, kind) for kind in (LEAVES, WORDS, TEMPLATES))
-        out = [table.select(["row"]).slice(0, 0).append_column("lines", pa.array([], pa.list_(pa.int32())))]
+        out = [table.select(["row"]).slice(0, 0).append_column("left", pa.array([], pa.string())).append_column("n", pa.array([], pa.int32()))]
         for part in ps.text_slices(table):
             lines = in_leaves(part, leaves)
             recurs = np.flatnonzero(ps.look_up(_templates(lines, words) >> ps.ONE << ps.ONE, templates)[1])
             share = np.bincount(lines.owner[recurs], lines.n_words[recurs], part.num_rows)
             recurs = recurs[2 * share[lines.owner[recurs]] < lines.text_words[lines.owner[recurs]]]
-            bounds = np.searchsorted(lines.owner[recurs], np.arange(part.num_rows + 1)).astype(np.int32)
-            dropped = pa.ListArray.from_arrays(pa.array(bounds), pa.array(lines.number[recurs], pa.int32()))
-            out.append(pa.table({"row": part.column("row"), "lines": dropped}))
+            left: list[str | None] = [None] * part.num_rows
+            for row in np.unique(lines.owner[recurs]).tolist():
+                gone = set(lines.number[recurs[lines.owner[recurs] == row]].tolist())
+                content = part.column("text")[row].as_py().split("\n")
+                left[row] = "\n".join(line for i, line in enumerate(content) if i not in gone)
+            n = np.bincount(lines.owner[recurs], minlength=part.num_rows)
+            out.append(pa.table({"row": part.column("row"), "left": pa.array(left, pa.string()), "n": pa.array(n, pa.int32())}))
         return pa.concat_tables(out)
 
     def asked(ask, replies: DataFrame) -> DataFrame:
@@ -170,14 +174,11 @@ def drop_recurring_lines(documents: DataFrame, text_column: str = "text") -> Dat
     words = asked(ask_words, leaves)
     templates = asked(ask_templates, leaves.union(words))
     replies = leaves.union(words).union(templates).groupBy("receiver")
-    both = parted.groupBy("part").cogroup(replies).applyInArrow(cut, parted.select("row").schema.add("lines", ArrayType(IntegerType())))
-
-    text = F.col("row").getField(text_column)
-    content = F.split(text, "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(content) - 1), F.col("lines"))
-    left = F.when(F.size("lines") > 0, F.array_join(F.transform(kept, lambda i: F.get(content, i)), "\n")).otherwise(text)
-    columns = [left.alias(name) if name == text_column else F.col("row").getField(name).alias(name) for name in documents.columns]
-    return both.select(*columns, F.size("lines").alias("n_lines_dropped"))
+    schema = parted.select("row").schema.add("left", StringType()).add("n", IntegerType())
+    both = parted.groupBy("part").cogroup(replies).applyInArrow(cut, schema)
+    # ``left`` is null where nothing was cut.
+    value = lambda name: F.coalesce("left", F.col("row").getField(name)) if name == text_column else F.col("row").getField(name)
+    return both.select(*(value(name).alias(name) for name in documents.columns), F.col("n").alias("n_lines_dropped"))
 
 
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Student t tail probabilities without SciPy.
 
-The two-sided p-value of a t statistic with v degrees of freedom is the
-regularised incomplete beta function I(v / (v + t^2); v/2, 1/2).  It is
-evaluated with the continued fraction of Press et al., Numerical Recipes,
-section 6.4 (modified Lentz method), once per aggregated row.
+With v degrees of freedom and the angle a = atan(sqrt(v) / |t|), the two-sided
+p-value is the integral of sin(x) ** (v - 1) from 0 to a, times twice the
+density's constant.  The integrand is smooth, so Gauss-Legendre panels over the
+range where it matters give it to about ten digits.
 """
 
 from __future__ import annotations
@@ -16,64 +16,41 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-_TINY = 1e-300
-_EPS = 1e-15
-_MAX_ITER = 500
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(20)
 
+#: Below exp(-NEGLIGIBLE) of its largest value the integrand is left out.
+NEGLIGIBLE = 45.0
 
-def _beta_continued_fraction(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > _TINY else _TINY)
-    h = d
-    for m in range(1, _MAX_ITER + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
 
-
-def regularized_incomplete_beta(x: float, a: float, b: float) -> float:
-    """I_x(a, b) for 0 <= x <= 1 and positive a, b."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(log_front) * _beta_continued_fraction(a, b, x) / a
-    return 1.0 - math.exp(log_front) * _beta_continued_fraction(b, a, 1.0 - x) / b
+def _tail(t: float, dof: float, panels: int) -> float:
+    top = math.atan2(math.sqrt(dof), abs(t))
+    power = dof - 1.0
+    peak = math.log(math.sin(top))
+    bottom = math.asin(math.exp(peak - NEGLIGIBLE / power)) if power > 0 else 0.0
+    edges = np.linspace(bottom, top, panels + 1)
+    half = np.diff(edges)[:, None] / 2
+    angles = edges[:-1, None] + half * (1 + _NODES)
+    area = float((half * _WEIGHTS * np.exp(power * (np.log(np.sin(angles)) - peak))).sum())
+    constant = math.lgamma((dof + 1) / 2) - math.lgamma(dof / 2) - math.log(math.pi) / 2
+    return 2 * area * math.exp(constant + power * peak)
 
 
 def student_t_two_sided_p(t: float, dof: float) -> float:
-    """P(|T| >= |t|) for Student's t with ``dof`` degrees of freedom."""
-    if t is None or dof is None or not math.isfinite(t) or dof <= 0:
-        return float("nan") if t is not None and math.isnan(t) else None
-    return regularized_incomplete_beta(dof / (dof + t * t), dof / 2.0, 0.5)
+    """P(|T| >= |t|) for Student's t with ``dof`` >= 1 degrees of freedom.
+
+    Raises ArithmeticError if a finer division of the range changes the result.
+    """
+    rough, fine = _tail(t, dof, 24), _tail(t, dof, 48)
+    if abs(rough - fine) > 1e-9 * fine:
+        raise ArithmeticError(f"the p-value of t = {t} with {dof} degrees of freedom did not converge")
+    return min(fine, 1.0)
 
 
 def two_sided_p_values(t: pd.Series, dof: pd.Series) -> pd.Series:
-    """Vectorised batch form of :func:`student_t_two_sided_p`; NULL where undefined."""
-    out = np.full(len(t), np.nan)
-    valid = np.zeros(len(t), dtype=bool)
-    for i, (tv, dv) in enumerate(zip(t.to_numpy(dtype=float, na_value=np.nan), dof.to_numpy(dtype=float, na_value=np.nan))):
-        if math.isfinite(tv) and math.isfinite(dv) and dv > 0:
-            out[i] = regularized_incomplete_beta(dv / (dv + tv * tv), dv / 2.0, 0.5)
-            valid[i] = True
-    return pd.Series(np.where(valid, out, None), dtype="float64")
+    """P-values of a batch; NULL where t or the degrees of freedom are missing or not finite."""
+    pairs = zip(t.to_numpy(dtype=float, na_value=np.nan), dof.to_numpy(dtype=float, na_value=np.nan), strict=True)
+    values = [student_t_two_sided_p(a, b) if math.isfinite(a) and math.isfinite(b) and b >= 1 else None for a, b in pairs]
+    return pd.Series(values, dtype="float64")
 
 
 def t_test_p_value(t: Column, dof: Column) -> Column:

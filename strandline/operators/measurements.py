@@ -38,7 +38,8 @@ def key_moments(pool: DataFrame, mpi: DataFrame) -> DataFrame:
     """One row per experiment and worker count present in both tables, with each side's moments.
 
     ``m_*`` counts rows, ``n_*`` non-NULL times, ``s_*`` their sum and ``q_*``
-    their sum of squared deviations from their mean.  Each side is aggregated
+    their sum of squared deviations from their mean, ``low_*`` and ``high_*``
+    their range.  Each side is aggregated
     before the join, so a key repeated many times costs one row, not the
     product of its repeats.
     """
@@ -47,6 +48,8 @@ def key_moments(pool: DataFrame, mpi: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias(f"m_{tag}"),
             F.count("seconds").alias(f"n_{tag}"),
             F.sum("seconds").alias(f"s_{tag}"),
+            F.min("seconds").alias(f"low_{tag}"),
+            F.max("seconds").alias(f"high_{tag}"),
             (F.var_pop("seconds") * F.count("seconds")).alias(f"q_{tag}"),
         )
 
@@ -74,20 +77,23 @@ def _pair_statistics(moments: DataFrame) -> DataFrame:
         pairs.alias("k_n"),
         key_mean.alias("k_mean"),
         key_m2.alias("k_m2"),
+        (F.col("low_pool") - F.col("high_mpi")).alias("k_low"),
+        (F.col("high_pool") - F.col("low_mpi")).alias("k_high"),
     )
     in_experiment = Window.partitionBy("experiment_id")
     n = F.sum("k_n").over(in_experiment)
     mean = F.try_divide(F.sum(F.col("k_n") * F.col("k_mean")).over(in_experiment), n)
-    spread = F.max("k_mean").over(in_experiment) - F.min("k_mean").over(in_experiment)
-    with_mean = per_key.withColumn("_mean", F.when(n > 0, mean)).withColumn("_same", spread == 0)
-    between = F.when(F.col("_same"), F.lit(0.0)).otherwise(F.col("k_n") * F.pow(F.col("k_mean") - F.col("_mean"), 2))
+    with_mean = per_key.withColumn("_mean", F.when(n > 0, mean))
+    between = F.col("k_n") * F.pow(F.col("k_mean") - F.col("_mean"), 2)
+    # Sums round, so whether all differences are equal is read from the smallest and the largest.
+    same = F.max("k_high") == F.min("k_low")
     return with_mean.groupBy("experiment_id").agg(
         F.sum("rows").alias("_rows"),
         F.try_divide(F.sum("pool_sum"), F.sum("pool_n")).alias("_pool_mean"),
         F.try_divide(F.sum("mpi_sum"), F.sum("mpi_n")).alias("_mpi_mean"),
         F.sum("k_n").cast("long").alias("n_pairs"),
         F.first("_mean", ignorenulls=True).alias("paired_mean_difference"),
-        (F.sum(F.coalesce("k_m2", F.lit(0.0))) + F.sum(F.coalesce(between, F.lit(0.0)))).alias("_m2"),
+        F.when(same, F.lit(0.0)).otherwise(F.sum(F.coalesce("k_m2", F.lit(0.0))) + F.sum(F.coalesce(between, F.lit(0.0)))).alias("_m2"),
     ).filter(F.col("_rows") > 0)
 
 

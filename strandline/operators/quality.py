@@ -58,7 +58,7 @@ def failed_rule(header: Column, bases: Column, separator: Column, quality: Colum
         .when(quality.isNull(), F.lit("missing_quality"))
         .when(quality == "", F.lit("empty_quality"))
         .when(bases.isNull() | (F.length(quality) != F.length(bases)), F.lit("length_mismatch"))
-        .when(~quality.rlike("^[!-~]+$"), F.lit("bad_character"))
+        .when(~quality.rlike(r"^[!-~]+\z"), F.lit("bad_character"))
     )
 
 
@@ -71,7 +71,7 @@ def passes_rules(header: Column, bases: Column, separator: Column, quality: Colu
         & (quality != "")
         & bases.isNotNull()
         & (F.length(quality) == F.length(bases))
-        & quality.rlike("^[!-~]+$")
+        & quality.rlike(r"^[!-~]+\z")
     )
 
 

@@ -6,8 +6,10 @@ with a streaming ``dropDuplicates`` on ``(source_file, record_no)`` whose keys
 live in the state store; the profile is a streaming aggregation of partial
 sums and counts per file and position.  After every micro-batch the whole
 profile (one row per file and position, so small) is published as a new
-folder ``batch=<id>`` below the output folder; readers take the newest one.  Progress and state are kept in the checkpoint folder, so a stopped
-query restarted from it neither loses nor repeats input.
+folder of its own below the output folder, and a marker row then names it;
+readers take the newest marked one.  Progress and state are kept in the
+checkpoint folder, so a stopped query restarted from it neither loses nor repeats
+input.  A batch that runs again after a crash publishes a second, equal folder.
 
 For very many records, set ``spark.sql.streaming.stateStore.providerClass``
 to the RocksDB provider so that de-duplication keys spill to local disk
@@ -16,6 +18,8 @@ instead of executor memory.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -55,9 +59,9 @@ def start_quality_stream(
     profile = profile_stream(reader.parquet(source_dir))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        target = f"{output_dir.rstrip('/')}/batch={batch_id:012d}"
-        batch.write.mode("errorifexists").parquet(target)
-        marker = batch.sparkSession.createDataFrame([(batch_id,)], "batch_id long")
+        folder = f"batch={batch_id:012d}-{uuid.uuid4().hex}"
+        batch.write.mode("errorifexists").parquet(f"{output_dir.rstrip('/')}/{folder}")
+        marker = batch.sparkSession.createDataFrame([(batch_id, folder)], "batch_id long, folder string")
         marker.write.mode("append").parquet(f"{output_dir.rstrip('/')}/_published")
 
     writer = (
@@ -84,5 +88,5 @@ def read_published_profile(spark: SparkSession, output_dir: str) -> DataFrame:
     profile folder is complete.
     """
     root = output_dir.rstrip("/")
-    latest = spark.read.parquet(f"{root}/_published").agg(F.max("batch_id")).first()[0]
-    return spark.read.parquet(f"{root}/batch={latest:012d}").select("source_file", "position", "mean_phred")
+    latest = spark.read.parquet(f"{root}/_published").agg(F.max_by("folder", "batch_id")).first()[0]
+    return spark.read.parquet(f"{root}/{latest}").select("source_file", "position", "mean_phred")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 
-from strandline.functions.stats import regularized_incomplete_beta, student_t_two_sided_p
+from strandline.functions.stats import student_t_two_sided_p
 from strandline.operators import measurements as ops
 from strandline.plans import measurements as plans
 from strandline.sources.measurements import read_measurements
@@ -46,12 +48,22 @@ def test_one_sided_experiment_gives_nulls(spark):
     assert r.paired_mean_difference is None and r.t is None and r.p is None
 
 
-def test_incomplete_beta_edges():
-    assert regularized_incomplete_beta(0.0, 2, 3) == 0.0
-    assert regularized_incomplete_beta(1.0, 2, 3) == 1.0
-    assert abs(regularized_incomplete_beta(0.5, 1, 1) - 0.5) < 1e-12
-    assert abs(student_t_two_sided_p(0.0, 5) - 1.0) < 1e-12
-    assert abs(student_t_two_sided_p(2.0, 1) - 0.2951672353) < 1e-9
+def test_p_values():
+    """Closed forms for 1 and 2 degrees of freedom, published quantiles, and the normal limit."""
+    for t in (0.0, 0.3, 2.0, 40.0, 1e6):
+        assert math.isclose(student_t_two_sided_p(t, 1), 1 - 2 / math.pi * math.atan(t) if t < 50 else 2 / math.pi * math.atan(1 / t), rel_tol=1e-9)
+        assert math.isclose(student_t_two_sided_p(-t, 2), 2 / (2 + t * t + t * math.sqrt(2 + t * t)), rel_tol=1e-9)
+    for dof, quantile in ((5, 2.570582), (10, 2.228139), (30, 2.042272), (100, 1.983972)):
+        assert abs(student_t_two_sided_p(quantile, dof) - 0.05) < 1e-6
+    assert abs(student_t_two_sided_p(1.959966, 1e6) - 0.05) < 1e-6
+
+
+def test_equal_differences_have_no_t(spark):
+    """Made-up times: three repeats of 0.1, whose sum is not exactly 0.3."""
+    pool = spark.createDataFrame([(1, 2, 0.1)] * 3 + [(1, 3, 0.1)], "experiment_id long, cores int, seconds double")
+    mpi = spark.createDataFrame([(1, 2, 0.5), (1, 3, 0.5)], "experiment_id long, ranks int, seconds double")
+    row = ops.paired_t_test(pool, mpi).first()
+    assert row.n_pairs == 4 and row.t is None and row.p is None
 
 
 def test_csv_reader_treats_null_text_as_missing(spark, tmp_path):

@@ -207,3 +207,18 @@ def test_gzipped_fastq_reads_like_plain_text(spark, tmp_path):
 def test_profile_csv_of_unknown_file_is_empty(spark, odd, tmp_path):
     rows = plans.write_profile_csv(spark, odd, source_file="/no/such/file.fastq", output_path=str(tmp_path / "none"))
     assert rows.count() == 0
+
+
+def test_line_separators_are_bad_characters(spark):
+    """Made-up records whose quality ends in a character that patterns may take for a line end."""
+    rows = [("f", i, "@r", "ACG", "+", "II" + end) for i, end in enumerate(["\u0085", "\u2028", "\u2029", "I"])]
+    records = spark.createDataFrame(rows, "source_file string, record_no long, header string, bases string, separator string, quality string")
+    assert [r.reason for r in q.checked_records(records).orderBy("record_no").collect()] == ["bad_character"] * 3 + [None]
+    assert {r.mean_phred for r in q.quality_profile(q.valid_quality(records)).collect()} == {40.0}
+
+
+def test_one_of_two_inputs_without_valid_records(spark, tmp_path):
+    profile = spark.createDataFrame([("/a/x.fastq", 0, 30.0)], "source_file string, position int, mean_phred double")
+    inputs = spark.createDataFrame([("/a/x.fastq",), ("/a/y.fastq",)], "source_file string")
+    names = profiles.write_profiles_by_file(profile, str(tmp_path / "out"), "profile.csv", inputs)
+    assert {r.output for r in names.collect()} == {"x.fastq.profile.csv", "y.fastq.profile.csv"}

@@ -21,3 +21,15 @@ def test_restart_neither_loses_nor_repeats(spark, tmp_path):
     everything = spark.createDataFrame(first + second, RECORD_SCHEMA)
     batch = sorted(q.quality_profile(q.valid_quality(everything)).collect())
     assert streamed == batch
+
+
+def test_a_batch_published_before_a_crash_runs_again(spark, tmp_path):
+    """Made-up record; the commit file of the batch is removed, as if the query had stopped before writing it."""
+    source, out, ckpt = (str(tmp_path / n) for n in ("src", "out", "ckpt"))
+    spark.createDataFrame([("f", 0, "@a", "ACG", "+", "II!")], RECORD_SCHEMA).write.parquet(source)
+    run_available(spark, source, out, ckpt)
+    published = sorted(read_published_profile(spark, out).collect())
+    for name in ("0", ".0.crc"):
+        (tmp_path / "ckpt/commits" / name).unlink(missing_ok=True)
+    run_available(spark, source, out, ckpt)
+    assert sorted(read_published_profile(spark, out).collect()) == published

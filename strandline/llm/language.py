@@ -52,7 +52,7 @@ SWITCH_PENALTY = 8.0
 #: A language can be in a script that at least this share of its words use.
 SCRIPT_SHARE = 0.01
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 class Model(NamedTuple):

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from strandline.operators import images, sampling
 from strandline.plans import digits as plans

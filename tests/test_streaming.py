@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from strandline.operators import quality as q
 from strandline.streaming.quality_stream import RECORD_SCHEMA, read_published_profile, run_available

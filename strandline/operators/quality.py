@@ -33,6 +33,8 @@ TRAILING_WHITESPACE = " \t\r\n"
 PHRED_OFFSET = 33
 # Highest score of a printable quality character ('~').
 MAX_PHRED = 93
+# Scores summed at once in a task; this bounds its memory whatever the length of the reads.
+BATCH_SCORES = 4_000_000
 # Validation rules in the order they are checked; the first failing one is reported.
 RULES = ["header", "separator", "missing_quality", "empty_quality", "length_mismatch", "bad_character"]
 
@@ -130,10 +132,10 @@ def valid_quality(records: DataFrame, distinct: bool = True) -> DataFrame:
     return out.distinct() if distinct else out
 
 
-def quarantined_records(records: DataFrame) -> DataFrame:
+def quarantined_records(records: DataFrame, distinct: bool = True) -> DataFrame:
     """One row per distinct failing record: ``source_file, record_no, reason``."""
-    bad = checked_records(records).filter(F.col("reason").isNotNull())
-    return bad.select("source_file", "record_no", "reason").distinct()
+    bad = checked_records(records).filter(F.col("reason").isNotNull()).select("source_file", "record_no", "reason")
+    return bad.distinct() if distinct else bad
 
 
 def phred_scores(valid: DataFrame) -> DataFrame:
@@ -153,41 +155,57 @@ def phred_scores(valid: DataFrame) -> DataFrame:
     )
 
 
+def _string_offsets(column) -> np.ndarray:
+    """Byte offsets of the n + 1 row borders of an Arrow string column."""
+    import pyarrow as pa
+
+    width = np.int64 if pa.types.is_large_string(column.type) else np.int32
+    return np.frombuffer(column.buffers()[1], dtype=width)[column.offset : column.offset + len(column) + 1].astype(np.int64)
+
+
+def _short_batches(batches: Iterator, column: int) -> Iterator:
+    """Cut Arrow batches so that each piece holds about ``BATCH_SCORES`` characters of a column, or one longer row."""
+    for batch in batches:
+        start = 0
+        offsets = _string_offsets(batch.column(column)) if batch.num_rows else None
+        while start < batch.num_rows:
+            end = int(np.searchsorted(offsets, offsets[start] + BATCH_SCORES, side="right")) - 1
+            end = max(end, start + 1)
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def _position_sums(batches: Iterator, keys: list[str]) -> Iterator:
     """Per Arrow batch: sum, count and non-zero count of scores per key group and position."""
     import pyarrow as pa
     import pyarrow.compute as pc
 
-    for batch in batches:
-        if batch.num_rows == 0:
-            continue
+    for batch in _short_batches(batches, len(keys)):
         quality = batch.column(len(keys))
         encoded = [pc.dictionary_encode(batch.column(i), null_encoding="encode") for i in range(len(keys))]
         codes = np.stack([np.asarray(e.indices, dtype=np.int64) for e in encoded], axis=1)
         groups, group_of_row = np.unique(codes, axis=0, return_inverse=True)
         group_of_row = group_of_row.reshape(-1)
-        width = np.int64 if pa.types.is_large_string(quality.type) else np.int32
-        offsets = np.frombuffer(quality.buffers()[1], dtype=width)[quality.offset : quality.offset + len(quality) + 1]
-        offsets = offsets.astype(np.int64)
+        offsets = _string_offsets(quality)
         lengths = np.diff(offsets)
         if lengths.sum() == 0:
             continue
         data = np.frombuffer(quality.buffers()[2], dtype=np.uint8)[offsets[0] : offsets[-1]].astype(np.int64) - PHRED_OFFSET
-        position = np.arange(offsets[-1] - offsets[0]) - np.repeat(offsets[:-1] - offsets[0], lengths)
-        longest = int(lengths.max())
-        cell = np.repeat(group_of_row, lengths) * longest + position
-        cells = len(groups) * longest
-        sums = np.bincount(cell, weights=data, minlength=cells)
-        counts = np.bincount(cell, minlength=cells)
-        nonzero = np.bincount(cell, weights=(data != 0), minlength=cells)
-        hit = np.nonzero(counts)[0]
-        group_ids = hit // longest
+        # Each group has as many cells as its own longest read.
+        longest = np.zeros(len(groups), np.int64)
+        np.maximum.at(longest, group_of_row, lengths)
+        first_cell = np.cumsum(longest) - longest
+        cell = np.arange(len(data)) + np.repeat(first_cell[group_of_row] - (offsets[:-1] - offsets[0]), lengths)
+        sums = np.bincount(cell, weights=data)
+        counts = np.bincount(cell)
+        nonzero = np.bincount(cell, weights=(data != 0))
+        group_ids = np.repeat(np.arange(len(groups)), longest)
         columns = [encoded[k].dictionary.take(pa.array(groups[group_ids, k])) for k in range(len(keys))]
         columns += [
-            pa.array((hit % longest).astype(np.int32)),
-            pa.array(np.rint(sums[hit]).astype(np.int64)),
-            pa.array(counts[hit].astype(np.int64)),
-            pa.array(np.rint(nonzero[hit]).astype(np.int64)),
+            pa.array((np.arange(len(counts)) - first_cell[group_ids]).astype(np.int32)),
+            pa.array(np.rint(sums).astype(np.int64)),
+            pa.array(counts.astype(np.int64)),
+            pa.array(np.rint(nonzero).astype(np.int64)),
         ]
         yield pa.RecordBatch.from_arrays(columns, names=[*keys, "position", "score_sum", "score_count", "nonzero_count"])
 
@@ -289,9 +307,7 @@ def _read_mean_bins(batches: Iterator) -> Iterator:
         quality = batch.column(1)
         encoded = pc.dictionary_encode(batch.column(0), null_encoding="encode")
         files = np.asarray(encoded.indices, dtype=np.int64)
-        width = np.int64 if pa.types.is_large_string(quality.type) else np.int32
-        offsets = np.frombuffer(quality.buffers()[1], dtype=width)[quality.offset : quality.offset + len(quality) + 1]
-        offsets = offsets.astype(np.int64)
+        offsets = _string_offsets(quality)
         lengths = np.diff(offsets)
         keep = lengths > 0
         data = np.frombuffer(quality.buffers()[2], dtype=np.uint8)[offsets[0] : offsets[-1]].astype(np.int64)

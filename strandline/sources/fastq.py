@@ -4,204 +4,178 @@ A FASTQ record is four lines: ``@id``, bases, ``+``, quality.  ``@`` and ``+``
 are also valid quality characters, so records cannot be found by looking for
 markers.  Instead every line gets its line number in its file:
 
-1. The text scan tags each line with its file, the start of the file split
-   (``_metadata.file_block_start``) and ``monotonically_increasing_id()``.  Within
-   one split the ids are consecutive and follow file order.
-2. A small table with one row per split holds its line count and smallest id; a
-   running sum over the splits of a file gives each split's first line number.
-3. Joined back, ``line_no = first_line + id - smallest_id``; the record is
-   ``line_no div 4`` and the field ``line_no mod 4``.
-
-The result has the same layout as a stored record table:
-``(source_file, record_no, header, bases, separator, quality)``, so the same
-validation and profile jobs run on both.
+1. A first pass describes every file split by one row: its line count, its
+   smallest ``monotonically_increasing_id()`` and its first and last three lines.
+   A running sum over the splits of a file gives each split's first line number.
+2. Each later scan turns ids into line numbers with three longs per split and joins
+   the four lines of a record inside the task that reads them.
+3. Records cut by a split boundary lie within the first and last three lines of
+   their splits, so they are put together from the small table of step 1.
+
+The text is thus read once for step 1 and once for each use of the records.  They
+have the layout of a stored record table: ``(source_file, record_no, header, bases,
+separator, quality)``, so the same validation and profile jobs run on both.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strandline.session import ship_package
 
-# Split tables at or below this many rows are broadcast to the line scan; larger
-# ones (very many files or splits) are joined by a shuffle instead.
-SPLIT_TABLE_BROADCAST_ROWS = 200_000
+FIELDS = ["header", "bases", "separator", "quality"]
 
-
-def read_fastq_lines(spark: SparkSession, paths: str | list[str], **options: str) -> DataFrame:
-    """Lines of FASTQ text files with their file and 0-based line number.
-
-    Columns: every column the text source yields (``value`` plus any partition
-    columns of a partitioned folder layout), ``_file`` (the physical file),
-    ``_split`` (start offset of the file split) and ``line_no``.  Plain or compressed text works; compressed files are read as
-    one split each.
-    """
-    reader = spark.read.options(**options)
-    scan = reader.text(paths)
-    tagged = scan.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_id"),
-    )
-    splits = tagged.groupBy("_file", "_split").agg(
-        F.count(F.lit(1)).alias("_lines"), F.min("_id").alias("_first_id")
-    )
-    in_file = Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_first_line", F.coalesce(F.sum("_lines").over(in_file), F.lit(0))).drop("_lines")
-    splits = splits.cache()
-    n_splits = splits.count()
-    right = F.broadcast(splits) if n_splits <= SPLIT_TABLE_BROADCAST_ROWS else splits
-    lines = tagged.join(right, ["_file", "_split"])
-    return lines.select(
-        *[c for c in scan.columns],
-        "_file",
-        "_split",
-        (F.col("_first_line") + F.col("_id") - F.col("_first_id")).alias("line_no"),
-    )
-
-
-def _line_groups(lines: DataFrame, label: Column, with_piece: bool) -> DataFrame:
-    """Numbered lines as ``_file, source_file, record_no, field, value, _split``."""
-    return lines.select(
-        "_file",
-        label.alias("source_file"),
-        F.expr("line_no div 4").alias("record_no"),
-        (F.col("line_no") % 4).cast("int").alias("field"),
-        F.col("value"),
-        F.col("_split"),
-    )
+_SPLIT_SCHEMA = (
+    "source_file string, _file string, _split bigint, _first_id bigint, _lines bigint, _edges array<struct<at:bigint,value:string>>"
+)
+_RECORD_SCHEMA = "source_file string, record_no bigint, piece bigint, header string, bases string, separator string, quality string"
 
 
-def _group_lines(keyed: DataFrame, with_piece: bool) -> DataFrame:
-    """Records from loose lines by a grouped aggregate (a shuffle of those lines)."""
-    aggs = [F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("fields")]
-    if with_piece:
-        aggs.append(F.min(F.when(F.col("field") == 0, F.col("_split"))).alias("piece"))
-    grouped = keyed.groupBy("_file", "source_file", "record_no").agg(*aggs)
-    return grouped.select(
-        "source_file",
-        "record_no",
-        *(["piece"] if with_piece else []),
-        F.try_element_at("fields", F.lit(0)).alias("header"),
-        F.try_element_at("fields", F.lit(1)).alias("bases"),
-        F.try_element_at("fields", F.lit(2)).alias("separator"),
-        F.try_element_at("fields", F.lit(3)).alias("quality"),
-    )
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Row numbers at which any of the columns differs from the row before, with 0."""
+    differs = np.zeros(len(columns[0]), bool)
+    differs[:1] = True
+    for c in columns:
+        differs[1:] |= c[1:] != c[:-1]
+    return np.flatnonzero(differs)
 
 
-STITCHED_SCHEMA = (
-    "whole boolean, _file string, source_file string, record_no bigint, field int, value string, _split bigint, "
-    "header string, bases string, separator string, quality string"
-)
+def _codes(column) -> np.ndarray:
+    """Equal numbers for equal strings of an Arrow column."""
+    import pyarrow.compute as pc
 
+    return np.asarray(pc.dictionary_encode(column, null_encoding="encode").indices)
 
-def _stitch(batches: Iterator) -> Iterator:
-    """Join runs of four consecutive lines of one record inside a task.
 
-    Input batches hold ``_file, source_file, record_no, field, value, _split``
-    in file order.  Whole records come out with ``whole`` true; lines whose
-    record is not complete in this task (at split edges) come out one by one
-    with ``whole`` false, to be grouped by a shuffle.
-    """
-    import numpy as np
+def _describe_splits(batches: Iterator) -> Iterator:
+    """One row per file split of a task: file, id of the first line, line count, first and last three lines."""
     import pyarrow as pa
-    import pyarrow.compute as pc
 
-    names = ["_file", "source_file", "record_no", "field", "value", "_split"]
-    out_names = ["whole", *names, "header", "bases", "separator", "quality"]
-    carry = None
-
-    def pick(table, column, rows):
-        return table.column(column).take(rows).combine_chunks()
-
-    def emit(table, rows, whole_starts):
-        """Whole records starting at ``whole_starts``, then the loose lines ``rows``."""
-        out = []
-        if len(whole_starts):
-            s, n = pa.array(whole_starts), len(whole_starts)
-            fields = [pick(table, "value", pc.add(s, k)) for k in range(4)]
-            keys = [pick(table, c, s) for c in ("_file", "source_file", "record_no")]
-            line = [pa.nulls(n, pa.int32()), pa.nulls(n, pa.string()), pick(table, "_split", s)]
-            out.append(pa.RecordBatch.from_arrays([pa.array(np.ones(n, bool)), *keys, *line, *fields], names=out_names))
-        if len(rows):
-            r, n = pa.array(rows), len(rows)
-            line = [pick(table, c, r) for c in names]
-            empty = [pa.nulls(n, pa.string()) for _ in range(4)]
-            out.append(pa.RecordBatch.from_arrays([pa.array(np.zeros(n, bool)), *line, *empty], names=out_names))
-        return out
+    schema = pa.schema(
+        [("source_file", pa.string()), ("_file", pa.string()), ("_split", pa.int64()), ("_first_id", pa.int64()),
+         ("_lines", pa.int64()), ("_edges", pa.list_(pa.struct([("at", pa.int64()), ("value", pa.string())])))]
+    )
+    split = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        starts = _changes(_codes(batch.column("_file")), batch.column("_split").to_numpy())
+        for start, end in zip(starts.tolist(), [*starts[1:].tolist(), batch.num_rows]):
+            first = batch.slice(start, 1).to_pylist()[0]
+            if split is None or (split["_file"], split["_split"]) != (first["_file"], first["_split"]):
+                if split is not None:
+                    yield pa.RecordBatch.from_pylist([split], schema)
+                split = {k: first[k] for k in ("source_file", "_file", "_split")}
+                split |= {"_first_id": first["_id"], "_lines": 0, "_edges": []}
+            values = batch.column("value")
+            for at in sorted({*range(start, min(end, start + 3)), *range(max(start, end - 3), end)}):
+                split["_edges"].append({"at": split["_lines"] + at - start, "value": values[at].as_py()})
+            split["_edges"] = split["_edges"][:3] + split["_edges"][3:][-3:]
+            split["_lines"] += end - start
+    if split is not None:
+        yield pa.RecordBatch.from_pylist([split], schema)
+
+
+def _join_lines(batches: Iterator) -> Iterator:
+    """Records whose four lines lie in one file split; the lines of others are left out."""
+    import pyarrow as pa
 
+    rest = None
     for batch in batches:
-        table = pa.Table.from_batches([batch]).select(names)
-        if carry is not None:
-            table = pa.concat_tables([carry, table])
-            carry = None
-        n = table.num_rows
-        if n == 0:
+        table = pa.Table.from_batches([batch] if rest is None else [rest, batch]).combine_chunks()
+        if not table.num_rows:
             continue
-        record = table.column("record_no").to_numpy()
-        field = table.column("field").to_numpy()
-        code = np.asarray(pc.dictionary_encode(table.column("_file").combine_chunks()).indices, dtype=np.int64)
-        starts = np.nonzero(field[: max(0, n - 3)] == 0)[0]
-        ok = np.ones(len(starts), bool)
+        line, split = table["line_no"].to_numpy(), table["piece"].to_numpy()
+        source = _codes(table["source_file"].combine_chunks())
+        starts = np.flatnonzero(line[:-3] % 4 == 0)
+        whole = np.ones(len(starts), bool)
         for k in (1, 2, 3):
-            ok &= (record[starts + k] == record[starts]) & (code[starts + k] == code[starts]) & (field[starts + k] == k)
-        starts = starts[ok]
-        used = np.zeros(n, bool)
-        for k in range(4):
-            used[starts + k] = True
-        tail = n
-        while tail > 0 and n - tail < 3 and not used[tail - 1] and record[tail - 1] == record[n - 1] and code[tail - 1] == code[n - 1]:
-            tail -= 1
-        if tail < n:
-            carry = table.slice(tail)
-        loose = np.nonzero(~used[:tail])[0]
-        yield from emit(table, loose, starts)
-    if carry is not None:
-        yield from emit(carry, np.arange(carry.num_rows), np.zeros(0, np.int64))
-
-
-def assemble_records(lines: DataFrame, source: Column | None = None, with_piece: bool = False) -> DataFrame:
-    """Group numbered lines into four-line records.
-
-    Records whose four lines sit together in one task are joined there, with
-    no shuffle; only lines at split edges are grouped by a shuffle.  ``source``
-    names the file in the output; by default the physical file path.  A record
-    cut short by the end of its file keeps NULL in its missing fields.  With
-    ``with_piece`` a ``piece`` column gives the start offset of the split
-    holding the record's first line, so the input is cut at record starts.
+            at = starts + k
+            whole &= (line[at] == line[starts] + k) & (split[at] == split[starts]) & (source[at] == source[starts])
+        starts = starts[whole]
+        begun = np.flatnonzero(line[-3:] % 4 == 0)
+        rest = table.slice(max(len(line) - 3, 0) + int(begun[-1])).to_batches()[0] if len(begun) else None
+        if len(starts):
+            head = table.select(["source_file", "piece"]).take(pa.array(starts))
+            columns = [head["source_file"], pa.array(line[starts] // 4), head["piece"]]
+            columns += [table["value"].take(pa.array(starts + k)) for k in range(4)]
+            yield from pa.table(columns, names=["source_file", "record_no", "piece", *FIELDS]).to_batches()
+
+
+@dataclass(frozen=True)
+class FastqText:
+    """FASTQ files whose lines are numbered.
+
+    ``lines`` holds ``source_file, line_no, piece, value``, where ``piece`` is the start of
+    the file split; ``splits`` has one row per file split.
     """
-    ship_package(lines.sparkSession)
-    label = source if source is not None else F.col("_file")
-    keyed = _line_groups(lines, label.cast("string"), with_piece)
-    stitched = keyed.mapInArrow(_stitch, STITCHED_SCHEMA)
-    whole = stitched.filter(F.col("whole")).select(
-        "source_file",
-        "record_no",
-        *([F.col("_split").alias("piece")] if with_piece else []),
-        "header",
-        "bases",
-        "separator",
-        "quality",
+
+    lines: DataFrame
+    splits: DataFrame
+
+    def files(self) -> DataFrame:
+        """``source_file`` of every input with at least one line."""
+        return self.splits.select("source_file").distinct()
+
+    def records(self, with_piece: bool = False) -> DataFrame:
+        """Raw four-line records.  One cut short by the end of its file has NULL in its missing fields.
+
+        With ``with_piece`` a ``piece`` column gives the start of the split that holds the
+        record's first line, so the input is cut at record starts.
+        """
+        whole = self.lines.mapInArrow(_join_lines, _RECORD_SCHEMA)
+        edges = self.splits.select("*", F.explode("_edges").alias("_edge")).withColumn("_line", F.col("_first_line") + F.col("_edge.at"))
+        start = F.col("_line") - F.col("_line") % 4
+        cut = edges.filter((start < F.col("_first_line")) | (start + 4 > F.col("_first_line") + F.col("_lines")))
+        field = F.col("_line") % 4
+        joined = cut.groupBy("source_file", F.expr("_line div 4").alias("record_no")).agg(
+            F.min(F.when(field == 0, F.col("_split"))).alias("piece"),
+            *[F.max(F.when(field == k, F.col("_edge.value"))).alias(name) for k, name in enumerate(FIELDS)],
+        )
+        records = whole.unionByName(joined)
+        return records if with_piece else records.drop("piece")
+
+
+def open_fastq(spark: SparkSession, paths: str | list[str], source: Column | None = None, **options: str) -> FastqText:
+    """Number the lines of plain or compressed FASTQ files (compressed ones are one split each).
+
+    ``source`` optionally names each record's file from a column of the scan, for instance the
+    partition column of a folder-per-sample layout; by default it is the file path.  Files of one
+    source count as one, in the order of their paths, each starting with a new record.
+    """
+    ship_package(spark)
+    tagged = spark.read.options(**options).text(paths).select(
+        (F.col("_metadata.file_path") if source is None else source).cast("string").alias("source_file"),
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_id"),
+        "value",
     )
-    loose = _group_lines(stitched.filter(~F.col("whole")).select(*keyed.columns), with_piece)
-    return whole.unionByName(loose)
+    in_file = Window.partitionBy("source_file", "_file").orderBy("_split")
+    before = Window.partitionBy("source_file").orderBy("_file", "_split").rowsBetween(Window.unboundedPreceding, -1)
+    # The last split of a file is counted up to a whole record, so that the next file starts with a new one.
+    missing = F.when(F.lead("_split").over(in_file).isNull(), F.pmod(-F.sum("_lines").over(in_file), F.lit(4))).otherwise(0)
+    splits = (
+        tagged.mapInArrow(_describe_splits, _SPLIT_SCHEMA)
+        .withColumn("_missing", missing)
+        .withColumn("_first_line", F.coalesce(F.sum(F.col("_lines") + F.col("_missing")).over(before), F.lit(0)))
+        .cache()
+    )
+    splits.count()
+    # Three longs per split: 18 MB for 100 TB in splits of 128 MB.
+    offsets = splits.select(F.xxhash64("_file").alias("_key"), "_split", (F.col("_first_line") - F.col("_first_id")).alias("_offset"))
+    numbered = tagged.withColumn("_key", F.xxhash64("_file")).join(F.broadcast(offsets), ["_key", "_split"])
+    lines = numbered.select("source_file", (F.col("_id") + F.col("_offset")).alias("line_no"), F.col("_split").alias("piece"), "value")
+    return FastqText(lines, splits)
 
 
 def read_fastq_records(
-    spark: SparkSession,
-    paths: str | list[str],
-    source: Column | None = None,
-    with_piece: bool = False,
-    **options: str,
+    spark: SparkSession, paths: str | list[str], source: Column | None = None, with_piece: bool = False, **options: str
 ) -> DataFrame:
-    """Raw four-line records of FASTQ files, one row per record, not yet validated.
-
-    ``source`` optionally names each record's file from a column of the scan,
-    for instance the partition column of a folder-per-sample layout; by default
-    it is the file path.
-    """
-    return assemble_records(read_fastq_lines(spark, paths, **options), source, with_piece)
+    """Raw four-line records of FASTQ files, one row per record, not yet validated (see :func:`open_fastq`)."""
+    return open_fastq(spark, paths, source, **options).records(with_piece)

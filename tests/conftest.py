@@ -15,7 +15,7 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
-TABLES = ["fastq_records", "annotations", "digit_records", "pool_timings", "mpi_timings", "network_weights", "training_log", "pages"]
+TABLES = ["fastq_records", "annotations", "digit_records", "pool_timings", "mpi_timings", "network_weights", "training_log", "paired_reads", "pages"]
 
 
 def data_root() -> str:

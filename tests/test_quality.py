@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from strandline.operators import quality as q
 from strandline.plans import quality as plans
+from strandline.plans.annotations import physical_plan
 from strandline.sources.fastq import read_fastq_records
 from strandline.sinks import profiles
 from tests.conftest import assert_matches_sql
@@ -222,3 +226,22 @@ def test_one_of_two_inputs_without_valid_records(spark, tmp_path):
     inputs = spark.createDataFrame([("/a/x.fastq",), ("/a/y.fastq",)], "source_file string")
     names = profiles.write_profiles_by_file(profile, str(tmp_path / "out"), "profile.csv", inputs)
     assert {r.output for r in names.collect()} == {"x.fastq.profile.csv", "y.fastq.profile.csv"}
+
+
+def test_text_is_read_once_to_number_lines_and_once_per_use(spark, tmp_path):
+    _write(str(tmp_path / "s.fastq"), FASTQ_TEXT)
+    plan = physical_plan(read_fastq_records(spark, str(tmp_path)))
+    assert len(set(re.findall(r"Scan text +\((\d+)\)", plan))) == 2
+
+
+def test_batch_sums_do_not_grow_with_files_times_longest_read():
+    files = [f"f{i}" for i in range(10_000)]
+    batch = pa.RecordBatch.from_pydict({"source_file": files, "quality": ["I" * 100_000] + ["5!"] * 9_999})
+    tracemalloc.start()
+    sums = pa.Table.from_batches(q._position_sums(iter([batch]), ["source_file"])).to_pandas()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 500e6
+    assert len(sums) == 100_000 + 2 * 9_999
+    assert set(sums[sums.source_file == "f0"].score_sum) == {40}
+    assert sums[sums.source_file == "f9999"][["position", "score_sum", "nonzero_count"]].values.tolist() == [[0, 20, 1], [1, 0, 0]]

@@ -5,13 +5,24 @@ These kernels run inside Spark tasks on Arrow batches (see
 one network.  A network is a list of layers ``(W, b, activation)`` with ``W`` of
 shape ``(outputs, inputs)``.  The activation ``softmax`` normalises the layer's
 outputs; every other activation applies element-wise.
+
+Activations and losses are named or given as NumPy functions: an activation maps an array to
+an equally shaped one, a loss maps predictions and targets to a loss per output.  The slopes
+of given functions are taken numerically.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
-Layer = tuple[np.ndarray, np.ndarray, str]
+Activation = str | Callable[[np.ndarray], np.ndarray]
+Loss = str | Callable[[np.ndarray, np.ndarray], np.ndarray]
+Layer = tuple[np.ndarray, np.ndarray, Activation]
+
+#: Half the step of numerical slopes.
+DELTA = 0.001
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -23,7 +34,9 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return out
 
 
-def activate(name: str, x: np.ndarray) -> np.ndarray:
+def activate(name: Activation, x: np.ndarray) -> np.ndarray:
+    if callable(name):
+        return name(x)
     if name == "linear":
         return x.astype(float)
     if name == "sign":
@@ -48,8 +61,10 @@ def activate(name: str, x: np.ndarray) -> np.ndarray:
     raise ValueError(f"unknown activation {name!r}")
 
 
-def activation_slope(name: str, x: np.ndarray) -> np.ndarray:
+def activation_slope(name: Activation, x: np.ndarray) -> np.ndarray:
     """Derivative of an element-wise activation at its input ``x``."""
+    if callable(name):
+        return (name(x + DELTA) - name(x - DELTA)) / (2 * DELTA)
     if name == "linear":
         return np.ones_like(x, dtype=float)
     if name == "sign":
@@ -83,9 +98,11 @@ def pseudo_log_slope(x: np.ndarray, eps: float) -> np.ndarray:
     return np.where(x >= eps, 1.0 / np.where(x >= eps, x, eps), 1.0 / eps)
 
 
-def loss_rows(name: str, p: np.ndarray, y: np.ndarray, eps: float = 1e-4) -> np.ndarray:
+def loss_rows(name: Loss, p: np.ndarray, y: np.ndarray, eps: float = 1e-4) -> np.ndarray:
     """Loss per row, summed over outputs."""
-    if name in ("mean_squared_error", "squared"):
+    if callable(name):
+        per = name(p, y)
+    elif name in ("mean_squared_error", "squared"):
         per = (p - y) ** 2
     elif name in ("mean_absolute_error", "absolute"):
         per = np.abs(p - y)
@@ -100,8 +117,10 @@ def loss_rows(name: str, p: np.ndarray, y: np.ndarray, eps: float = 1e-4) -> np.
     return per.sum(axis=1)
 
 
-def loss_slope(name: str, p: np.ndarray, y: np.ndarray, eps: float = 1e-4) -> np.ndarray:
+def loss_slope(name: Loss, p: np.ndarray, y: np.ndarray, eps: float = 1e-4) -> np.ndarray:
     """Derivative of the per-row loss with respect to each prediction."""
+    if callable(name):
+        return (name(p + DELTA, y) - name(p - DELTA, y)) / (2 * DELTA)
     if name in ("mean_squared_error", "squared"):
         return 2.0 * (p - y)
     if name in ("mean_absolute_error", "absolute"):
@@ -130,7 +149,7 @@ def predict(layers: list[Layer], x: np.ndarray) -> np.ndarray:
 
 
 def gradients(
-    layers: list[Layer], x: np.ndarray, y: np.ndarray, row_weight: np.ndarray, loss: str
+    layers: list[Layer], x: np.ndarray, y: np.ndarray, row_weight: np.ndarray, loss: Loss
 ) -> tuple[list[tuple[np.ndarray, np.ndarray]], float]:
     """Weighted sums over rows of the loss gradient, and the weighted loss sum.
 

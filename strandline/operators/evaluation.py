@@ -2,45 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandline.functions.arrays import argmax
-from strandline.functions.losses import summed_loss
 
 
-def predicted_labels(predictions: DataFrame, labels: DataFrame) -> DataFrame:
-    """``model_id, id, label, prediction``; the prediction is the first index of the largest probability."""
-    return predictions.join(labels.select("id", "label"), "id").select(
-        "model_id", "id", "label", argmax(F.col("probability")).alias("prediction")
-    )
+def vote(members: Column) -> Column:
+    """Unweighted mean of the probability vectors of an array of members (see ``network.score``); NULL without members."""
+    vectors = F.transform(members, lambda m: m["probability"])
+    zeros = F.transform(F.element_at(vectors, 1), lambda _: F.lit(0.0))
+    total = F.aggregate(vectors, zeros, lambda acc, p: F.zip_with(acc, p, lambda a, b: a + b))
+    return F.when(F.size(members) > 0, F.transform(total, lambda v: v / F.size(members)))
 
 
 def soft_vote(predictions: DataFrame) -> DataFrame:
-    """Unweighted mean of the members' probability vectors per ``id``, and its argmax.
+    """Mean of the members' probability vectors per ``id``, and its argmax, from one row per member.
 
-    A group holds one vector per member, so its size is bounded by the
-    ensemble size, not by the data.
+    A group holds one vector per member, so its size is bounded by the ensemble size, not by the data.
     """
-    members = predictions.groupBy("id").agg(F.collect_list("probability").alias("_members"))
-    width = F.size(F.element_at("_members", 1))
-    zeros = F.transform(F.sequence(F.lit(1), width), lambda _: F.lit(0.0))
-    total = F.aggregate("_members", zeros, lambda acc, p: F.zip_with(acc, p, lambda a, b: a + b))
-    mean = F.transform(total, lambda v: v / F.size("_members"))
-    voted = members.select("id", mean.alias("probability"))
-    return voted.withColumn("prediction", argmax(F.col("probability")))
+    members = predictions.groupBy("id").agg(F.collect_list(F.struct("probability")).alias("members"))
+    return members.select("id", vote(F.col("members")).alias("probability")).withColumn("prediction", argmax(F.col("probability")))
 
 
-def confusion_matrix(labelled: DataFrame, keys: tuple[str, ...] = ("model_id",), classes: int = 10) -> DataFrame:
-    """Counts per key, true label and predicted label, every cell of the grid included."""
+def confusion_matrix(labelled: DataFrame, model_ids: list[int] | None = None, classes: int = 10) -> DataFrame:
+    """Counts per true and predicted label, every cell of the grid included; per model with ``model_ids``."""
+    cells = [F.explode(F.sequence(F.lit(0), F.lit(classes - 1))).alias(c) for c in ("label", "prediction")]
+    keys = [] if model_ids is None else ["model_id"]
+    grid = labelled.sparkSession.createDataFrame([(m,) for m in model_ids or [0]], "model_id int")
+    for cell in cells:
+        grid = grid.select("*", cell)
     counts = labelled.groupBy(*keys, "label", "prediction").agg(F.count(F.lit(1)).alias("n"))
-    grid_keys = labelled.select(*keys).distinct() if keys else labelled.sparkSession.range(1).select()
-    cells = F.sequence(F.lit(0), F.lit(classes - 1))
-    grid = grid_keys.select(*keys, F.explode(cells).alias("label")).select(
-        *keys, "label", F.explode(cells).alias("prediction")
-    )
     return grid.join(counts, [*keys, "label", "prediction"], "left").select(
-        *keys, F.col("label").cast("int"), F.col("prediction").cast("int"), F.coalesce("n", F.lit(0)).cast("long").alias("n")
+        *keys, "label", "prediction", F.coalesce("n", F.lit(0)).cast("long").alias("n")
     )
 
 
@@ -51,13 +45,6 @@ def accuracy(labelled: DataFrame, keys: tuple[str, ...] = ("model_id",)) -> Data
     )
 
 
-def prediction_losses(predictions: DataFrame, targets: DataFrame, loss: str = "categorical_crossentropy") -> DataFrame:
-    """Loss of every prediction vector against its target vector, summed over outputs."""
-    joined = predictions.join(targets.select("id", "one_hot"), "id")
-    keys = [c for c in ("model_id",) if c in predictions.columns]
-    return joined.select(*keys, "id", summed_loss(F.col("probability"), F.col("one_hot"), loss).alias("loss"))
-
-
 def learning_curve(log: DataFrame) -> DataFrame:
     """Loss per model, series and epoch, with each series' length, minimum and maximum.
 

@@ -23,12 +23,13 @@ def decode_pixels(record: Column) -> Column:
     return F.transform(F.split(F.hex(record), ""), lambda h: F.conv(h, 16, 10).cast("int"))
 
 
-def whole_records(df: DataFrame, record_col: str = "pixels", id_col: str = "record_no") -> DataFrame:
-    """``id, record, label`` of records of exactly 72 bytes; shorter ones are dropped."""
+def whole_records(df: DataFrame, record_col: str = "pixels", id_col: str = "record_no", keep: tuple[str, ...] = ()) -> DataFrame:
+    """``id, record, label, *keep`` of records of exactly 72 bytes; shorter ones are dropped."""
     return df.filter(F.octet_length(record_col) == RECORD_BYTES).select(
         F.col(id_col).alias("id"),
         F.col(record_col).alias("record"),
         (F.col(id_col) % CLASSES).cast("int").alias("label"),
+        *keep,
     )
 
 
@@ -45,10 +46,12 @@ def dequantize(pixels: Column, id_col: Column, seed: int = 42) -> Column:
     )
 
 
-def image_features(df: DataFrame, seed: int = 42, record_col: str = "pixels", id_col: str = "record_no") -> DataFrame:
-    """Model input ``id, features array<double>, label`` from packed records."""
-    images = packed_images(df, record_col, id_col)
-    return images.select("id", dequantize(F.col("pixels"), F.col("id"), seed).alias("features"), "label")
+def image_features(
+    df: DataFrame, seed: int = 42, record_col: str = "pixels", id_col: str = "record_no", keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Model input ``id, features array<double>, label, *keep`` from packed records."""
+    whole = whole_records(df, record_col, id_col, keep)
+    return whole.select("id", dequantize(decode_pixels(F.col("record")), F.col("id"), seed).alias("features"), "label", *keep)
 
 
 def encode_labels(df: DataFrame, classes: int = CLASSES) -> DataFrame:

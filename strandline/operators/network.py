@@ -26,9 +26,10 @@ from dataclasses import dataclass, field
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from strandline.functions import network_math as nm
-from strandline.session import scratch_path, ship_package
+from strandline.session import remove_scratch, scratch_path, ship_package
 
 # The preset digit network: 144 inputs, then (units, activation) per dense layer.
 PRESET_LAYERS = [(72, "hard_tanh"), (36, "swish"), (18, "swish"), (10, "softmax")]
@@ -39,6 +40,9 @@ MAX_PARAMETERS = 20_000_000
 # Rows per partition of a persisted training table.
 TRAINING_ROWS_PER_PARTITION = 20_000
 
+# ``member`` of training rows that every network learns from.
+EVERY_NETWORK = 0
+
 WEIGHT_ROW_SCHEMA = "model_id int, layer int, unit int, activation string, bias double, weights array<double>"
 
 
@@ -53,7 +57,7 @@ class Network:
         return [w.shape for w, _, _ in self.layers]
 
     @property
-    def activations(self) -> list[str]:
+    def activations(self) -> list[nm.Activation]:
         return [a for _, _, a in self.layers]
 
     def vector(self) -> np.ndarray:
@@ -76,16 +80,18 @@ class Network:
 # ------------------------------------------------------------ weight tables
 
 
-def load_networks(weights: DataFrame) -> dict[int, Network]:
+def load_networks(
+    weights: DataFrame, functions: dict[str, nm.Activation] | None = None, max_parameters: int = MAX_PARAMETERS
+) -> dict[int, Network]:
     """Networks from rows ``(model_id, layer, unit, activation, bias, weights)``.
 
-    Repeated rows of one unit count once.  The table is checked against
-    :data:`MAX_PARAMETERS` before it is collected.
+    Repeated rows of one unit count once.  The table is checked against ``max_parameters`` before
+    it is collected.  ``functions`` gives the activations of own making by the names they were saved under.
     """
     rows = weights.dropDuplicates(["model_id", "layer", "unit"])
     size = rows.agg(F.sum(F.size("weights") + F.lit(1)).alias("p")).first()["p"] or 0
-    if size > MAX_PARAMETERS:
-        raise ValueError(f"stored networks hold {size} parameters, above the limit of {MAX_PARAMETERS}")
+    if size > max_parameters:
+        raise ValueError(f"stored networks hold {size} parameters, above the limit of {max_parameters}")
     collected = rows.select("model_id", "layer", "unit", "activation", "bias", "weights").collect()
     by_model: dict[int, dict[int, list]] = {}
     for r in collected:
@@ -97,7 +103,7 @@ def load_networks(weights: DataFrame) -> dict[int, Network]:
             units = sorted(layers[layer], key=lambda r: r.unit)
             w = np.array([u.weights for u in units], dtype=float)
             b = np.array([u.bias for u in units], dtype=float)
-            built.append((w, b, units[0].activation))
+            built.append((w, b, (functions or {}).get(units[0].activation, units[0].activation)))
         networks[int(model_id)] = Network(built)
     return networks
 
@@ -107,6 +113,7 @@ def network_rows(spark: SparkSession, networks: dict[int, Network]) -> DataFrame
     rows = []
     for model_id, net in sorted(networks.items()):
         for k, (w, b, act) in enumerate(net.layers, start=1):
+            act = act.__name__ if callable(act) else act
             for unit in range(w.shape[0]):
                 rows.append((int(model_id), k, unit, act, float(b[unit]), [float(v) for v in w[unit]]))
     return spark.createDataFrame(rows, WEIGHT_ROW_SCHEMA)
@@ -127,38 +134,51 @@ def _matrix(column, width: int | None = None) -> np.ndarray:
 # ------------------------------------------------------------ scoring
 
 
-def predict(features: DataFrame, networks: dict[int, Network]) -> DataFrame:
-    """Forward pass of every network over every row: ``model_id, id, probability``.
+def score(features: DataFrame, networks: dict[int, Network], keep: tuple[str, ...] = ()) -> DataFrame:
+    """Forward pass of every network over every row: ``id, *keep, members``.
 
-    ``features`` holds ``id`` and ``features``.  Rows are scored batch by batch
-    inside the scan's tasks; no shuffle.
+    ``members`` lists ``model_id`` and ``probability`` of all networks, so votes and comparisons
+    need neither a join nor a shuffle.  ``features`` holds ``id``, ``features`` and the columns to keep.
     """
     ship_package(features.sparkSession)
-    nets = {int(k): v for k, v in networks.items()}
+    nets = {int(k): networks[k] for k in sorted(networks)}
+    columns = ["id", *keep]
 
-    def score(batches: Iterator) -> Iterator:
+    def forward(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
         for batch in batches:
-            ids = batch.column("id").to_numpy(zero_copy_only=False)
+            n = batch.num_rows
+            if not n:
+                continue
             x = _matrix(batch.column("features"))
-            for model_id, net in nets.items():
-                p = nm.predict(net.layers, x) if len(ids) else np.zeros((0, 0))
-                offsets = np.arange(0, (len(ids) + 1) * p.shape[1], p.shape[1], dtype=np.int32) if len(ids) else np.zeros(1, np.int32)
-                probs = pa.ListArray.from_arrays(pa.array(offsets), pa.array(p.ravel(), pa.float64()))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(ids), model_id, dtype=np.int32)), pa.array(ids, pa.int64()), probs],
-                    names=["model_id", "id", "probability"],
-                )
+            outputs = [nm.predict(net.layers, x) for net in nets.values()]
+            ends = np.cumsum(np.tile([p.shape[1] for p in outputs], n))
+            probability = pa.ListArray.from_arrays(
+                pa.array(np.append(0, ends).astype(np.int32)), pa.array(np.concatenate(outputs, axis=1).ravel(), pa.float64())
+            )
+            model = pa.array(np.tile(np.array(list(nets), np.int32), n))
+            members = pa.StructArray.from_arrays([model, probability], ["model_id", "probability"])
+            places = pa.array(np.arange(n + 1, dtype=np.int32) * len(nets))
+            yield pa.RecordBatch.from_arrays(
+                [*[batch.column(c) for c in columns], pa.ListArray.from_arrays(places, members)], names=[*columns, "members"]
+            )
 
-    return features.select("id", "features").mapInArrow(score, "model_id int, id bigint, probability array<double>")
+    members = ArrayType(StructType().add("model_id", "integer").add("probability", ArrayType(DoubleType())))
+    schema = StructType([*[features.schema[c] for c in columns], StructField("members", members)])
+    return features.select("features", *columns).mapInArrow(forward, schema)
+
+
+def predict(features: DataFrame, networks: dict[int, Network], keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per network and row: ``model_id, id, *keep, probability`` (see :func:`score`)."""
+    return score(features, networks, keep).select("*", F.inline("members")).select("model_id", "id", *keep, "probability")
 
 
 # ------------------------------------------------------------ training passes
 
 
-def persist_training_table(df: DataFrame, name: str = "training") -> DataFrame:
-    """Write a training table once below the checkpoint folder and read it back.
+def persist_training_table(df: DataFrame, path: str) -> DataFrame:
+    """Write a training table once to ``path``, below the checkpoint folder, and read it back.
 
     Cuts the lineage of derived features (hashing, joins) so that every
     gradient pass only scans the stored rows, and lost cached blocks are
@@ -167,7 +187,6 @@ def persist_training_table(df: DataFrame, name: str = "training") -> DataFrame:
     rows.
     """
     spark = df.sparkSession
-    path = scratch_path(spark, name)
     df.write.parquet(path)
     stored = spark.read.parquet(path)
     count = stored.count()
@@ -235,18 +254,18 @@ def _unpack_block(row) -> dict:
     }
 
 
-def _block_sums(block: dict, nets: dict[int, Network], sizes: dict[int, int], loss: str, with_gradient: bool,
+def _block_sums(block: dict, nets: dict[int, Network], sizes: dict[int, int], loss: nm.Loss, with_gradient: bool,
                 select: tuple[int, int] | None) -> dict[int, np.ndarray]:
     """Per member: summed weighted gradient, then train loss, train weight, eval loss, eval weight."""
     out: dict[int, np.ndarray] = {}
     chosen = np.ones(len(block["member"]), dtype=bool)
     if select is not None:
         chosen = (block["epoch"] == select[0]) & (block["batch"] == select[1])
-    for m in np.unique(block["member"][chosen]):
-        m = int(m)
-        net = nets[m]
+    for m, net in nets.items():
+        rows = chosen & ((block["member"] == m) | (block["member"] == EVERY_NETWORK))
+        if not rows.any():
+            continue
         total = np.zeros(sizes[m] + 4)
-        rows = chosen & (block["member"] == m)
         tr, ev = rows & block["train"], rows & ~block["train"]
         x, y, w = block["x"], block["y"], block["w"]
         if tr.any():
@@ -294,7 +313,8 @@ class TrainingBlocks:
         spark = data.sparkSession
         ship_package(spark)
         columns = TRAINING_COLUMNS + [c for c in ("epoch", "batch") if c in data.columns]
-        stored = persist_training_table(data.select(*columns), name)
+        self.path = scratch_path(spark, name)
+        stored = persist_training_table(data.select(*columns), self.path)
         packed = stored.mapInArrow(_pack_batches, PACKED_BLOCK_SCHEMA)
         self.blocks = packed.rdd.map(_unpack_block).cache()
         self.has_eval = stored.filter(~F.col("train")).limit(1).count() > 0
@@ -305,7 +325,7 @@ class TrainingBlocks:
             else {}
         )
 
-    def gradient_pass(self, networks: dict[int, Network], loss: str, with_gradient: bool = True,
+    def gradient_pass(self, networks: dict[int, Network], loss: nm.Loss, with_gradient: bool = True,
                       select: tuple[int, int] | None = None) -> dict[int, PassResult]:
         nets = {int(k): v for k, v in networks.items()}
         sizes = {k: v.vector().size for k, v in nets.items()}
@@ -321,10 +341,19 @@ class TrainingBlocks:
         return self.blocks.map(per_block).treeAggregate(zero, combine, combine, depth=2)
 
     def unpersist(self) -> None:
+        """Free the blocks and remove the stored copy."""
         self.blocks.unpersist()
+        remove_scratch(self.path)
+
+
+def save_networks(spark: SparkSession, networks: dict[int, Network], path: str | None = None) -> str:
+    """Write networks as a weight table to ``path``, by default a fresh folder, and return where it is."""
+    path = path or scratch_path(spark, "networks")
+    network_rows(spark, networks).write.mode("errorifexists").parquet(path)
+    return path
 
 
-def gradient_pass(data: DataFrame | TrainingBlocks, networks: dict[int, Network], loss: str,
+def gradient_pass(data: DataFrame | TrainingBlocks, networks: dict[int, Network], loss: nm.Loss,
                   with_gradient: bool = True) -> dict[int, PassResult]:
     """One distributed pass: summed gradients and losses per network.
 
@@ -355,7 +384,7 @@ def fit_full_batch(
     networks: dict[int, Network],
     epochs: int,
     alpha: float,
-    loss: str = "categorical_crossentropy",
+    loss: nm.Loss = "categorical_crossentropy",
     history: TrainingHistory | None = None,
 ) -> tuple[dict[int, Network], TrainingHistory]:
     """Full-batch gradient descent: one update per epoch and network.
@@ -394,7 +423,7 @@ def fit_full_batch(
     return nets, history
 
 
-def evaluation_loss(data: TrainingBlocks, networks: dict[int, Network], loss: str) -> dict[int, float | None]:
+def evaluation_loss(data: TrainingBlocks, networks: dict[int, Network], loss: nm.Loss) -> dict[int, float | None]:
     """Mean loss of the evaluation rows (``train`` false) per network."""
     results = data.gradient_pass(networks, loss, with_gradient=False)
     return {m: _mean(r.eval_loss, r.eval_weight) for m, r in results.items()}
@@ -417,31 +446,30 @@ class DenseNetworkTrainer:
 
     ``inputs`` and ``layers`` give the shape, ``seed`` the initial weights
     (uniform within ``sqrt(6 / (in + out))`` of zero, biases 0).  Fitted
-    weights are written to a fresh folder below the checkpoint folder after
-    every call (``saved_path``).
+    weights are written after every call, to ``save_to`` or a fresh folder below the
+    checkpoint folder (``saved_path``).  ``network`` gives weights to go on from.
     """
 
     def __init__(self, inputs: int = PRESET_INPUTS, layers: list[tuple[int, str]] | None = None, seed: int = 42,
-                 loss: str = "categorical_crossentropy", alpha: float = 0.3):
+                 loss: nm.Loss = "categorical_crossentropy", alpha: float = 0.3, network: Network | None = None):
         self.shape = (inputs, layers or list(PRESET_LAYERS))
         self.seed, self.loss, self.alpha = seed, loss, alpha
-        self.network: Network | None = None
+        self.network = network
         self.history = TrainingHistory()
         self.saved_path: str | None = None
 
-    def fit(self, data: DataFrame | TrainingBlocks, epochs: int = 30) -> TrainingHistory:
+    def fit(self, data: DataFrame | TrainingBlocks, epochs: int = 30, save_to: str | None = None) -> TrainingHistory:
         """Train for ``epochs`` more epochs from the current weights (or the initial ones)."""
         if self.network is None:
             self.network = Network.initial(self.shape[0], self.shape[1], self.seed)
         nets, self.history = fit_full_batch(data, {1: self.network}, epochs, self.alpha, self.loss, self.history)
         self.network = nets[1]
-        self.save(SparkSession.getActiveSession())
+        self.save(SparkSession.getActiveSession(), save_to)
         return self.history
 
     def save(self, spark: SparkSession, path: str | None = None) -> str:
         """Write the current weights as a weight table to ``path`` (a fresh folder by default)."""
-        self.saved_path = path or scratch_path(spark, "fitted-network")
-        network_rows(spark, {1: self.network}).write.mode("errorifexists").parquet(self.saved_path)
+        self.saved_path = save_networks(spark, {1: self.network}, path)
         return self.saved_path
 
     def history_frame(self, spark: SparkSession) -> DataFrame:
@@ -457,7 +485,7 @@ def fit_minibatch(
     network: Network,
     epochs: int,
     alpha: float,
-    loss: str = "categorical_crossentropy",
+    loss: nm.Loss = "categorical_crossentropy",
 ) -> tuple[Network, list[tuple[int, float, float | None]]]:
     """One update per shuffled batch, batches in order; one small job per batch.
 

@@ -18,8 +18,10 @@ def digit_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "digit_records")
 
 
-def features(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """``id, features, label`` of every whole record.
+def features(spark: SparkSession, tables_dir: str, seed: int = 42, rows: DataFrame | None = None) -> DataFrame:
+    """``id, features, label`` of every whole record, or of the ``id`` in ``rows`` with its other columns.
+
+    Rows are chosen while the images are packed, so only chosen ones are expanded.
 
     Each image needs 144 hash draws; when the stored table has fewer splits
     than the cluster has cores, its (small, 72-byte) records are spread first
@@ -29,7 +31,10 @@ def features(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     if records.rdd.getNumPartitions() < cores:
         records = records.repartition(cores)
-    return images.image_features(records, seed)
+    if rows is None:
+        return images.image_features(records, seed)
+    keep = tuple(c for c in rows.columns if c not in ("id", "label"))
+    return images.image_features(records.join(rows.select(F.col("id").alias("record_no"), *keep), "record_no"), seed, keep=keep)
 
 
 def labelled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -107,7 +107,7 @@ def linear_model_comparison(spark: SparkSession, tables_dir: str, seed: int = 42
     )
     net = nw.Network.initial(2, [(16, "tanh"), (4, "softmax")], seed)
     fitted, _ = nw.fit_full_batch(rows, {1: net}, COMPARISON_EPOCHS, 1.0)
-    probs = nw.predict(four.select("id", "features"), fitted).join(four, "id")
+    probs = nw.predict(four, fitted, keep=("features", "label"))
     parts.append(
         probs.select(
             F.lit("network").alias("model"), "id", F.col("features")[0].alias("x1"), F.col("features")[1].alias("x2"),

@@ -7,21 +7,20 @@ the digit features with the distributed gradient passes of
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.functions import activations as act
-from strandline.functions.arrays import softmax
+from strandline.functions.arrays import argmax, one_hot, softmax
+from strandline.functions.losses import summed_loss
+from strandline.functions.network_math import Activation, Loss
 from strandline.operators import evaluation as ev
-from strandline.operators import images, sampling
+from strandline.operators import sampling
 from strandline.operators import network as nw
 from strandline.plans import digits
 from strandline.session import read_table, scratch_path
 
-LOG = logging.getLogger(__name__)
-
 BAGGED_ALPHA = 0.3
 BAGGED_EPOCHS = 30
 
@@ -65,48 +64,55 @@ def predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nw.predict(digits.features(spark, tables_dir), stored_networks(spark, tables_dir))
 
 
+def scored_digits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``id, label, members`` of every digit image: its label and the outputs of all stored networks."""
+    return nw.score(digits.features(spark, tables_dir), stored_networks(spark, tables_dir), keep=("label",))
+
+
+def _voted(scored: DataFrame, *keep: str) -> DataFrame:
+    voted = scored.select("id", *keep, ev.vote(F.col("members")).alias("probability"))
+    return voted.withColumn("prediction", argmax(F.col("probability")))
+
+
+def _with_vote(members: Column) -> Column:
+    """The members and their vote as one more, with ``model_id`` 0."""
+    return F.concat(members, F.array(F.struct(F.lit(0).alias("model_id"), ev.vote(members).alias("probability"))))
+
+
 def soft_vote(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ev.soft_vote(predict(spark, tables_dir))
+    return _voted(scored_digits(spark, tables_dir))
 
 
 def predicted_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ev.predicted_labels(predict(spark, tables_dir), digits.labelled_rows(spark, tables_dir))
+    """The first index of the largest probability, per stored network and image."""
+    outputs = scored_digits(spark, tables_dir).select("id", "label", F.inline("members"))
+    return outputs.select("model_id", "id", "label", argmax(F.col("probability")).alias("prediction"))
 
 
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ev.confusion_matrix(predicted_labels(spark, tables_dir))
+    return ev.confusion_matrix(predicted_labels(spark, tables_dir), sorted(stored_networks(spark, tables_dir)))
 
 
 def accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stored network, plus ``model_id`` 0 for their soft vote."""
-    features = digits.features(spark, tables_dir)
-    labels = features.select("id", "label")
-    predictions = nw.predict(features, stored_networks(spark, tables_dir)).cache()
-    members = ev.accuracy(ev.predicted_labels(predictions, labels))
-    vote = ev.soft_vote(predictions).join(labels, "id").withColumn("model_id", F.lit(0))
-    voted = ev.accuracy(vote.select("model_id", "label", "prediction"))
-    return members.unionByName(voted).select(F.col("model_id").cast("int"), "accuracy")
+    outputs = scored_digits(spark, tables_dir).select("label", F.inline(_with_vote(F.col("members"))))
+    return ev.accuracy(outputs.withColumn("prediction", argmax(F.col("probability"))))
 
 
 def ensemble_scoring_fixed_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    features = digits.features(spark, tables_dir)
-    vote = ev.soft_vote(nw.predict(features, stored_networks(spark, tables_dir)))
-    labelled = vote.join(features.select("id", "label"), "id")
-    return ev.confusion_matrix(labelled, keys=())
+    return ev.confusion_matrix(_voted(scored_digits(spark, tables_dir), "label"))
 
 
 def prediction_loss(spark: SparkSession, tables_dir: str, loss: str = "categorical_crossentropy", model_id: int = 1) -> DataFrame:
     networks = stored_networks(spark, tables_dir)
-    predictions = nw.predict(digits.features(spark, tables_dir), {model_id: networks[model_id]})
-    targets = images.encode_labels(digits.labelled_rows(spark, tables_dir))
-    return ev.prediction_losses(predictions, targets, loss).select("id", "loss")
+    outputs = nw.predict(digits.features(spark, tables_dir), {model_id: networks[model_id]}, keep=("label",))
+    return outputs.select("id", summed_loss(F.col("probability"), one_hot(F.col("label")), loss).alias("loss"))
 
 
 def mean_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
-    predictions = nw.predict(digits.features(spark, tables_dir), stored_networks(spark, tables_dir))
-    targets = images.encode_labels(digits.labelled_rows(spark, tables_dir))
-    losses = ev.prediction_losses(predictions, targets)
-    return losses.groupBy("model_id").agg(F.avg("loss").alias("mean_loss"))
+    outputs = scored_digits(spark, tables_dir).select("label", F.inline("members"))
+    loss = summed_loss(F.col("probability"), one_hot(F.col("label")), "categorical_crossentropy")
+    return outputs.groupBy("model_id").agg(F.avg(loss).alias("mean_loss"))
 
 
 def learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,14 +122,10 @@ def learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ training
 
 
-def _one_hot_features(df: DataFrame) -> DataFrame:
-    return df.withColumn("target", F.transform(F.sequence(F.lit(0), F.lit(9)), lambda k: F.when(k == F.col("label"), 1.0).otherwise(0.0)))
-
-
 def gradient_step(spark: SparkSession, tables_dir: str, model_id: int = 1, alpha: float = 0.3) -> DataFrame:
     """One full-batch update of a stored network on all digit images."""
     network = stored_networks(spark, tables_dir)[model_id]
-    data = nw.training_table(_one_hot_features(digits.features(spark, tables_dir)), member=model_id)
+    data = nw.training_table(digits.features(spark, tables_dir).withColumn("target", one_hot(F.col("label"))), member=model_id)
     result = nw.gradient_pass(data, {model_id: network}, "categorical_crossentropy")[model_id]
     loss_before = result.train_loss / result.train_weight
     updated = network.with_vector(network.vector() - alpha * result.gradient / result.train_weight)
@@ -132,28 +134,92 @@ def gradient_step(spark: SparkSession, tables_dir: str, model_id: int = 1, alpha
 
 
 def split_training_table(spark: SparkSession, tables_dir: str, ratio: float = 0.8, seed: int = 42) -> DataFrame:
-    """Train rows of the 0.8 split for training, test rows for evaluation, persisted once."""
-    features = _one_hot_features(digits.features(spark, tables_dir, seed))
-    split = sampling.train_test_split(features.select("id", "label"), ratio, seed).select("id", "split")
-    rows = features.join(split, "id").select(
-        F.lit(1).alias("member"),
+    """Train rows of the split for training and test rows for evaluation, for any number of networks."""
+    rows = digits.features(spark, tables_dir, seed, digits.train_test_split(spark, tables_dir, ratio, seed))
+    return rows.select(
+        F.lit(nw.EVERY_NETWORK).alias("member"),
         "id",
         "features",
-        "target",
+        one_hot(F.col("label")).alias("target"),
         F.lit(1.0).alias("weight"),
         (F.col("split") == "train").alias("train"),
     )
-    return rows
 
 
-def fit_network(spark: SparkSession, tables_dir: str, epochs: int = 30, alpha: float = 0.3, seed: int = 42) -> DataFrame:
-    """Train the preset network full-batch; the fitted trainer keeps its weights."""
-    data = split_training_table(spark, tables_dir, seed=seed)
-    trainer = nw.DenseNetworkTrainer(seed=seed, alpha=alpha)
-    trainer.fit(data, epochs)
+def fit_network(
+    spark: SparkSession,
+    tables_dir: str,
+    epochs: int = 30,
+    alpha: float = 0.3,
+    seed: int = 42,
+    start_from: str | None = None,
+    save_to: str | None = None,
+) -> DataFrame:
+    """Train the preset network full-batch, save its weights and print where they are.
+
+    With ``start_from``, the place of saved weights, training goes on from them.
+    """
+    network = nw.load_networks(spark.read.parquet(start_from))[1] if start_from else None
+    trainer = nw.DenseNetworkTrainer(seed=seed, alpha=alpha, network=network)
+    trainer.fit(split_training_table(spark, tables_dir, seed=seed), epochs, save_to)
+    print(f"Fitted network: {trainer.saved_path}")
     return trainer.history_frame(spark)
 
 
+def train_networks(
+    spark: SparkSession,
+    tables_dir: str,
+    networks: dict[int, nw.Network],
+    epochs: int = 30,
+    alpha: float = 0.1,
+    loss: Loss = "categorical_crossentropy",
+    first_epoch: int = 1,
+    save_to: str | None = None,
+) -> DataFrame:
+    """Train networks side by side on the digit images: ``model_id, epoch, loss, val_loss``.
+
+    All networks learn from the same stored rows in the same passes.  The trained ones are saved and
+    their place is printed.
+    """
+    data = nw.TrainingBlocks(split_training_table(spark, tables_dir), "digits")
+    trained, history = nw.fit_full_batch(data, networks, epochs, alpha, loss)
+    data.unpersist()
+    print(f"Trained networks: {nw.save_networks(spark, trained, save_to)}")
+    rows = [
+        (m, first_epoch + e, history.loss[m][e], history.val_loss[m][e]) for m in sorted(trained) for e in range(epochs)
+    ]
+    return spark.createDataFrame(rows, "model_id int, epoch int, loss double, val_loss double")
+
+
+def continue_network_training(
+    spark: SparkSession, tables_dir: str, epochs: int = 30, start_from: str | None = None, first_epoch: int = 1, save_to: str | None = None
+) -> DataFrame:
+    """Train the stored networks, or those saved at ``start_from``, further."""
+    networks = nw.load_networks(spark.read.parquet(start_from)) if start_from else stored_networks(spark, tables_dir)
+    return train_networks(spark, tables_dir, networks, epochs, first_epoch=first_epoch, save_to=save_to)
+
+
+def focal_loss(p: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Cross-entropy that counts outputs less the surer they are."""
+    return -y * (1 - p) ** 2 * np.log(p + 0.01)
+
+
+def train_with_own_functions(
+    spark: SparkSession,
+    tables_dir: str,
+    activation: Activation = np.arctan,
+    loss: Loss = focal_loss,
+    epochs: int = 30,
+    save_to: str | None = None,
+) -> DataFrame:
+    """Train the stored networks with the caller's hidden activation and loss, given as NumPy functions."""
+    networks = {
+        m: nw.Network([*[(w, b, activation) for w, b, _ in net.layers[:-1]], net.layers[-1]])
+        for m, net in stored_networks(spark, tables_dir).items()
+    }
+    return train_networks(spark, tables_dir, networks, epochs, loss=loss, save_to=save_to)
+
+
 def fit_network_minibatch(
     spark: SparkSession, tables_dir: str, epochs: int = 3, batch_size: int = 32, alpha: float = 0.3, seed: int = 42
 ) -> DataFrame:
@@ -169,16 +235,17 @@ def fit_network_minibatch(
 
 
 def train_bagged_members(
-    spark: SparkSession, features: DataFrame, bags: DataFrame, epochs: int = BAGGED_EPOCHS, alpha: float = BAGGED_ALPHA, seed: int = 42
+    spark: SparkSession, tables_dir: str, bags: DataFrame, epochs: int = BAGGED_EPOCHS, alpha: float = BAGGED_ALPHA, seed: int = 42
 ) -> dict[int, nw.Network]:
     """One preset network per bag, all trained in the same passes.
 
     Each row's loss is weighted by its draw count and divided by its bag's total
     weight; member ``b`` starts from initial weights drawn with seed ``seed + b``.
+    An image drawn into several bags is expanded once.
     """
-    rows = bags.join(_one_hot_features(features), "id").select(
-        F.col("bag_id").alias("member"), "features", "target", F.col("weight").cast("double").alias("weight"), F.lit(True).alias("train")
-    )
+    draw = F.struct(F.col("bag_id").alias("member"), F.col("weight").cast("double").alias("weight"))
+    drawn = digits.features(spark, tables_dir, seed, bags.groupBy("id").agg(F.collect_list(draw).alias("draws")))
+    rows = drawn.select("features", one_hot(F.col("label")).alias("target"), F.lit(True).alias("train"), F.inline("draws"))
     data = nw.TrainingBlocks(rows, "bagged")
     members = [r.bag_id for r in bags.select("bag_id").distinct().collect()]
     networks = {int(b): nw.Network.initial(nw.PRESET_INPUTS, nw.PRESET_LAYERS, seed + int(b)) for b in members}
@@ -188,12 +255,34 @@ def train_bagged_members(
 
 
 def fit_bagged_ensemble(spark: SparkSession, tables_dir: str, bag_count: int = 4, seed: int = 42) -> DataFrame:
-    features = digits.features(spark, tables_dir, seed)
     bags = digits.bootstrap_bags(spark, tables_dir, bag_count=bag_count, seed=seed)
-    members = train_bagged_members(spark, features, bags, seed=seed)
+    members = train_bagged_members(spark, tables_dir, bags, seed=seed)
     return nw.network_rows(spark, members).drop("activation")
 
 
+def out_of_bag_evaluation(
+    spark: SparkSession, tables_dir: str, bag_count: int = 4, seed: int = 42, save_to: str | None = None
+) -> DataFrame:
+    """Train a bagged ensemble and judge it on the training rows that its bags left out.
+
+    One row per member and one, with ``model_id`` 0, for the vote of just those members that did not
+    learn from a row.  The members are saved and their place is printed.
+    """
+    bags = digits.bootstrap_bags(spark, tables_dir, bag_count=bag_count, seed=seed).cache()
+    members = train_bagged_members(spark, tables_dir, bags, seed=seed)
+    print(f"Member networks: {nw.save_networks(spark, members, save_to)}")
+    drawn = bags.groupBy("id").agg(F.collect_set("bag_id").alias("drawn"))
+    rows = digits.training_rows(spark, tables_dir, seed=seed).join(drawn, "id", "left")
+    scored = nw.score(digits.features(spark, tables_dir, seed, rows), members, keep=("label", "drawn"))
+    unseen = F.filter("members", lambda m: ~F.array_contains(F.coalesce("drawn", F.array().cast("array<int>")), m["model_id"]))
+    judges = scored.select("label", unseen.alias("judges")).filter(F.size("judges") > 0)
+    outputs = judges.select("label", F.inline(_with_vote(F.col("judges"))))
+    right = (argmax(F.col("probability")) == F.col("label")).cast("double")
+    found = outputs.groupBy("model_id").agg(F.count(F.lit(1)).alias("n_rows"), F.avg(right).alias("accuracy"))
+    models = spark.range(bag_count + 1).select(F.col("id").cast("int").alias("model_id"))
+    return models.join(found, "model_id", "left").select("model_id", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"), "accuracy")
+
+
 def bagged_ensemble_evaluation(
     spark: SparkSession,
     tables_dir: str,
@@ -204,37 +293,33 @@ def bagged_ensemble_evaluation(
     epochs: int = BAGGED_EPOCHS,
     seed: int = 42,
     output_path: str | None = None,
+    save_to: str | None = None,
 ) -> DataFrame:
     """The whole bagging job: sample, split, bag, train one network per bag, soft-vote the test rows.
 
-    The member networks are written as a weight table below the checkpoint
-    folder, the confusion matrix over the test rows to ``output_path`` (a
-    fresh folder below the checkpoint folder by default), and the accuracy is
-    logged.  Returns the confusion matrix as written.
+    The member networks are written as a weight table to ``save_to``, the confusion matrix over the
+    test rows to ``output_path`` (fresh folders below the checkpoint folder by default).  Prints the
+    accuracy and the place of the members, and returns the confusion matrix as written.
     """
     if not 0 < ratio < 1:
         raise ValueError("train ratio must lie in (0, 1)")
     if rows <= 0 or networks <= 0 or epochs <= 0 or bag_size < 0:
         raise ValueError("rows, networks and epochs must be positive")
-    features = digits.features(spark, tables_dir, seed)
-    sample = sampling.sample_instances(features.select("id", "label"), rows, seed).cache()
+    sample = digits.sample_instances(spark, tables_dir, rows, seed).cache()
     split = sampling.train_test_split(sample, ratio, seed).cache()
-    n = split.count()
     train = split.filter(F.col("split") == "train").select("id", "label")
-    bags = sampling.bootstrap_bags(train, networks, bag_size or n, seed)
-    members = train_bagged_members(spark, features, bags, epochs=epochs, seed=seed)
-    nw.network_rows(spark, members).write.parquet(scratch_path(spark, "bagged-members"))
-    test = features.join(split.filter(F.col("split") == "test").select("id"), "id")
-    vote = ev.soft_vote(nw.predict(test, members))
-    labelled = vote.join(test.select("id", "label"), "id")
+    bags = sampling.bootstrap_bags(train, networks, bag_size or split.count(), seed).cache()
+    members = train_bagged_members(spark, tables_dir, bags, epochs=epochs, seed=seed)
+    print(f"Member networks: {nw.save_networks(spark, members, save_to)}")
+    test = digits.features(spark, tables_dir, seed, split.filter(F.col("split") == "test").select("id"))
     output_path = output_path or scratch_path(spark, "bagged-confusion")
-    ev.confusion_matrix(labelled, keys=()).write.mode("errorifexists").parquet(output_path)
+    labelled = _voted(nw.score(test, members, keep=("label",)), "label")
+    ev.confusion_matrix(labelled).write.mode("errorifexists").parquet(output_path)
     matrix = spark.read.parquet(output_path)
-    totals = matrix.agg(F.sum("n").alias("all"), F.sum(F.when(F.col("label") == F.col("prediction"), F.col("n"))).alias("hit")).first()
-    accuracy = (totals["hit"] or 0) / totals["all"] if totals["all"] else None
-    LOG.info("bagged ensemble of %d networks: test accuracy %s over %s rows", networks, accuracy, totals["all"])
-    split.unpersist()
-    sample.unpersist()
+    hits = F.sum(F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(0))
+    print(f"Test accuracy: {matrix.agg(F.try_divide(hits, F.sum('n'))).first()[0]}")
+    for table in (bags, split, sample):
+        table.unpersist()
     return matrix
 
 
@@ -246,9 +331,8 @@ TUNED_ALPHA = 1.0
 
 def digit_network_training(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Train the tuned network on the 0.9 / 0.05 / 0.05 slices; loss history and test accuracy."""
-    features = _one_hot_features(digits.features(spark, tables_dir, seed))
-    slices = sampling.train_validation_test_split(features.select("id", "label"), 0.9, 0.05, seed).select("id", "split")
-    table = features.join(slices, "id")
+    slices = digits.train_validation_test_split(spark, tables_dir, seed)
+    table = digits.features(spark, tables_dir, seed, slices).withColumn("target", one_hot(F.col("label")))
     data = nw.TrainingBlocks(
         table.filter(F.col("split") != "test").select(
             F.lit(1).alias("member"), "features", "target", F.lit(1.0).alias("weight"), (F.col("split") == "train").alias("train")
@@ -257,7 +341,8 @@ def digit_network_training(spark: SparkSession, tables_dir: str, seed: int = 42)
     )
     trainer = nw.DenseNetworkTrainer(layers=TUNED_LAYERS, seed=seed, alpha=TUNED_ALPHA)
     trainer.fit(data, TUNED_EPOCHS)
-    test = table.filter(F.col("split") == "test")
-    predictions = nw.predict(test, {1: trainer.network})
-    test_accuracy = ev.accuracy(ev.predicted_labels(predictions, test)).first()["accuracy"]
+    data.unpersist()
+    outputs = nw.predict(table.filter(F.col("split") == "test"), {1: trainer.network}, keep=("label",))
+    labelled = outputs.withColumn("prediction", argmax(F.col("probability")))
+    test_accuracy = ev.accuracy(labelled).first()["accuracy"]
     return trainer.history_frame(spark).withColumn("test_accuracy", F.lit(test_accuracy))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+LOG = logging.getLogger(__name__)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
@@ -37,6 +40,28 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/strandline-{name}-{uuid.uuid4().hex}"
 
 
+def file_system(path: str) -> tuple:
+    """The file system of a path or URI, and the path in it, for use from Python."""
+    import pyarrow.fs as pafs
+
+    uri = path if "://" in path else "file://" + path.removeprefix("file:")
+    return pafs.FileSystem.from_uri(uri)
+
+
+def remove_scratch(path: str) -> None:
+    """Delete a folder that this run named with :func:`scratch_path` and wrote itself.
+
+    Where Python cannot reach the checkpoint file system, the folder stays for its own clean-up.
+    """
+    import pyarrow as pa
+
+    try:
+        fs, inner = file_system(path)
+        fs.delete_dir(inner)
+    except (OSError, ValueError, pa.lib.ArrowException):
+        LOG.info("left %s in the checkpoint folder", path)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Load one Parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -63,7 +88,6 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     import pyarrow as pa
-    import pyarrow.fs as pafs
 
     import strandline
 
@@ -76,11 +100,8 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     target = f"{checkpoint_root(spark)}/strandline-package-{uuid.uuid4().hex}/strandline.zip"
-    uri = target if "://" in target or target.startswith("file:") else f"file://{target}"
-    if uri.startswith("file:/") and not uri.startswith("file:///"):
-        uri = uri.replace("file:/", "file:///", 1)
     try:
-        fs, path = pafs.FileSystem.from_uri(uri)
+        fs, path = file_system(target)
         fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
         with fs.open_output_stream(path) as out:
             out.write(buffer.getvalue())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from strandline.functions import network_math as nm
 from strandline.operators import evaluation as ev
 from strandline.operators import network as nw
 from strandline.plans import digits, network as plans
+from strandline.plans.annotations import physical_plan
 
 
 def _brute_forward(layers, x):
@@ -107,3 +109,90 @@ def test_learning_curve_drops_nan_and_repeats(spark):
     rows = {(r.series, r.epoch): r for r in ev.learning_curve(log).collect()}
     assert set(rows) == {("loss", 1), ("loss", 2), ("val_loss", 3)}
     assert rows[("loss", 1)].n_epochs == 2 and rows[("loss", 1)].min_value == 1.0
+
+
+def test_scoring_jobs_match_plain_numpy(spark, odd):
+    networks = plans.stored_networks(spark, odd)
+    rows = digits.features(spark, odd).orderBy("id").collect()
+    x, label = np.array([r.features for r in rows]), np.array([r.label for r in rows])
+    outputs = {m: nm.predict(net.layers, x) for m, net in networks.items()}
+    mean = np.mean(list(outputs.values()), axis=0)
+    picked = {m: p.argmax(axis=1) for m, p in outputs.items()} | {0: mean.argmax(axis=1)}
+    loss = {m: nm.loss_rows("categorical_crossentropy", p, np.eye(10)[label]) for m, p in outputs.items()}
+
+    projected = {r.id: r.projection for r in plans.dense_projection(spark, odd).collect()}
+    w, b, _ = networks[1].layers[0]
+    assert np.allclose([projected[r.id] for r in rows], x @ w.T + b)
+    voted = {r.id: (r.probability, r.prediction) for r in plans.soft_vote(spark, odd).collect()}
+    assert np.allclose([voted[r.id][0] for r in rows], mean) and [voted[r.id][1] for r in rows] == picked[0].tolist()
+    named = {(r.model_id, r.id): (r.label, r.prediction) for r in plans.predicted_labels(spark, odd).collect()}
+    assert named == {(m, r.id): (r.label, picked[m][i]) for m in networks for i, r in enumerate(rows)}
+    accuracy = {r.model_id: r.accuracy for r in plans.accuracy(spark, odd).collect()}
+    assert accuracy == pytest.approx({m: (p == label).mean() for m, p in picked.items()})
+    losses = {r.id: r.loss for r in plans.prediction_loss(spark, odd).collect()}
+    assert np.allclose([losses[r.id] for r in rows], loss[1])
+    means = {r.model_id: r.mean_loss for r in plans.mean_loss(spark, odd).collect()}
+    assert means == pytest.approx({m: v.mean() for m, v in loss.items()})
+    cells = {(r.label, r.prediction): r.n for r in plans.ensemble_scoring_fixed_weights(spark, odd).collect()}
+    assert cells == {(t, p): ((label == t) & (picked[0] == p)).sum() for t in range(10) for p in range(10)}
+
+
+def test_scoring_needs_one_pass_and_no_join(spark, sf001):
+    plan = physical_plan(plans.accuracy(spark, sf001)).split("Initial Plan")[-1]
+    assert "Join" not in plan and len(set(re.findall(r"MapInArrow \((\d+)\)", plan))) == 1
+
+
+def _rows(history):
+    return {(r.model_id, r.epoch): (r.loss, r.val_loss) for r in history.collect()}
+
+
+def test_training_goes_on_from_saved_networks(spark, odd, tmp_path):
+    whole = _rows(plans.continue_network_training(spark, odd, epochs=5))
+    first = _rows(plans.continue_network_training(spark, odd, epochs=2, save_to=str(tmp_path / "saved")))
+    rest = _rows(plans.continue_network_training(spark, odd, epochs=3, start_from=str(tmp_path / "saved"), first_epoch=3))
+    assert whole.keys() == (first | rest).keys()
+    assert np.allclose([whole[k] for k in sorted(whole)], [(first | rest)[k] for k in sorted(whole)])
+
+
+def test_fit_network_goes_on_from_saved_weights(spark, odd, tmp_path):
+    whole = [r.loss for r in plans.fit_network(spark, odd, epochs=4).collect()]
+    first = [r.loss for r in plans.fit_network(spark, odd, epochs=2, save_to=str(tmp_path / "saved")).collect()]
+    rest = [r.loss for r in plans.fit_network(spark, odd, epochs=2, start_from=str(tmp_path / "saved")).collect()]
+    assert np.allclose(whole, first + rest)
+
+
+def test_own_functions_train_like_a_plain_loop(spark, odd):
+    def bent(x):
+        return np.arctan(x)
+
+    got = _rows(plans.train_with_own_functions(spark, odd, activation=bent, epochs=3))
+    rows = plans.split_training_table(spark, odd).collect()
+    x, y = np.array([r.features for r in rows]), np.array([r.target for r in rows])
+    train = np.array([r.train for r in rows])
+
+    def mean_loss(net, chosen):
+        return plans.focal_loss(nm.predict(net.layers, x[chosen]), y[chosen]).sum(axis=1).mean()
+
+    stored = plans.stored_networks(spark, odd)[2]
+    net = nw.Network([(w, b, "softmax" if a == "softmax" else bent) for w, b, a in stored.layers])
+    for epoch in (1, 2, 3):
+        before = mean_loss(net, train)
+        grads, _ = nm.gradients(net.layers, x[train], y[train], np.ones(train.sum()), plans.focal_loss)
+        # The slope of one weight, by the change of the mean loss.
+        step = np.zeros(net.vector().size)
+        step[7] = 1e-5
+        slope = (mean_loss(net.with_vector(net.vector() + step), train) - mean_loss(net.with_vector(net.vector() - step), train)) / 2e-5
+        assert nm.flatten(grads)[7] / train.sum() == pytest.approx(slope, rel=1e-3, abs=1e-7)
+        net = net.with_vector(net.vector() - 0.1 * nm.flatten(grads) / train.sum())
+        assert got[(2, epoch)] == pytest.approx((before, mean_loss(net, ~train)))
+
+
+def test_out_of_bag_rows_were_never_drawn(spark, odd):
+    found = {r.model_id: r for r in plans.out_of_bag_evaluation(spark, odd).collect()}
+    train = {r.id for r in digits.training_rows(spark, odd).collect()}
+    drawn: dict[int, set] = {}
+    for r in digits.bootstrap_bags(spark, odd).collect():
+        drawn.setdefault(r.bag_id, set()).add(r.id)
+    assert {m: r.n_rows for m, r in found.items() if m} == {m: len(train - ids) for m, ids in drawn.items()}
+    assert found[0].n_rows == len(train - set.intersection(*drawn.values()))
+    assert all(r.accuracy is None or 0 <= r.accuracy <= 1 for r in found.values())

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,13 +61,15 @@ def index_by_uniform(
 
 
 def index_by_key(df: DataFrame, key: str = "id", name: str = "index") -> tuple[DataFrame, DataFrame]:
-    """Position of each row in ascending ``key`` order (integer key)."""
-    bounds = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
-    if bounds["lo"] is None:
-        return df.withColumn(name, F.lit(None).cast("long")), df.sparkSession.createDataFrame([(0,)], "n long")
+    """Position of each row in ascending ``key`` order (integer key).
+
+    Buckets are cut at approximate quantiles, so they stay even when ids lie far apart.
+    """
     buckets = bucket_count(df)
-    width = max(1, math.ceil((bounds["hi"] - bounds["lo"] + 1) / buckets))
-    return order_index(df, [F.col(key)], F.floor((F.col(key) - F.lit(bounds["lo"])) / F.lit(width)), (), name)
+    cuts = sorted(set(df.approxQuantile(key, [k / buckets for k in range(1, buckets)], 0.25 / buckets)))
+    bucketizer = Bucketizer(splits=[-math.inf, *(cuts or [0.0]), math.inf], inputCol=key, outputCol="_range", handleInvalid="skip")
+    indexed, totals = order_index(bucketizer.transform(df), [F.col(key)], F.col("_range"), (), name)
+    return indexed.drop("_range"), totals
 
 
 def _total(totals: DataFrame) -> int:

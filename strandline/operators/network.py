@@ -166,7 +166,7 @@ def score(features: DataFrame, networks: dict[int, Network], keep: tuple[str, ..
 
     members = ArrayType(StructType().add("model_id", "integer").add("probability", ArrayType(DoubleType())))
     schema = StructType([*[features.schema[c] for c in columns], StructField("members", members)])
-    return features.select("features", *columns).mapInArrow(forward, schema)
+    return features.select(*dict.fromkeys(["features", *columns])).mapInArrow(forward, schema)
 
 
 def predict(features: DataFrame, networks: dict[int, Network], keep: tuple[str, ...] = ()) -> DataFrame:

@@ -104,5 +104,5 @@ def test_places_by_id_with_gaps_and_without_rows(spark):
     ids = [*range(1000), 10**15]
     rows = spark.createDataFrame([(i,) for i in ids], "id bigint")
     indexed, _ = sampling.index_by_key(rows)
-    assert sorted((r.id, r.index) for r in indexed.collect()) == [(i, n) for n, i in enumerate(ids)]
+    assert sorted((r["id"], r["index"]) for r in indexed.collect()) == [(i, n) for n, i in enumerate(ids)]
     assert sampling.index_by_key(rows.limit(0))[0].count() == 0

@@ -1,9 +1,14 @@
 """Training passages that copy or rework items of a benchmark.
 
-Every item is searched for by its rarest three-word sequences, rare by their count
-in the training texts.  Where a text has such a seed, the words around it are
-aligned with the item (Smith-Waterman: the best local alignment, with gaps).  The
-score relative to the item's length finds edited and paraphrased copies too.
+Every item is searched for by its rarest word pairs, rare by their count in the
+training texts.  Where a text has such a seed, the words around it are aligned with
+the item (Smith-Waterman: the best local alignment, with gaps).  The score relative
+to the item's length finds edited and paraphrased copies too.
+
+An alignment of score s has at most one more run of equal words than it has errors,
+so at least s - 1 of the item's neighbouring words are neighbours in the text too.
+Seeds are all pairs of an item but its s - 2 most frequent: one of them is in every
+copy, whichever words were changed.
 """
 
 from __future__ import annotations
@@ -22,10 +27,7 @@ from strandline.llm.near_duplicates import lower_case_words
 from strandline.llm.texts import Windows
 from strandline.session import ship_package
 
-SEED_WORDS = 3
-
-#: Seeds of an item: with a fifth of its words changed, one of 16 survives all but once in 10,000 cases.
-SEEDS = 16
+SEED_WORDS = 2
 
 #: Items that travel to the tasks at once; a larger benchmark takes several passes over the texts.
 BLOCK = 50_000
@@ -107,7 +109,7 @@ def _matches(words: np.ndarray, starts: np.ndarray, items: Items, least: float)
     text, place, seed = np.repeat(text, n), np.repeat(place, n), ps.expand(seed, last - 1) if len(seed) else seed
     item = items.owner[seed]
     size = np.diff(items.starts)[item]
-    # A stretch of three item lengths holds the copy wherever in its first third the copy starts.
+    # A stretch of four item lengths holds the copy, added words included, wherever in its second quarter the item's start would lie.
     block = (place - items.place[seed] - starts[text]) // np.maximum(size, 1)
     tried = np.unique(np.stack([text, item, block], axis=1), axis=0) if len(text) else np.zeros((0, 3), np.int64)
     tried = tried[np.argsort(np.diff(items.starts)[tried[:, 1]], kind="stable")]
@@ -115,13 +117,13 @@ def _matches(words: np.ndarray, starts: np.ndarray, items: Items, least: float)
     at = 0
     while at < len(tried):
         longest = int(np.diff(items.starts)[tried[min(at + 511, len(tried) - 1), 1]])
-        rows = tried[at : at + max(1, min(512, (1 << 21) // (3 * longest)))]
+        rows = tried[at : at + max(1, min(512, (1 << 21) // (4 * longest)))]
         at += len(rows)
         text, item, block = rows.T
         size = np.diff(items.starts)[item]
         longest = int(size.max())
-        first = starts[text] + block * size - size // 2
-        score, end = align(_gather(items.words, items.starts[item], items.starts[item], items.starts[item + 1], longest), _gather(words, first, starts[text], starts[text + 1], 3 * longest))
+        first = starts[text] + (block - 1) * size
+        score, end = align(_gather(items.words, items.starts[item], items.starts[item], items.starts[item + 1], longest), _gather(words, first, starts[text], starts[text + 1], 4 * longest))
         share = score / size
         kept = share >= least
         found.append(np.stack([text, item, share, first + end - starts[text]], axis=1)[kept])
@@ -139,9 +141,10 @@ def find_leaks(
 
     Returns ``id_column``, ``item_id``, ``score`` (1 for an exact copy of the
     words, in any case) and ``last_word``, the place of the copy's last word; one
-    row for each document and item with a score of ``least`` or more.  Texts and
-    items without words match nothing; repeated rows each match.  Other columns
-    are not read.  Items are read in blocks of BLOCK, each searched for in all texts.
+    row for each document and item with a score of ``least`` or more.  A copy has
+    at least two of the item's words in a row, or its only word.  Texts and items
+    without words match nothing; repeated rows each match.  Other columns are not
+    read.  Items are read in blocks of BLOCK, each searched for in all texts.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -152,13 +155,13 @@ def find_leaks(
     found = None
     for number in range(blocks):
         block = listed.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).distinct().collect()
-        leaks = _search(rows, _rarest(rows, _read_items(block)), least, schema)
+        leaks = _search(rows, _rarest(rows, _read_items(block), least), least, schema)
         found = leaks if found is None else found.union(leaks)
     return found.withColumnRenamed("key", id_column)
 
 
-def _rarest(rows: DataFrame, items: Items) -> Items:
-    """Keep the seeds of each item that are rarest in all texts."""
+def _rarest(rows: DataFrame, items: Items, least: float) -> Items:
+    """Keep the seeds of each item that are rarest in all texts, so many that every copy has one."""
     shared = rows.sparkSession.sparkContext.broadcast(np.unique(items.seeds))
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,7 +177,9 @@ def _rarest(rows: DataFrame, items: Items) -> Items:
         counts[seed] = n
     order = np.lexsort((items.place, counts[np.searchsorted(shared.value, items.seeds)], items.owner))
     rank = np.arange(len(order)) - np.searchsorted(items.owner[order], items.owner[order])
-    kept = np.sort(order[rank < SEEDS])
+    size = np.diff(items.starts)
+    score = np.ceil(least * size - 1e-9)  # the least whole score that counts
+    kept = np.sort(order[rank < (size - score + 1)[items.owner[order]]])
     return items._replace(seeds=items.seeds[kept], owner=items.owner[kept], place=items.place[kept])
 
 

@@ -45,6 +45,20 @@ def test_edited_copies(spark):
     assert {r.doc_id for r in clean.collect()} == {i for i, _ in rows} - {i for i, _ in want}
 
 
+def test_edited_copy_is_the_only_copy(spark):
+    """Invented items of which the texts hold nothing but one copy each: a fifth of the words changed, or a word added after every two."""
+    random.seed(5)
+    items = [[f"w{random.randrange(10**6)}" for _ in range(random.choice([16, 40, 50, 59]))] for _ in range(60)]
+    rows = []
+    for i, item in enumerate(items):
+        changed = set(random.sample(range(len(item)), len(item) // 5))
+        copy = [f"new{k}" if k in changed else w for k, w in enumerate(item)] if i % 2 else [x for k, w in enumerate(item) for x in ([w, f"new{k}"] if k % 2 else [w])]
+        rows.append((i, " ".join([*(f"before{k}" for k in range(i)), *copy, "after"])))
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    found = dc.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(len(items))]
+
+
 def test_all_documents(spark, sf001):
     """Every document with an item's whole text is found; what is found shares most of the item's words."""
     texts = {r.doc_id: " ".join((r.text or "").split()) for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}

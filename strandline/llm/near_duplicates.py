@@ -6,12 +6,13 @@ first filled slot in an order fixed for it (optimal densification), so short tex
 are compared as reliably as long ones.  Documents that agree in a whole band of
 slots are candidates.
 
-Candidates form stars: a bucket links each member with its smallest document, never
-all members with each other.  Links are confirmed on the full shingle sets.  Stars
-can miss a link between two members, so documents that resemble a common centre by
-half the limit form a family, and families that hold several groups are compared
-again in blocks of bounded size: whole blocks of sets meet in one matrix product,
-and only links that join groups come out.
+Candidates form stars: the members of a bucket are compared with its smallest
+document on the full shingle sets.  Those that do not resemble it stay in the bucket
+and are compared with further centres, until none is left.  Two members that resemble
+one centre are not compared there, so documents that resemble a common centre by half
+the limit form a family, and families that hold several groups are compared again in
+blocks of bounded size: whole blocks of sets meet in one matrix product, and only
+links that join groups come out.
 """
 
 from __future__ import annotations
@@ -144,6 +145,30 @@ def _shared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return joined.select("a", "b", "shingles", "others").mapInArrow(compare, "a long, b long, both long, either long")
 
 
+def _compare_in_buckets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Compare the members (``id``) of each ``band`` key with centres until all have left; see ``_shared``.
+
+    A member leaves as a centre, or when it resembles one so much that any near
+    duplicate of it resembles that centre by half the limit: the two are then in
+    one family.  The number of centres doubles each round, so a bucket of unlike
+    documents takes few rounds.
+    """
+    compared, wanted = None, 1
+    while True:
+        centres = members.groupBy("band", F.pmod(F.xxhash64("id"), F.lit(wanted)).alias("turn")).agg(F.min("id").alias("centre")).drop("turn")
+        met = members.join(centres, "band").select("band", "id", F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).checkpoint()
+        pairs = met.filter("a < b").select("a", "b").distinct()
+        found = _shared(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), sets).checkpoint()
+        compared = found if compared is None else compared.union(found)
+        alike = compared.filter(F.col("both") * 200 >= F.col("either") * (200 - percent)).select("a", "b")
+        gone = met.filter("a = b").select("band", "id").union(met.join(alike, ["a", "b"]).select("band", "id")).distinct()
+        left = members.join(gone, ["band", "id"], "left_anti").checkpoint()
+        members = left.join(left.groupBy("band").count().filter("count > 1").select("band"), "band")
+        if members.isEmpty():
+            return compared
+        wanted *= 2
+
+
 def _common(sets: list[np.ndarray]) -> np.ndarray:
     """Size of the intersection of every two sets."""
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
@@ -229,11 +254,10 @@ def near_duplicate_groups(
     classes = signed.filter("n_shingles > 0").groupBy("one", "two", "n_shingles").agg(F.min(F.struct("id", "bands")).alias("first"))
     classes = classes.select("one", "two", "n_shingles", "first.*").checkpoint()
     banded = classes.select("id", F.explode("bands").alias("band"))
-    centres = banded.groupBy("band").agg(F.min("id").alias("centre"), F.count("*").alias("n")).filter("n > 1")
-    stars = banded.join(centres, "band").filter("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct().checkpoint()
-    candidates = stars.select("a").union(stars.select("b")).distinct().withColumnRenamed("a", "id")
-    sets = _sets(rows.join(candidates, "id", "left_semi"), words).checkpoint()
-    compared = _shared(stars, sets).checkpoint()
+    shared = banded.groupBy("band").count().filter("count > 1").select("band")
+    members = banded.join(shared, "band").checkpoint()
+    sets = _sets(rows.join(members.select("id").distinct(), "id", "left_semi"), words).checkpoint()
+    compared = _compare_in_buckets(members, sets, percent).checkpoint()
     links = compared.filter(F.col("both") * 100 >= F.col("either") * percent).select("a", "b")
     labels = smallest_reachable(links)
 

@@ -1,14 +1,12 @@
 """Exact removal of word passages that an earlier document already holds.
 
-The suffixes of all texts, one from each word, are split by their prefixes into
-groups that fit in memory, and every group builds its own subtree.  Prefixes have
-two lengths: the anchor gram of a suffix (see ``passages``) where few parts of the
-corpus share it, and the full depth of 50 words where many do.  Suffixes whose
-anchor gram lies in one document only cannot repeat and are left out beforehand.
-
-A subtree is its sorted suffixes; an internal node is a run of suffixes with an
-equal prefix.  The nodes 50 words deep that hold several documents are the repeats,
-and neighbouring ones join to maximal repeats when they are cut from a text.
+Windows of 50 words, one from each word, stand for the nodes of that depth in a suffix
+tree: what is cut depends only on which windows several documents hold, so no tree is
+built and suffixes are not put in order.  Windows are compared by 64-bit hashes, in
+groups that fit in memory.  A group is picked by a prefix: the anchor gram of a window
+(see ``passages``) where few parts of the corpus share it, and the whole window where
+many do.  Windows whose anchor gram lies in one document only cannot repeat and are
+left out beforehand.  Neighbouring repeats join to longer ones when they are cut.
 """
 
 from __future__ import annotations
@@ -69,7 +67,7 @@ def remove_repeated_words(documents: DataFrame, length: int = 50, id_column: str
         return ps.messages(SUFFIXES, ps.bucket_of(prefix[order[starts]], parts), key[0].as_py(), sent, first)
 
     def subtree(key: tuple, table: pa.Table) -> pa.Table:
-        """Sort the group's suffixes; each full-depth node tells its parts the smallest document below it."""
+        """Bring the group's equal windows together and tell their parts the smallest document that has them."""
         return ps.first_documents(SUFFIXES, *ps.unpack(table, "u8", "i8"))
 
     def cut(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:

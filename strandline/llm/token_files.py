@@ -14,6 +14,7 @@ them), the boundaries, the document ids, and ``TRAILER``.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 import zlib
@@ -26,16 +27,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strandline.llm.texts import flat_bytes
-from strandline.session import file_system, remove_scratch, scratch_path, ship_package
+from strandline.llm.texts import slices
+from strandline.session import file_system, scratch_path, ship_package
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 #: Words whose ids a task remembers; the table is emptied when it is full.
 REMEMBERED = 500_000
 
-#: Tokens of a file, about; one document more can pass it.
-FILE_TOKENS = 16_000_000
+#: Bytes of text whose tokens make up a file, about.
+FILE_BYTES = 1 << 26
+
+#: Bytes of text that are encoded at a time.
+BATCH_BYTES = 1 << 20
 
 #: Set bits between two entries of the table that ``select`` starts from.
 SAMPLING = 256
@@ -132,8 +136,13 @@ class Encoder:
     """Encodes texts in one Python process, each distinct word once.
 
     The tokenizer never joins characters across white space, so a text's ids are those of its words in a row.
+    In the same way a word of Latin letters, digits and ASCII signs falls into runs of lower-cased letters, single
+    digits and runs of signs.  Apostrophes are left out, as the tokenizer cuts some letters off behind them.
     """
 
+    PLAIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ0-9!-&(-@\[-`{-~]+")
+    RUNS = re.compile(r"[a-zà-öø-ÿß]+|[0-9]|[!-&(-/:-@\[-`{-~]+")
+
     def __init__(self, path: str, width: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
         from tokenizers import Tokenizer
@@ -142,17 +151,41 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.type = f"<u{width}"
         self.known: dict[bytes, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        words = text.encode().split()  # at ASCII white space only
-        if new := {word for word in words if word not in self.known}:
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known.clear()
-                new = set(words)
-            new = list(new)
-            found = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-            self.known.update((word, np.array(x.ids, self.type).tobytes()) for word, x in zip(new, found, strict=True))
-        return b"".join(map(self.known.__getitem__, words))
+        self.runs: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        #: Whether a token ends a run.
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def learn(self, words: list[bytes]) -> None:
+        """Encode words not seen before, the runs of all plain ones in a single call."""
+        plain, other = {}, []
+        for word in words:
+            text = word.decode()
+            if self.PLAIN.fullmatch(text):
+                plain[word] = self.RUNS.findall(text.lower())
+            else:
+                other.append(word)
+        if new := list({run for runs in plain.values() for run in runs if run not in self.runs}):
+            ids = np.array(self.tokenizer.encode(" ".join(new), add_special_tokens=False).ids)
+            cut = np.append(0, np.flatnonzero(self.ends[ids]) + 1).tolist()
+            ids = ids.astype(self.type)
+            self.runs.update((run, ids[a:b].tobytes()) for run, a, b in zip(new, cut[:-1], cut[1:], strict=True))
+        self.known.update((word, b"".join(map(self.runs.__getitem__, runs))) for word, runs in plain.items())
+        found = self.tokenizer.encode_batch_fast([word.decode() for word in other], add_special_tokens=False)
+        self.known.update((word, np.array(x.ids, self.type).tobytes()) for word, x in zip(other, found, strict=True))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Packed ids of each text."""
+        split = [text.encode().split() for text in texts]  # at ASCII white space only
+        new = {word for words in split for word in words if word not in self.known}
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known.clear()
+            self.runs.clear()
+            new = {word for words in split for word in words}
+        if new:
+            self.learn(list(new))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -160,41 +193,26 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-def _encoded(documents: DataFrame, tokenizer: str, end_id: int, width: int, id_column: str, text_column: str) -> DataFrame:
-    """``id``, packed ``tokens`` with the end id, and ``place``, different for every row."""
-
-    def encode(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer, width)
-        end = end_id.to_bytes(width, "little")
-        for part in parts:
-            for start in range(0, part.num_rows, 256):
-                piece = part.slice(start, 256)
-                tokens = pa.array((encoder.encode(text or "") + end for text in piece.column("text").to_pylist()), pa.binary())
-                yield pa.RecordBatch.from_arrays([piece.column("id"), tokens], ["id", "tokens"])
-
-    rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    return rows.mapInArrow(encode, "id long, tokens binary").withColumn("place", F.monotonically_increasing_id())
-
-
-def _write(folder: str, width: int):
-    """Writes a task's documents, in their order, into one file, and yields the file's row of the index."""
+def _write(folder: str, tokenizer: str, end_id: int, width: int):
+    """Encodes a task's documents in their order into one file, and yields the file's row of the index."""
 
     def write(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, inner = file_system(folder)
         name, sizes, keys, nulls = f"{uuid.uuid4().hex}.tokens", [], [], 0
-        parts = (part for part in parts if part.num_rows)
-        first = next(parts, None)
-        if first is None:
+        parts = slices(parts, "text", BATCH_BYTES)
+        part = next(parts, None)
+        if part is None:
             return
+        encoder, end = Encoder(tokenizer, width), end_id.to_bytes(width, "little")
         with files.open_output_stream(f"{inner}/{name}") as out:
-            while first is not None:
-                nulls += first.column("id").null_count
-                keys.append(first.column("id").drop_null().to_numpy())
-                tokens, starts = flat_bytes(first.column("tokens"))
-                sizes.append(np.diff(starts) // width)
-                out.write(tokens)
-                first = next(parts, None)
-            ends, keys = np.cumsum(np.concatenate(sizes)), np.concatenate(keys)
+            while part is not None:
+                nulls += part.column("id").null_count
+                keys.append(part.column("id").drop_null().to_numpy())
+                tokens = [ids + end for ids in encoder.encode([text or "" for text in part.column("text").to_pylist()])]
+                sizes.extend(len(ids) // width for ids in tokens)
+                out.write(b"".join(tokens))
+                part = next(parts, None)
+            ends, keys = np.cumsum(sizes), np.concatenate(keys)
             smallest = int(keys[0]) if len(keys) else 0
             # Wraps round for ids further apart than a signed number holds.
             boundaries, gaps = EliasFano.pack(ends), EliasFano.pack(keys.astype(np.uint64) - np.uint64(smallest % 2**64))
@@ -215,7 +233,7 @@ def write_token_files(
     end_id: int = 1,
     id_column: str = "doc_id",
     text_column: str = "text",
-    file_tokens: int = FILE_TOKENS,
+    file_bytes: int = FILE_BYTES,
 ) -> None:
     """Encode every whole text, append ``end_id``, and write all ids to ``path`` in ascending order of ``id_column``.
 
@@ -230,18 +248,15 @@ def write_token_files(
     spark = documents.sparkSession
     ship_package(spark)
     width = 2 if max(Tokenizer.from_file(tokenizer).get_vocab_size() - 1, end_id) < 1 << 16 else 4
-    stored = scratch_path(spark, "encoded")
-    _encoded(documents, tokenizer, end_id, width, id_column, text_column).write.parquet(stored)
-    encoded = spark.read.parquet(stored)
-    total = encoded.agg(F.coalesce(F.sum(F.octet_length("tokens")), F.lit(0))).first()[0] // width
+    rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
+    total = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     files, inner = file_system(path)
     files.create_dir(inner, recursive=True)
-    # Equal ids may fill more than one file, hence the further keys.
-    keys = ["id", "same", "place"]
-    ordered = encoded.withColumn("same", F.xxhash64("tokens")).repartitionByRange(max(1, -(-total // file_tokens)), *keys).sortWithinPartitions(*keys)
-    index = ordered.select("id", "tokens").mapInArrow(_write(path, width), "number int, file string, n_documents long, n_tokens long")
+    # Rows equal in all keys are copies, so their order changes nothing; the last key spreads them over files.
+    keys = ["id", F.xxhash64("text"), F.monotonically_increasing_id()]
+    ordered = rows.repartitionByRange(total // file_bytes + 1, *keys).sortWithinPartitions("id", F.xxhash64("text"))
+    index = ordered.mapInArrow(_write(path, tokenizer, end_id, width), "number int, file string, n_documents long, n_tokens long")
     index.write.parquet(f"{path}/index")
-    remove_scratch(stored)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

@@ -43,7 +43,7 @@ def test_packed_sequence_is_small():
 def test_odd_rows(spark, odd_documents, no_documents, library):
     """Null and repeated ids and texts, and documents over several files."""
     path = scratch_path(spark, "test")
-    token_files.write_token_files(odd_documents, path, token_files.tokenizer_file(), file_tokens=500)
+    token_files.write_token_files(odd_documents, path, token_files.tokenizer_file(), file_bytes=4000)
     rows = token_files.read_token_files(spark, path).orderBy("start").collect()
     want = sorted(((r.doc_id, library(r.text)) for r in odd_documents.collect()), key=lambda x: (x[0] is not None, x[0] or 0))
     assert [r.id for r in rows] == [i for i, _ in want]
@@ -82,4 +82,14 @@ def test_full_memory_of_words_changes_nothing(monkeypatch, library):
     monkeypatch.setattr(token_files, "REMEMBERED", 3)
     encoder = token_files.Encoder(token_files.tokenizer_file(), 2)
     for text in ["some longer words here", "other unusualest wordings", "some longer words here"]:
-        assert np.frombuffer(encoder.encode(text), "<u2").tolist() == library(text)[:-1]
+        assert np.frombuffer(encoder.encode([text])[0], "<u2").tolist() == library(text)[:-1]
+
+
+@needs_tokenizer
+def test_words_of_all_kinds(library):
+    """Pairs and triples of characters that touch: letters, digits, signs, apostrophes, marks, wide spaces."""
+    encoder = token_files.Encoder(token_files.tokenizer_file(), 2)
+    parts = ["a", "Ré", "ß", "ÿ", "×", "É", "7", "42", ",", "...", "'", "'s", "'LL", "_", "~", "\u0301", "\u0327", "\u00a0", "\x1c", "\x85", "İ", "Σ", "漢", "²", "\x00", "µ", "</w>", "<|endoftext|>"]
+    texts = [a + b + c for a in parts for b in parts for c in ["", *parts]]
+    got = encoder.encode(texts)
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in got] == [library(text)[:-1] for text in texts]

@@ -3,7 +3,7 @@
 These kernels run inside Spark tasks on Arrow batches (see
 :mod:`strandline.operators.network`); each call handles one batch of rows for
 one network.  A network is a list of layers ``(W, b, activation)`` with ``W`` of
-shape ``(outputs, inputs)``.  The activation ``softmax`` normalises the layer's
+shape ``(outputs, inputs)``; a layer without ``W`` and ``b`` (None) only activates.  The activation ``softmax`` normalises the layer's
 outputs; every other activation applies element-wise.
 
 Activations and losses are named or given as NumPy functions: an activation maps an array to
@@ -19,7 +19,7 @@ import numpy as np
 
 Activation = str | Callable[[np.ndarray], np.ndarray]
 Loss = str | Callable[[np.ndarray, np.ndarray], np.ndarray]
-Layer = tuple[np.ndarray, np.ndarray, Activation]
+Layer = tuple[np.ndarray | None, np.ndarray | None, Activation]
 
 #: Half the step of numerical slopes.
 DELTA = 0.001
@@ -138,7 +138,7 @@ def forward(layers: list[Layer], x: np.ndarray) -> tuple[list[np.ndarray], list[
     """Layer inputs ``zs`` and outputs ``outs`` (``outs[0]`` is ``x``)."""
     outs, zs = [x], []
     for w, b, act in layers:
-        z = outs[-1] @ w.T + b
+        z = outs[-1] if w is None else outs[-1] @ w.T + b
         zs.append(z)
         outs.append(activate(act, z))
     return zs, outs
@@ -160,7 +160,7 @@ def gradients(
     p = outs[-1]
     losses = loss_rows(loss, p, y)
     upstream = loss_slope(loss, p, y) * row_weight[:, None]
-    grads: list[tuple[np.ndarray, np.ndarray]] = [None] * len(layers)  # type: ignore[list-item]
+    grads: list[tuple] = [(None, None)] * len(layers)
     for k in range(len(layers) - 1, -1, -1):
         w, _, act = layers[k]
         if act == "softmax":
@@ -168,8 +168,11 @@ def gradients(
             dz = s * (upstream - (upstream * s).sum(axis=1, keepdims=True))
         else:
             dz = upstream * activation_slope(act, zs[k])
-        grads[k] = (dz.T @ outs[k], dz.sum(axis=0))
-        upstream = dz @ w
+        if w is None:
+            upstream = dz
+        else:
+            grads[k] = (dz.T @ outs[k], dz.sum(axis=0))
+            upstream = dz @ w
     return grads, float((losses * row_weight).sum())
 
 
@@ -177,14 +180,21 @@ def flatten(layers_or_grads) -> np.ndarray:
     parts = []
     for item in layers_or_grads:
         w, b = item[0], item[1]
+        if w is None:
+            continue
         parts.append(w.ravel())
         parts.append(b.ravel())
     return np.concatenate(parts) if parts else np.zeros(0)
 
 
-def unflatten(vector: np.ndarray, shapes: list[tuple[int, int]]) -> list[tuple[np.ndarray, np.ndarray]]:
+def unflatten(vector: np.ndarray, shapes: list[tuple[int, int] | None]) -> list[tuple]:
+    """Weights and biases of every layer; a layer without a shape has none."""
     out, at = [], 0
-    for outputs, inputs in shapes:
+    for shape in shapes:
+        if shape is None:
+            out.append((None, None))
+            continue
+        outputs, inputs = shape
         w = vector[at : at + outputs * inputs].reshape(outputs, inputs)
         at += outputs * inputs
         b = vector[at : at + outputs]
@@ -193,11 +203,15 @@ def unflatten(vector: np.ndarray, shapes: list[tuple[int, int]]) -> list[tuple[n
     return out
 
 
-def glorot_uniform(shapes: list[tuple[int, int]], seed: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Weights uniform within ``sqrt(6 / (inputs + outputs))`` of zero, biases 0."""
+def glorot_uniform(shapes: list[tuple[int, int] | None], seed: int) -> list[tuple]:
+    """Weights uniform within ``sqrt(6 / (inputs + outputs))`` of zero, biases 0; none for a layer without a shape."""
     rng = np.random.default_rng(seed)
     out = []
-    for outputs, inputs in shapes:
+    for shape in shapes:
+        if shape is None:
+            out.append((None, None))
+            continue
+        outputs, inputs = shape
         limit = np.sqrt(6.0 / (inputs + outputs))
         out.append((rng.uniform(-limit, limit, size=(outputs, inputs)), np.zeros(outputs)))
     return out

@@ -48,13 +48,13 @@ WEIGHT_ROW_SCHEMA = "model_id int, layer int, unit int, activation string, bias
 
 @dataclass
 class Network:
-    """A dense network: ``layers[k] = (W, b, activation)`` with ``W`` of shape ``(outputs, inputs)``."""
+    """A network: ``layers[k] = (W, b, activation)`` with ``W`` of shape ``(outputs, inputs)``, or None to activate only."""
 
     layers: list[nm.Layer]
 
     @property
-    def shapes(self) -> list[tuple[int, int]]:
-        return [w.shape for w, _, _ in self.layers]
+    def shapes(self) -> list[tuple[int, int] | None]:
+        return [None if w is None else w.shape for w, _, _ in self.layers]
 
     @property
     def activations(self) -> list[nm.Activation]:
@@ -76,6 +76,16 @@ class Network:
         parts = nm.glorot_uniform(shapes, seed)
         return Network([(w, b, act) for (w, b), (_, act) in zip(parts, layers)])
 
+    @staticmethod
+    def of_steps(inputs: int, steps: list[int | str], seed: int) -> Network:
+        """A network of single steps in any order: a number is a dense layer of so many units, a name an activation."""
+        shapes: list[tuple[int, int] | None] = []
+        for step in steps:
+            shapes.append(None if isinstance(step, str) else (step, inputs))
+            inputs = inputs if isinstance(step, str) else step
+        parts = nm.glorot_uniform(shapes, seed)
+        return Network([(w, b, step if w is None else "linear") for (w, b), step in zip(parts, steps, strict=True)])
+
 
 # ------------------------------------------------------------ weight tables
 
@@ -89,7 +99,7 @@ def load_networks(
     it is collected.  ``functions`` gives the activations of own making by the names they were saved under.
     """
     rows = weights.dropDuplicates(["model_id", "layer", "unit"])
-    size = rows.agg(F.sum(F.size("weights") + F.lit(1)).alias("p")).first()["p"] or 0
+    size = rows.agg(F.sum(F.size("weights") + F.lit(1)).alias("p")).first()["p"] or 0  # steps without weights add none
     if size > max_parameters:
         raise ValueError(f"stored networks hold {size} parameters, above the limit of {max_parameters}")
     collected = rows.select("model_id", "layer", "unit", "activation", "bias", "weights").collect()
@@ -101,19 +111,24 @@ def load_networks(
         built = []
         for layer in sorted(layers):
             units = sorted(layers[layer], key=lambda r: r.unit)
-            w = np.array([u.weights for u in units], dtype=float)
-            b = np.array([u.bias for u in units], dtype=float)
+            w = b = None
+            if units[0].weights is not None:
+                w = np.array([u.weights for u in units], dtype=float)
+                b = np.array([u.bias for u in units], dtype=float)
             built.append((w, b, (functions or {}).get(units[0].activation, units[0].activation)))
         networks[int(model_id)] = Network(built)
     return networks
 
 
 def network_rows(spark: SparkSession, networks: dict[int, Network]) -> DataFrame:
-    """The weight-table form of networks (one row per unit)."""
+    """The weight-table form of networks: one row per unit, or one without weights for a layer that only activates."""
     rows = []
     for model_id, net in sorted(networks.items()):
         for k, (w, b, act) in enumerate(net.layers, start=1):
             act = act.__name__ if callable(act) else act
+            if w is None:
+                rows.append((int(model_id), k, 0, act, None, None))
+                continue
             for unit in range(w.shape[0]):
                 rows.append((int(model_id), k, unit, act, float(b[unit]), [float(v) for v in w[unit]]))
     return spark.createDataFrame(rows, WEIGHT_ROW_SCHEMA)
@@ -122,7 +137,7 @@ def network_rows(spark: SparkSession, networks: dict[int, Network]) -> DataFrame
 # ------------------------------------------------------------ Arrow helpers
 
 
-def _matrix(column, width: int | None = None) -> np.ndarray:
+def matrix(column, width: int | None = None) -> np.ndarray:
     """A list<double> Arrow column of equal-length lists as a 2-D array."""
     n = len(column)
     values = column.flatten().to_numpy(zero_copy_only=False).astype(float, copy=False)
@@ -151,7 +166,7 @@ def score(features: DataFrame, networks: dict[int, Network], keep: tuple[str, ..
             n = batch.num_rows
             if not n:
                 continue
-            x = _matrix(batch.column("features"))
+            x = matrix(batch.column("features"))
             outputs = [nm.predict(net.layers, x) for net in nets.values()]
             ends = np.cumsum(np.tile([p.shape[1] for p in outputs], n))
             probability = pa.ListArray.from_arrays(
@@ -209,7 +224,7 @@ TRAINING_COLUMNS = ["member", "features", "target", "weight", "train"]
 
 
 PACKED_BLOCK_SCHEMA = (
-    "rows int, width int, outputs int, member binary, x binary, y binary, w binary, train binary, epoch binary, batch binary"
+    "rows int, width int, outputs int, member binary, x binary, y binary, w binary, train binary, batch binary"
 )
 
 
@@ -228,16 +243,16 @@ def _pack_batches(batches: Iterator) -> Iterator:
         n = batch.num_rows
         if n == 0:
             continue
-        x = _matrix(batch.column("features"))
-        y = _matrix(batch.column("target"))
+        x = matrix(batch.column("features"))
+        y = matrix(batch.column("target"))
         buffers = [
             column(batch, "member", np.int64), x, y, column(batch, "weight", np.float64),
-            column(batch, "train", np.bool_), column(batch, "epoch", np.int64), column(batch, "batch", np.int64),
+            column(batch, "train", np.bool_), column(batch, "batch", np.int64),
         ]
         yield pa.RecordBatch.from_arrays(
             [pa.array([n], pa.int32()), pa.array([x.shape[1]], pa.int32()), pa.array([y.shape[1]], pa.int32())]
             + [pa.array([np.ascontiguousarray(b).tobytes()], pa.binary()) for b in buffers],
-            names=["rows", "width", "outputs", "member", "x", "y", "w", "train", "epoch", "batch"],
+            names=["rows", "width", "outputs", "member", "x", "y", "w", "train", "batch"],
         )
 
 
@@ -249,20 +264,15 @@ def _unpack_block(row) -> dict:
         "y": np.frombuffer(row["y"], dtype=np.float64).reshape(n, outputs),
         "w": np.frombuffer(row["w"], dtype=np.float64),
         "train": np.frombuffer(row["train"], dtype=np.bool_),
-        "epoch": np.frombuffer(row["epoch"], dtype=np.int64),
         "batch": np.frombuffer(row["batch"], dtype=np.int64),
     }
 
 
-def _block_sums(block: dict, nets: dict[int, Network], sizes: dict[int, int], loss: nm.Loss, with_gradient: bool,
-                select: tuple[int, int] | None) -> dict[int, np.ndarray]:
+def _block_sums(block: dict, nets: dict[int, Network], sizes: dict[int, int], loss: nm.Loss, with_gradient: bool) -> dict[int, np.ndarray]:
     """Per member: summed weighted gradient, then train loss, train weight, eval loss, eval weight."""
     out: dict[int, np.ndarray] = {}
-    chosen = np.ones(len(block["member"]), dtype=bool)
-    if select is not None:
-        chosen = (block["epoch"] == select[0]) & (block["batch"] == select[1])
     for m, net in nets.items():
-        rows = chosen & ((block["member"] == m) | (block["member"] == EVERY_NETWORK))
+        rows = (block["member"] == m) | (block["member"] == EVERY_NETWORK)
         if not rows.any():
             continue
         total = np.zeros(sizes[m] + 4)
@@ -305,31 +315,22 @@ class TrainingBlocks:
     written below the checkpoint folder, so a lost block is rebuilt from that
     shared copy.
 
-    ``data`` holds ``member, features, target, weight, train`` and optionally
-    ``epoch`` and ``batch`` (for mini-batch passes).
+    ``data`` holds ``member, features, target, weight, train``.
     """
 
     def __init__(self, data: DataFrame, name: str = "training"):
         spark = data.sparkSession
         ship_package(spark)
-        columns = TRAINING_COLUMNS + [c for c in ("epoch", "batch") if c in data.columns]
         self.path = scratch_path(spark, name)
-        stored = persist_training_table(data.select(*columns), self.path)
+        stored = persist_training_table(data.select(*TRAINING_COLUMNS), self.path)
         packed = stored.mapInArrow(_pack_batches, PACKED_BLOCK_SCHEMA)
         self.blocks = packed.rdd.map(_unpack_block).cache()
         self.has_eval = stored.filter(~F.col("train")).limit(1).count() > 0
-        # Batches of an epoch are numbered 0..k-1, so one row per epoch describes them all.
-        self.last_batch = (
-            {r[0]: r[1] for r in stored.filter(F.col("train")).groupBy("epoch").agg(F.max("batch")).collect()}
-            if "batch" in columns
-            else {}
-        )
 
-    def gradient_pass(self, networks: dict[int, Network], loss: nm.Loss, with_gradient: bool = True,
-                      select: tuple[int, int] | None = None) -> dict[int, PassResult]:
+    def gradient_pass(self, networks: dict[int, Network], loss: nm.Loss, with_gradient: bool = True) -> dict[int, PassResult]:
         nets = {int(k): v for k, v in networks.items()}
         sizes = {k: v.vector().size for k, v in nets.items()}
-        partial = self.blocks.map(lambda blk: _block_sums(blk, nets, sizes, loss, with_gradient, select))
+        partial = self.blocks.map(lambda blk: _block_sums(blk, nets, sizes, loss, with_gradient))
         totals = partial.treeAggregate({}, _merge_sums, _merge_sums, depth=2)
         results = {m: PassResult(np.zeros(sizes[m]), 0.0, 0.0, 0.0, 0.0) for m in nets}
         for m, v in totals.items():
@@ -480,36 +481,112 @@ class DenseNetworkTrainer:
         return spark.createDataFrame(rows, "epoch int, loss double, val_loss double")
 
 
+def _descend(blocks: Iterator, network: Network, alpha: float, loss: nm.Loss, shuffle: tuple[int, list[int]] | None) -> tuple:
+    """Updates for all batches of a partition in a row: the new weights, the summed loss before each update, the rows' weight.
+
+    Batches are those stored with the rows, in their order, or with ``shuffle`` (a size and a seed) drawn anew.
+    """
+    held = list(blocks)
+    x, y, w, batch = (np.concatenate([block[name] for block in held]) for name in ("x", "y", "w", "batch"))
+    if shuffle:
+        order = np.random.default_rng(shuffle[1]).permutation(len(x))
+        cuts = np.append(np.arange(0, len(x), shuffle[0]), len(x))
+    else:
+        order = np.argsort(batch, kind="stable")
+        cuts = np.append(np.unique(batch[order], return_index=True)[1], len(x))
+    x, y, w, total = x[order], y[order], w[order], 0.0
+    for first, end in zip(cuts[:-1], cuts[1:]):
+        grads, loss_sum = nm.gradients(network.layers, x[first:end], y[first:end], w[first:end], loss)
+        total += loss_sum
+        if (weight := w[first:end].sum()) > 0:
+            network = network.with_vector(network.vector() - alpha * nm.flatten(grads) / weight)
+    return network.vector(), total, float(w.sum())
+
+
+def _summed(blocks: Iterator, network: Network, loss: nm.Loss) -> tuple:
+    """Summed gradient, loss and row weight of a part of one batch."""
+    gradient, total, weight = np.zeros(network.vector().size), 0.0, 0.0
+    for block in blocks:
+        grads, loss_sum = nm.gradients(network.layers, block["x"], block["y"], block["w"], loss)
+        gradient, total, weight = gradient + nm.flatten(grads), total + loss_sum, weight + float(block["w"].sum())
+    return gradient, total, weight
+
+
 def fit_minibatch(
     data: DataFrame,
     network: Network,
     epochs: int,
     alpha: float,
     loss: nm.Loss = "categorical_crossentropy",
+    partition_rows: int = TRAINING_ROWS_PER_PARTITION,
 ) -> tuple[Network, list[tuple[int, float, float | None]]]:
-    """One update per shuffled batch, batches in order; one small job per batch.
+    """One update per batch, batches in order; an update reads the rows of its own batch only.
 
     ``data`` is a training table with ``epoch`` and ``batch`` on its training
     rows (evaluation rows carry ``train`` false and are scored after each
     epoch).  The epoch loss is the mean over all training rows of the loss
     each row had in its batch before that batch's update.
+
+    Rows are stored by batch, about ``partition_rows`` to a partition.  Small batches share a partition,
+    and one task takes the updates of all of them in a row.  A batch above that size has partitions of
+    its own, whose summed gradients make up one update.
     """
-    blocks = TrainingBlocks(data, "minibatch")
+    spark = data.sparkSession
+    ship_package(spark)
+    path = scratch_path(spark, "batches")
+    data.filter("train").select("epoch", "batch", "features", "target", "weight").write.partitionBy("epoch").parquet(path)
+    stored = spark.read.parquet(path)
+    sizes = {r.epoch: (r.batches, r.n) for r in stored.groupBy("epoch").agg((F.max("batch") + 1).alias("batches"), F.count("*").alias("n")).collect()}
+    held_out = data.filter("NOT train").drop("epoch", "batch")
+    judged = None if held_out.isEmpty() else TrainingBlocks(held_out, "held-out")
     history = []
     for epoch in range(1, epochs + 1):
-        loss_total, weight_total = 0.0, 0.0
-        for b in range(blocks.last_batch.get(epoch, -1) + 1):
-            r = blocks.gradient_pass({1: network}, loss, select=(epoch, b))[1]
-            loss_total += r.train_loss
-            weight_total += r.train_weight
-            if r.train_weight > 0:
-                network = network.with_vector(network.vector() - alpha * r.gradient / r.train_weight)
-        val = evaluation_loss(blocks, {1: network}, loss)[1] if blocks.has_eval else None
-        history.append((epoch, _mean(loss_total, weight_total), val))
-    blocks.unpersist()
+        batches, n = sizes.get(epoch, (0, 0))
+        size = max(1, n // max(batches, 1))
+        together, apart = max(1, partition_rows // size), math.ceil(size / partition_rows)
+        partitions = math.ceil(batches / together) * apart
+        place = F.floor(F.col("batch") / together) * apart + F.monotonically_increasing_id() % apart
+        rows = stored.filter(F.col("epoch") == epoch).withColumn("place", place.cast("int"))
+        packed = rows.repartitionById(max(1, partitions), "place").mapInArrow(_pack_batches, PACKED_BLOCK_SCHEMA)
+        blocks, total, weight = packed.rdd.map(_unpack_block), 0.0, 0.0
+        for first in range(0, partitions, apart):
+            now = network
+            if apart == 1:
+                vector, lost, held = spark.sparkContext.runJob(blocks, lambda part: [_descend(part, now, alpha, loss, None)], [first])[0]
+                network = network.with_vector(vector)
+            else:
+                sums = spark.sparkContext.runJob(blocks, lambda part: [_summed(part, now, loss)], list(range(first, first + apart)))
+                gradient, lost, held = (sum(values) for values in zip(*sums, strict=True))
+                network = network.with_vector(network.vector() - alpha * gradient / held) if held > 0 else network
+            total, weight = total + lost, weight + held
+        history.append((epoch, _mean(total, weight), evaluation_loss(judged, {1: network}, loss)[1] if judged else None))
+    if judged:
+        judged.unpersist()
+    remove_scratch(path)
     return network, history
 
 
+def fit_shuffled(
+    data: DataFrame, network: Network, epochs: int, alpha: float, loss: nm.Loss, batch_size: int = 32, seed: int = 42
+) -> tuple[Network, list[float]]:
+    """Mini-batches drawn anew in every epoch inside the stored partitions; also the mean loss of each epoch.
+
+    Partitions take their turn in an order drawn for the epoch, and a task takes all updates of one.
+    """
+    blocks = TrainingBlocks(data, "shuffled")
+    partitions, losses = blocks.blocks.getNumPartitions(), []
+    filled = [i for i, n in enumerate(blocks.blocks.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()) if n]
+    for epoch in range(epochs):
+        total = weight = 0.0
+        for part in np.random.default_rng([seed, epoch]).permutation(filled).tolist():
+            now, drawn = network, (batch_size, [seed, epoch, part, partitions])
+            vector, lost, held = data.sparkSession.sparkContext.runJob(blocks.blocks, lambda rows: [_descend(rows, now, alpha, loss, drawn)], [part])[0]
+            network, total, weight = network.with_vector(vector), total + lost, weight + held
+        losses.append(_mean(total, weight))
+    blocks.unpersist()
+    return network, losses
+
+
 __all__ = [
     "Network",
     "DenseNetworkTrainer",
@@ -519,6 +596,7 @@ __all__ = [
     "evaluation_loss",
     "fit_full_batch",
     "fit_minibatch",
+    "fit_shuffled",
     "gradient_pass",
     "load_networks",
     "network_rows",
@@ -538,7 +616,7 @@ def dense_projection(features: DataFrame, network: Network, layer: int = 1) -> D
 
         for batch in batches:
             ids = batch.column("id").to_numpy(zero_copy_only=False)
-            z = _matrix(batch.column("features")) @ w.T + b if len(ids) else np.zeros((0, w.shape[0]))
+            z = matrix(batch.column("features")) @ w.T + b if len(ids) else np.zeros((0, w.shape[0]))
             offsets = np.arange(0, (len(ids) + 1) * w.shape[0], w.shape[0], dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(z.ravel(), pa.float64()))],

@@ -14,8 +14,8 @@ PERCEPTRON_EPOCHS = 1000
 NEURON_EPOCHS, NEURON_ALPHA = 800, 0.001
 SVM_EPOCHS, SVM_ALPHA = 100, 0.5
 LOGISTIC_EPOCHS, LOGISTIC_ALPHA = 100, 2.0
-# Epochs of each gradient-trained model in the side-by-side comparison.
-COMPARISON_EPOCHS = 50
+# Epochs of the softmax network in the side-by-side comparison.
+NETWORK_EPOCHS = 50
 
 
 def binary_segments(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
@@ -89,9 +89,9 @@ def linear_model_comparison(spark: SparkSession, tables_dir: str, seed: int = 42
         )
 
     p = linear.fit_perceptron(binary, "y", PERCEPTRON_EPOCHS)
-    n = linear.fit_neuron(binary, "y", "tanh", "mean_squared_error", COMPARISON_EPOCHS, 0.1)
-    s = linear.fit_neuron(binary, "y", "linear", "hinge", COMPARISON_EPOCHS, SVM_ALPHA)
-    lg = linear.fit_logistic(binary, "label", COMPARISON_EPOCHS, LOGISTIC_ALPHA)
+    n = linear.fit_neuron(binary, "y", "tanh", "mean_squared_error", NEURON_EPOCHS, NEURON_ALPHA)
+    s = linear.fit_neuron(binary, "y", "linear", "hinge", SVM_EPOCHS, SVM_ALPHA)
+    lg = linear.fit_logistic(binary, "label", LOGISTIC_EPOCHS, LOGISTIC_ALPHA)
     ls = linear.fit_least_squares(four.withColumn("target", F.col("label").cast("double")), "target")
     parts = [
         scored("perceptron", binary, p["bias"], p["weights"], "sign"),
@@ -106,7 +106,7 @@ def linear_model_comparison(spark: SparkSession, tables_dir: str, seed: int = 42
         F.lit(1.0).alias("weight"), F.lit(True).alias("train"),
     )
     net = nw.Network.initial(2, [(16, "tanh"), (4, "softmax")], seed)
-    fitted, _ = nw.fit_full_batch(rows, {1: net}, COMPARISON_EPOCHS, 1.0)
+    fitted, _ = nw.fit_full_batch(rows, {1: net}, NETWORK_EPOCHS, 1.0)
     probs = nw.predict(four, fitted, keep=("features", "label"))
     parts.append(
         probs.select(

@@ -18,6 +18,7 @@ from strandline.functions.network_math import Activation, Loss
 from strandline.operators import evaluation as ev
 from strandline.operators import sampling
 from strandline.operators import network as nw
+from strandline.operators.estimators import DenseNetwork, DenseNetworkModel
 from strandline.plans import digits
 from strandline.session import read_table, scratch_path
 
@@ -221,8 +222,15 @@ def train_with_own_functions(
 
 
 def fit_network_minibatch(
-    spark: SparkSession, tables_dir: str, epochs: int = 3, batch_size: int = 32, alpha: float = 0.3, seed: int = 42
+    spark: SparkSession,
+    tables_dir: str,
+    epochs: int = 3,
+    batch_size: int = 32,
+    alpha: float = 0.3,
+    seed: int = 42,
+    save_to: str | None = None,
 ) -> DataFrame:
+    """Train the preset network with one update per shuffled batch, save its weights and print where they are."""
     data = split_training_table(spark, tables_dir, seed=seed)
     train = data.filter(F.col("train"))
     batches = sampling.shuffled_batches(train.select("id"), batch_size, epochs, seed)
@@ -230,10 +238,28 @@ def fit_network_minibatch(
         data.filter(~F.col("train")).select(*data.columns, F.lit(None).cast("int").alias("epoch"), F.lit(None).cast("int").alias("batch"))
     )
     network = nw.Network.initial(nw.PRESET_INPUTS, nw.PRESET_LAYERS, seed)
-    _, history = nw.fit_minibatch(batched, network, epochs, alpha)
+    network, history = nw.fit_minibatch(batched, network, epochs, alpha)
+    print(f"Fitted network: {nw.save_networks(spark, {1: network}, save_to)}")
     return spark.createDataFrame(history, "epoch int, loss double, val_loss double")
 
 
+#: Steps of a small network for a curve over two features.
+CURVE_STEPS = [20, "tanh", 10, "tanh", 1, "linear"]
+
+
+def predict_held_out(rows: DataFrame, steps: list[int | str] | None = None, epochs: int = 200, alpha: float = 0.05, save_to: str | None = None) -> DataFrame:
+    """Learn real-valued targets from the train rows, save the model, and predict the test rows with the loaded copy.
+
+    ``rows`` holds ``id, features, target, split``.  Returns ``id, target, prediction`` of the test rows; the model's
+    place is printed, and the loss of every epoch is saved with it.
+    """
+    network = DenseNetwork(steps=steps or CURVE_STEPS, loss="squared", batchSize=16, maxIter=epochs, stepSize=alpha, labelCol="target")
+    path = save_to or scratch_path(rows.sparkSession, "regression")
+    network.fit(rows.filter("split = 'train'")).save(path)
+    print(f"Fitted network: {path}")
+    return DenseNetworkModel.load(path).transform(rows.filter("split = 'test'")).select("id", "target", "prediction")
+
+
 def train_bagged_members(
     spark: SparkSession, tables_dir: str, bags: DataFrame, epochs: int = BAGGED_EPOCHS, alpha: float = BAGGED_ALPHA, seed: int = 42
 ) -> dict[int, nw.Network]:

@@ -196,3 +196,51 @@ def test_out_of_bag_rows_were_never_drawn(spark, odd):
     assert {m: r.n_rows for m, r in found.items() if m} == {m: len(train - ids) for m, ids in drawn.items()}
     assert found[0].n_rows == len(train - set.intersection(*drawn.values()))
     assert all(r.accuracy is None or 0 <= r.accuracy <= 1 for r in found.values())
+
+
+def test_free_steps_match_finite_differences():
+    """Activations before the first dense step, in a row, and a softmax in the middle."""
+    rng = np.random.default_rng(4)
+    net = nw.Network.of_steps(4, ["tanh", "swish", 5, "softmax", 3, 2, "sigmoid", "linear"], seed=1)
+    x, y = rng.normal(size=(7, 4)), rng.normal(size=(7, 2))
+    grads, _ = nm.gradients(net.layers, x, y, np.ones(7), "squared")
+    base, h = net.vector(), 1e-6
+    loss = lambda v: nm.loss_rows("squared", nm.predict(net.with_vector(v).layers, x), y).sum()
+    numeric = [(loss(base + h * unit) - loss(base - h * unit)) / (2 * h) for unit in np.eye(base.size)]
+    assert np.allclose(nm.flatten(grads), numeric, rtol=1e-4, atol=1e-7)
+
+
+def _batched_rows(spark, n=90, size=8, epochs=2):
+    rng = np.random.default_rng(6)
+    x, y = rng.normal(size=(n, 3)), np.eye(2)[rng.integers(0, 2, n)]
+    orders = [rng.permutation(n) for _ in range(epochs)]
+    rows = [(e + 1, k // size, x[i].tolist(), y[i].tolist(), 1.0, True) for e, order in enumerate(orders) for k, i in enumerate(order)]
+    frame = spark.createDataFrame(rows, "epoch int, batch int, features array<double>, target array<double>, weight double, train boolean")
+    return frame, x, y, [np.split(order, range(size, n, size)) for order in orders]
+
+
+@pytest.mark.parametrize("partition_rows, jobs, tasks", [(16, 6, 1), (8, 12, 1), (3, 12, 3)])
+def test_an_update_reads_only_its_batch(spark, partition_rows, jobs, tasks):
+    """The same weights as in plain NumPy, wherever batches share a partition or fill several; no update runs more tasks."""
+    data, x, y, epochs = _batched_rows(spark)
+    start = want = nw.Network.initial(3, [(4, "tanh"), (2, "softmax")], seed=3)
+    for batch in (b for epoch in epochs for b in epoch):
+        grads, _ = nm.gradients(want.layers, x[batch], y[batch], np.ones(len(batch)), "categorical_crossentropy")
+        want = want.with_vector(want.vector() - 0.5 * nm.flatten(grads) / len(batch))
+    group = f"updates-{partition_rows}"
+    spark.sparkContext.setJobGroup(group, group)
+    got, history = nw.fit_minibatch(data, start, 2, 0.5, partition_rows=partition_rows)
+    spark.sparkContext.setJobGroup("", "")
+    assert np.allclose(got.vector(), want.vector()) and [h[0] for h in history] == [1, 2]
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(j).stageIds]
+    updates = [s.numTasks for s in stages if s and s.name.startswith("runJob") and s.numCompletedTasks]
+    assert len(updates) == 2 * jobs and set(updates) == {tasks}
+
+
+def test_minibatch_network_is_saved_and_right(spark, sf001, tmp_path):
+    plans.fit_network_minibatch(spark, sf001, save_to=str(tmp_path / "net"))
+    network = nw.load_networks(spark.read.parquet(str(tmp_path / "net")))
+    test = digits.train_test_split(spark, sf001).filter("split = 'test'")
+    scored = nw.predict(digits.features(spark, sf001, rows=test), network, keep=("label",)).collect()
+    assert np.mean([np.argmax(r.probability) == r.label for r in scored]) > 0.5

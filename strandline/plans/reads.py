@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strandline.operators import quality as q
+from strandline.operators.overlaps import merge_overlapping
 from strandline.plans.quality import VALID_RECORDS_SQL
 from strandline.session import read_table, scratch_path
 from strandline.sinks.fastq import write_fastq
@@ -124,6 +125,49 @@ def repair_read_pairs(spark: SparkSession, tables_dir: str, output_dir: str | No
     )
 
 
+def merge_read_pairs(
+    spark: SparkSession, tables_dir: str, min_overlap: int = 20, max_differences: float = 0.1, output_dir: str | None = None
+) -> DataFrame:
+    """Join the two reads of each fragment where they overlap.
+
+    Below ``output_dir``, ``reads`` holds for every library ``<library>.merged.fastq`` and, with mates at the
+    same position, the pairs that do not overlap in ``<library>_R1.unmerged.fastq`` and ``_R2.unmerged.fastq``.
+    Returns all pairs, as written to ``pairs``.
+    """
+    output_dir = output_dir or scratch_path(spark, "merged")
+    fields = ("header", "bases", "separator", "quality")
+    pairs = read_pairs(read_table(spark, tables_dir, "paired_reads"), fields).filter("r1 IS NOT NULL AND r2 IS NOT NULL")
+    merged = merge_overlapping(pairs, min_overlap, max_differences)
+    merged.write.mode("errorifexists").parquet(f"{output_dir}/pairs")
+    merged = spark.read.parquet(f"{output_dir}/pairs")
+
+    whole = F.struct(F.lit(".merged").alias("name"), F.struct("r1.record_no", "r1.header", "bases", "r1.separator", "quality").alias("read"))
+    apart = [F.struct(F.lit(f"_R{k}.unmerged").alias("name"), F.struct("r1.record_no", *(f"r{k}.{x}" for x in fields)).alias("read")) for k in (1, 2)]
+    written = merged.select("library", F.inline(F.when(F.col("overlap") > 0, F.array(whole)).otherwise(F.array(*apart))))
+    write_fastq(written.select(F.concat("library", "name", F.lit(".fastq")).alias("source_file"), "read.*"), f"{output_dir}/reads")
+    return merged.select("library", "read_id", "occurrence", "overlap", "bases", "quality")
+
+
+def overrepresented_sequences(spark: SparkSession, tables_dir: str, min_share: float = 0.001) -> DataFrame:
+    """Sequences that more than ``min_share`` of a file's valid reads have, and at least two.
+
+    Reads are counted by a hash of their bases first.  Only those whose hash is frequent enough, fewer than
+    1 / ``min_share`` different ones a file, are then counted by the bases themselves.
+    """
+    capitals = F.translate("bases", "acgtn", "ACGTN")
+    reads = q.valid_records(read_table(spark, tables_dir, "paired_reads"), distinct=False).withColumn("sequence", F.xxhash64(capitals))
+    # A stored copy of a record agrees in everything, another record differs in its number or content.
+    copy = F.xxhash64("read_id", "bases", "quality")
+    distinct = reads.select("source_file", "record_no", "sequence", copy.alias("copy")).distinct()
+    counts = distinct.groupBy("source_file", "sequence").agg(F.count("*").alias("n"))
+    totals = counts.groupBy("source_file").agg(F.sum("n").alias("total"))
+    often = (F.col("n") > 1) & (F.col("n") / F.col("total") > min_share)
+    frequent = counts.filter("n > 1").join(totals, "source_file").filter(often).select("source_file", "sequence", "total")
+    found = reads.join(frequent, ["source_file", "sequence"]).select("source_file", "record_no", "read_id", "bases", "quality", "total").distinct()
+    exact = found.groupBy("source_file", capitals.alias("bases"), "total").agg(F.count("*").alias("n")).filter(often)
+    return exact.select("source_file", "bases", F.col("n").alias("n_reads"), (F.col("n") / F.col("total")).alias("share"))
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their names).
 
 RUN_SUMMARY_SQL = f"""
@@ -160,3 +204,10 @@ numbered AS (SELECT *, row_number() OVER (PARTITION BY library, first, read_id O
 SELECT library, read_id, occurrence, a.record_no AS r1_record_no, b.record_no AS r2_record_no
 FROM (FROM numbered WHERE first) AS a FULL JOIN (FROM numbered WHERE NOT first) AS b USING (library, read_id, occurrence)
 """
+
+OVERREPRESENTED_SQL = f"""
+WITH reads AS (SELECT source_file, translate(bases, 'acgtn', 'ACGTN') AS bases FROM ({VALID_RECORDS_SQL.replace("fastq_records", "paired_reads")})),
+totals AS (SELECT source_file, count(*) AS total FROM reads GROUP BY ALL)
+SELECT source_file, bases, count(*) AS n_reads, count(*) / any_value(total) AS share
+FROM reads JOIN totals USING (source_file) GROUP BY source_file, bases HAVING count(*) > 1 AND count(*) / any_value(total) > 0.001
+"""

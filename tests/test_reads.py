@@ -14,6 +14,7 @@ JOBS = [
     (reads.sequencing_run_summary, reads.RUN_SUMMARY_SQL),
     (reads.trim_fastq, reads.TRIMMED_READS_SQL),
     (reads.repair_read_pairs, reads.READ_PAIRS_SQL),
+    (reads.overrepresented_sequences, reads.OVERREPRESENTED_SQL),
 ]
 RECORD = "source_file string, record_no bigint, header string, bases string, separator string, quality string"
 
@@ -57,3 +58,46 @@ def test_mates_are_written_at_the_same_position(spark, tmp_path):
         "/l_R2.unpaired.fastq": ["@e/2"],
     }
     assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "out" / "invalid")).collect()] == [("/l_R2.fastq", 9, "header")]
+
+
+def _merged(one, two, least=20):
+    """The longest overlap by trying every length, one character at a time."""
+    bases, quality = one
+    partner = dict(zip("ACGTacgt", "TGCAtgca"))
+    other, other_quality = "".join(partner.get(x, x) for x in reversed(two[0])), two[1][::-1]
+    for n in range(min(len(bases), len(other)), least - 1, -1):
+        cut = len(bases) - n
+        if 10 * sum(a.upper() != b.upper() for a, b in zip(bases[cut:], other[:n])) <= n:
+            picked = [(a, x) if x >= y else (b, y) for a, x, b, y in zip(bases[cut:], quality[cut:], other, other_quality)]
+            return n, bases[:cut] + "".join(p[0] for p in picked) + other[n:], quality[:cut] + "".join(p[1] for p in picked) + other_quality[n:]
+    return 0, None, None
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_merged_pairs_match_a_plain_search(spark, request, tables, tmp_path):
+    folder = request.getfixturevalue(tables)
+    rows = reads.merge_read_pairs(spark, folder, output_dir=str(tmp_path / "out")).collect()
+    pairs = reads.read_pairs(spark.read.parquet(f"{folder}/paired_reads.parquet"), ("bases", "quality")).filter("r1 IS NOT NULL AND r2 IS NOT NULL")
+    want = {tuple(r[:3]): _merged(r.r1[1:], r.r2[1:]) for r in pairs.collect()}
+    assert {tuple(r[:3]): tuple(r[3:]) for r in rows} == want and len(rows) == len(want)
+    files = read_fastq_records(spark, str(tmp_path / "out" / "reads"), source=F.col("source_file")).groupBy("source_file").count().collect()
+    size = lambda ending: sum(r["count"] for r in files if r.source_file.endswith(ending))
+    apart = sum(n == 0 for n, _, _ in want.values())
+    assert (size(".merged.fastq"), size("_R1.unmerged.fastq"), size("_R2.unmerged.fastq")) == (len(want) - apart, apart, apart)
+
+
+def test_planted_overlaps_are_found(spark, tmp_path):
+    # Made-up fragments of 200 to 396 bases, read for 200 bases from both ends.
+    import random
+
+    draw = random.Random(8)
+    partner = str.maketrans("ACGT", "TGCA")
+    rows, want = [], {}
+    for i, size in enumerate(range(200, 400, 4)):
+        fragment = "".join(draw.choices("ACGT", k=size))
+        for k, read in ((1, fragment[:200]), (2, fragment.translate(partner)[::-1][:200])):
+            rows.append((f"/l_R{k}.fastq", i, f"@r{i}", read, "+", "I" * len(read)))
+        want[f"r{i}"] = (400 - size, fragment) if 400 - size >= 20 else (0, None)
+    spark.createDataFrame(rows, RECORD).write.parquet(str(tmp_path / "paired_reads.parquet"))
+    found = reads.merge_read_pairs(spark, str(tmp_path)).collect()
+    assert {r.read_id: (r.overlap, r.bases) for r in found} == want

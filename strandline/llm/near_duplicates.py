@@ -1,18 +1,20 @@
 """Groups of documents whose word shingles nearly agree.
 
-One permutation hashing gives every document 128 slots: each shingle falls into one
+One permutation hashing gives every document 256 slots: each shingle falls into one
 slot by its hash, and a slot keeps its smallest.  An empty slot borrows from the
 first filled slot in an order fixed for it (optimal densification), so short texts
-are compared as reliably as long ones.  Documents that agree in a whole band of
-slots are candidates.
+are compared as reliably as long ones.  One byte of each slot is kept, the document's
+sketch.  Documents that agree in a whole band of slots are candidates.
 
 Candidates form stars: the members of a bucket are compared with its smallest
-document on the full shingle sets.  Those that do not resemble it stay in the bucket
-and are compared with further centres, until none is left.  Two members that resemble
-one centre are not compared there, so documents that resemble a common centre by half
-the limit form a family, and families that hold several groups are compared again in
-blocks of bounded size: whole blocks of sets meet in one matrix product, and only
-links that join groups come out.
+document, by their sketches.  Those that do not resemble it stay in the bucket and are
+compared with further centres, until none is left.  Only pairs whose sketches promise a
+near duplicate are looked at again, on their full shingle sets.
+
+Two members that left a bucket through one centre were not compared with each
+other.  Where such documents have not been linked by then, those outside the centre's
+group are compared with the members around it in blocks, on the full sets, and only links
+that join groups come out.
 """
 
 from __future__ import annotations
@@ -23,18 +25,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType
+from pyspark.sql.types import BinaryType, LongType
 
 from strandline.llm import passages as ps
 from strandline.llm.texts import Windows, flat_bytes, mix
 from strandline.session import checkpoint_root, ship_package
 
-#: With 32 bands of 4 slots, a pair of similarity 0.8 shares none once in 20 million cases.
-BANDS, ROWS = 32, 4
-SLOTS = BANDS * ROWS
+#: With 64 bands of 8 slots, a pair of similarity 0.8 shares none about once in 100,000 cases, and one of 0.3 shares any in one of 250.
+BANDS, ROWS, SLOTS = 64, 8, 256
 
-#: Members of a block when the groups of a family are compared; two blocks meet in a task.
-BLOCK = 512
+#: A similarity read off two sketches misses the true one by more than this less than once in 100,000 cases.
+SLACK = 0.13
+
+#: Members of a block when the groups around a centre are compared; two blocks meet in a task.
+BLOCK = 1024
 
 #: A slice of texts holds at most 2 ** TEXT_BITS rows; shingle hashes have the other bits of a number.
 TEXT_BITS = 14
@@ -42,8 +46,10 @@ TEXT_BITS = 14
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _EMPTY = np.uint64(2**64 - 1)
-#: In row i, the rank of every slot as a lender to slot i.
-_LENDERS = np.argsort(np.argsort(mix(np.arange(SLOTS * SLOTS, dtype=np.uint64)).reshape(SLOTS, SLOTS), axis=1), axis=1)
+#: In row i, the slots that slot i borrows from, in order.
+_LENDERS = np.argsort(mix(np.arange(SLOTS * SLOTS, dtype=np.uint64)).reshape(SLOTS, SLOTS), axis=1)
+#: Slots of each band: every slot is in one of the first 32 and in one of the last 32.
+LAYOUT = np.concatenate([np.arange(SLOTS), np.argsort(mix(np.arange(SLOTS, dtype=np.uint64)))]).reshape(BANDS, ROWS)
 
 
 def lower_case_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -71,27 +77,32 @@ def shingle_sets(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slots(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The 128 slots of each set, without empty ones unless the set is empty."""
+    """The slots of each set, without empty ones unless the set is empty."""
     n = len(offsets) - 1
     table = np.full(n * SLOTS, _EMPTY)
     at = np.repeat(np.arange(n) * SLOTS, np.diff(offsets)) + (hashes % np.uint64(SLOTS)).astype(np.int64)
     np.minimum.at(table, at, hashes)
-    table = table.reshape(n, SLOTS)
-    filled = table != _EMPTY
-    for row in np.flatnonzero(filled.any(axis=1) & ~filled.all(axis=1)):
-        lenders = np.flatnonzero(filled[row])
-        chosen = lenders[_LENDERS[:, lenders].argmin(axis=1)]
-        table[row] = np.where(filled[row], table[row], table[row, chosen])
+    own = table.reshape(n, SLOTS)
+    table = own.copy()
+    row, slot = np.nonzero((own == _EMPTY) & (np.diff(offsets) > 0)[:, None])
+    for turn in range(SLOTS):
+        if not len(row):
+            break
+        lent = own[row, _LENDERS[slot, turn]]
+        table[row, slot] = lent
+        row, slot = row[lent == _EMPTY], slot[lent == _EMPTY]
     return table
 
 
-def band_keys(table: np.ndarray) -> np.ndarray:
-    """One key for each band, different between bands."""
-    rows = table.reshape(len(table), BANDS, ROWS)
-    keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), rows.shape[:2]).copy()
-    for i in range(ROWS):
-        keys = mix(keys * np.uint64(0xA0761D6478BD642F) + rows[:, :, i])
-    return keys.view(np.int64)
+def sketches(table: np.ndarray) -> np.ndarray:
+    """One byte of every slot."""
+    return (mix(table) >> np.uint64(56)).astype(np.uint8)
+
+
+def band_keys(sketch: np.ndarray) -> np.ndarray:
+    """One key for each band of each sketch, different between bands."""
+    rows = np.ascontiguousarray(sketch[:, LAYOUT]).view(np.uint64)[:, :, 0]
+    return mix(mix(rows) + np.arange(1, BANDS + 1, dtype=np.uint64)).view(np.int64)
 
 
 def _small_slices(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,20 +111,46 @@ def _small_slices(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield part.slice(start, 1 << TEXT_BITS)
 
 
+def _matrix(column: pa.Array) -> np.ndarray:
+    return flat_bytes(column)[0].reshape(len(column), SLOTS)
+
+
 def _signatures(rows: DataFrame, words: int) -> DataFrame:
-    """Set size, two hashes of the whole set, and band keys of every row."""
+    """Set size, two hashes of the whole set, and sketch of every row."""
 
     def sign(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _small_slices(parts):
             hashes, offsets = shingle_sets(part.column("text"), words)
             sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes + np.uint64(k)))]) for k in (1, 2)]
             one, two = ((x[offsets[1:]] - x[offsets[:-1]]).view(np.int64) for x in sums)
-            keys = band_keys(slots(hashes, offsets))
-            bands = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1, dtype=np.int32) * BANDS), pa.array(keys.ravel()))
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(np.diff(offsets)), pa.array(one), pa.array(two), bands], ["id", "n_shingles", "one", "two", "bands"])
+            packed = pa.array([row.tobytes() for row in sketches(slots(hashes, offsets))], pa.binary())
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(np.diff(offsets)), pa.array(one), pa.array(two), packed], ["id", "n_shingles", "one", "two", "sketch"])
 
     schema = rows.select("id").schema.add("n_shingles", LongType()).add("one", LongType()).add("two", LongType())
-    return rows.mapInArrow(sign, schema.add("bands", ArrayType(LongType())))
+    return rows.mapInArrow(sign, schema.add("sketch", BinaryType()))
+
+
+def _banded(classes: DataFrame) -> DataFrame:
+    """A row for each band of each document: ``band`` and ``id``."""
+
+    def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            keys = band_keys(_matrix(part.column("sketch")))
+            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(np.repeat(part.column("id").to_numpy(), BANDS))], ["band", "id"])
+
+    return classes.select("id", "sketch").mapInArrow(cut, "band long, id long")
+
+
+def _likeness(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Estimated similarity (``alike``) of each pair (a, b)."""
+
+    def compare(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            same = (_matrix(part.column("one")) == _matrix(part.column("two"))).mean(axis=1)
+            yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b"), pa.array(same)], ["a", "b", "alike"])
+
+    one, two = (classes.select(F.col("id").alias(x), F.col("sketch").alias(y)) for x, y in (("a", "one"), ("b", "two")))
+    return pairs.join(one, "a").join(two, "b").select("a", "b", "one", "two").mapInArrow(compare, "a long, b long, alike double")
 
 
 def _sets(rows: DataFrame, words: int) -> DataFrame:
@@ -128,40 +165,41 @@ def _sets(rows: DataFrame, words: int) -> DataFrame:
     return rows.mapInArrow(pack, rows.select("id").schema.add("shingles", BinaryType()))
 
 
-def _shared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Sizes of intersection (``both``) and union (``either``) of the full sets of each pair (a, b)."""
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets have ``percent`` of their union in common."""
 
     def compare(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            both, either = [], []
-            for one, two in zip(part.column("shingles").to_pylist(), part.column("others").to_pylist(), strict=True):
-                one, two = np.frombuffer(one, np.uint64), np.frombuffer(two, np.uint64)
-                both.append(len(np.intersect1d(one, two, assume_unique=True)))
-                either.append(len(one) + len(two) - both[-1])
-            yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b"), pa.array(both, pa.int64()), pa.array(either, pa.int64())], ["a", "b", "both", "either"])
+            keyed, sizes = [], []
+            for name in ("shingles", "others"):
+                data, at = flat_bytes(part.column(name))
+                sizes.append(np.diff(at) // 8)
+                owner = np.repeat(np.arange(part.num_rows, dtype=np.uint64), sizes[-1])
+                keyed.append((mix(np.frombuffer(data.tobytes(), np.uint64) + mix(owner + np.uint64(1))), owner))
+            common = np.isin(keyed[0][0], keyed[1][0], assume_unique=True)
+            both = np.bincount(keyed[0][1][common].astype(np.int64), minlength=part.num_rows)
+            near = pa.array(100 * both >= percent * (sizes[0] + sizes[1] - both))
+            yield part.select(["a", "b"]).filter(near)
 
     others = sets.select(F.col("id").alias("b"), F.col("shingles").alias("others"))
     joined = pairs.join(sets.withColumnRenamed("id", "a"), "a").join(others, "b")
-    return joined.select("a", "b", "shingles", "others").mapInArrow(compare, "a long, b long, both long, either long")
+    return joined.select("a", "b", "shingles", "others").mapInArrow(compare, "a long, b long")
 
 
-def _compare_in_buckets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Compare the members (``id``) of each ``band`` key with centres until all have left; see ``_shared``.
+def _compare_in_buckets(members: DataFrame, classes: DataFrame, leaves: float) -> DataFrame:
+    """Compare the members (``id``) of each ``band`` key with centres until all have left; see ``_likeness``.
 
-    A member leaves as a centre, or when it resembles one so much that any near
-    duplicate of it resembles that centre by half the limit: the two are then in
-    one family.  The number of centres doubles each round, so a bucket of unlike
-    documents takes few rounds.
+    Centres are ``a``.  A member leaves as a centre, or when it is like one by ``leaves``.  The number of centres
+    doubles each round, so a bucket of unlike documents takes few rounds.
     """
     compared, wanted = None, 1
     while True:
-        centres = members.groupBy("band", F.pmod(F.xxhash64("id"), F.lit(wanted)).alias("turn")).agg(F.min("id").alias("centre")).drop("turn")
-        met = members.join(centres, "band").select("band", "id", F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).checkpoint()
-        pairs = met.filter("a < b").select("a", "b").distinct()
-        found = _shared(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), sets).checkpoint()
+        centres = members.groupBy("band", F.pmod(F.xxhash64("id"), F.lit(wanted)).alias("turn")).agg(F.min("id").alias("a")).drop("turn")
+        met = members.join(centres, "band").select("band", F.col("id").alias("b"), "a")
+        found = _likeness(met.filter("a <> b").select("a", "b").distinct(), classes).checkpoint()
         compared = found if compared is None else compared.union(found)
-        alike = compared.filter(F.col("both") * 200 >= F.col("either") * (200 - percent)).select("a", "b")
-        gone = met.filter("a = b").select("band", "id").union(met.join(alike, ["a", "b"]).select("band", "id")).distinct()
+        near = found.filter(F.col("alike") >= leaves).select("a", "b")
+        gone = met.join(near, ["a", "b"], "left_semi").unionByName(met.filter("a = b")).select("band", F.col("b").alias("id")).distinct()
         left = members.join(gone, ["band", "id"], "left_anti").checkpoint()
         members = left.join(left.groupBy("band").count().filter("count > 1").select("band"), "band")
         if members.isEmpty():
@@ -169,51 +207,65 @@ def _compare_in_buckets(members: DataFrame, sets: DataFrame, percent: int) -> Da
         wanted *= 2
 
 
-def _common(sets: list[np.ndarray]) -> np.ndarray:
-    """Size of the intersection of every two sets."""
-    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+def _common(one: list[np.ndarray], two: list[np.ndarray]) -> np.ndarray:
+    """Size of the intersection of every set of ``one`` with every set of ``two``."""
+    sizes = [len(x) for x in (*one, *two)]
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    _, column, count = np.unique(np.concatenate([*one, *two]), return_inverse=True, return_counts=True)
     kept = count[column] > 1
     column = (np.cumsum(count > 1) - 1)[column[kept]]
     order = np.argsort(column, kind="stable")
     owner, column = owner[kept][order], column[order]
-    total, width = np.zeros((len(sets), len(sets)), np.float32), 4096
+    total, width = np.zeros((len(one), len(two)), np.float32), 4096
     for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
         i, j = np.searchsorted(column, (start, start + width))
-        held = np.zeros((len(sets), width), np.float32)
+        held = np.zeros((len(sizes), width), np.float32)
         held[owner[i:j], column[i:j] - start] = 1
-        total += held @ held.T
-    total[np.arange(len(sets)), np.arange(len(sets))] = sizes
+        total += held[: len(one)] @ held[len(one) :].T
     return total
 
 
-def _links_in_families(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between different groups (``label``) of each ``family``, block against block."""
-    sizes = members.groupBy("family").agg(F.count("*").alias("n"), (F.min("label") != F.max("label")).alias("mixed")).filter("mixed")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    placed = members.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
-    # Every two blocks of a family meet once.
-    meeting = placed.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    meeting = meeting.select("id", "label", "family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+def _links_around_centres(compared: DataFrame, labels: DataFrame, rows: DataFrame, words: int, percent: int, leaves: float) -> DataFrame:
+    """Links (a, b) between groups whose members met one centre but not each other.
+
+    If one of two near duplicates left a bucket through a centre, the other one is like that centre as well.  So
+    the members around the centres of a group (``family``) that are not in this group are compared with all that left
+    through one of them.
+    """
+    label = lambda name: labels.select(F.col("id").alias(name), F.col("label").alias(f"label_{name}"))
+    labelled = compared.filter(F.col("alike") >= percent / 200 - SLACK).join(label("a"), "a", "left").join(label("b"), "b", "left")
+    family, own = F.coalesce("label_a", "a"), F.coalesce("label_b", "b")
+    around = labelled.select(family.alias("family"), F.col("b").alias("id"), own.alias("label"), (F.col("alike") >= leaves).alias("left"))
+    around = around.groupBy("family", "id", "label").agg(F.max("left").alias("left")).withColumn("stray", F.col("family") != F.col("label")).checkpoint()
+    sizes = around.groupBy("family").agg(F.count_if("stray").alias("strays"), F.count_if("left").alias("leavers")).filter("strays > 0 AND leavers > 0")
+    blocks = [F.ceil(F.col(name) / BLOCK).cast("int") for name in ("strays", "leavers")]
+    placed = around.join(sizes, "family").checkpoint()
+    # Every block of strays meets every block of leavers once.
+    sides = []
+    for k, side in enumerate(("stray", "left")):
+        mine = F.pmod(F.xxhash64("id"), blocks[k]).cast("int")
+        place = [mine, F.explode(F.sequence(F.lit(0), blocks[1 - k] - 1))]
+        held = placed.filter(side).select("id", "label", "family", place[k].alias("x"), place[1 - k].alias("y"), F.lit(k).alias("side"))
+        sides.append(held)
+    meeting = sides[0].union(sides[1])
 
     def join_groups(table: pa.Table) -> pa.Table:
+        side = table.column("side").to_numpy()
         ids, labels = table.column("id").to_numpy(), table.column("label").to_numpy()
         held = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
-        both = _common(held)
-        size = both.diagonal()
-        linked = 100 * both.astype(np.float64) >= percent * (size[:, None].astype(np.float64) + size - both)
-        linked |= labels[:, None] == labels
-        smallest = labels
-        while True:
-            heard = np.where(linked, smallest, np.iinfo(np.int64).max).min(axis=1)
-            if (heard == smallest).all():
-                break
-            smallest = heard
-        moved = smallest != labels
-        return pa.table({"a": smallest[moved], "b": ids[moved]})
-
-    return meeting.join(sets, "id").groupBy("family", "low", "high").applyInArrow(join_groups, "a long, b long").distinct()
+        one, two = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
+        if not len(one) or not len(two):
+            return table.select(["id", "id"]).slice(0, 0).rename_columns(["a", "b"])
+        size = np.fromiter(map(len, held), np.float64, len(held))
+        both = _common([held[i] for i in one], [held[i] for i in two]).astype(np.float64)
+        linked = (100 * both >= percent * (size[one][:, None] + size[two] - both)) & (labels[one][:, None] != labels[two])
+        # One link is enough to join two groups.
+        i, j = np.nonzero(linked)
+        _, first = np.unique(np.stack([one[i], labels[two[j]]]), axis=1, return_index=True)
+        return pa.table({"a": ids[one[i[first]]], "b": ids[two[j[first]]]})
+
+    sets = _sets(rows.join(placed.select("id").distinct(), "id", "left_semi"), words)
+    return meeting.join(sets, "id").groupBy("family", "x", "y").applyInArrow(join_groups, "a long, b long").distinct()
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -251,24 +303,24 @@ def near_duplicate_groups(
     signed = _signatures(rows, words).checkpoint()
 
     # Equal sets are one class; its smallest document stands for it.
-    classes = signed.filter("n_shingles > 0").groupBy("one", "two", "n_shingles").agg(F.min(F.struct("id", "bands")).alias("first"))
+    classes = signed.filter("n_shingles > 0").groupBy("one", "two", "n_shingles").agg(F.min(F.struct("id", "sketch")).alias("first"))
     classes = classes.select("one", "two", "n_shingles", "first.*").checkpoint()
-    banded = classes.select("id", F.explode("bands").alias("band"))
+    banded = _banded(classes)
     shared = banded.groupBy("band").count().filter("count > 1").select("band")
-    members = banded.join(shared, "band").checkpoint()
-    sets = _sets(rows.join(members.select("id").distinct(), "id", "left_semi"), words).checkpoint()
-    compared = _compare_in_buckets(members, sets, percent).checkpoint()
-    links = compared.filter(F.col("both") * 100 >= F.col("either") * percent).select("a", "b")
-    labels = smallest_reachable(links)
+    # A near duplicate of a document that is like a centre by this much is like it by half the limit.
+    leaves = 1 - percent / 200 + SLACK
+    compared = _compare_in_buckets(banded.join(shared, "band").checkpoint(), classes, leaves)
 
-    families = smallest_reachable(compared.filter(F.col("both") * 200 >= F.col("either") * percent).select("a", "b"))
-    members = families.withColumnRenamed("label", "family").join(labels, "id", "left").select("id", "family", F.coalesce("label", "id").alias("label"))
-    more = _links_in_families(members, sets, percent).checkpoint()
+    likely = compared.filter(F.col("alike") >= percent / 100 - SLACK).select("a", "b").distinct().checkpoint()
+    wanted = likely.select("a").union(likely.select("b")).distinct().withColumnRenamed("a", "id")
+    links = _linked(likely, _sets(rows.join(wanted, "id", "left_semi"), words), percent).checkpoint()
+    labels = smallest_reachable(links)
+    more = _links_around_centres(compared, labels, rows, words, percent, leaves).checkpoint()
     if not more.isEmpty():
         labels = smallest_reachable(links.union(more))
 
     named = classes.join(labels, "id", "left").select("one", "two", "n_shingles", F.coalesce("label", "id").alias("component_id"))
-    found = signed.drop("bands").join(named, ["one", "two", "n_shingles"], "left").select("id", "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
+    found = signed.drop("sketch").join(named, ["one", "two", "n_shingles"], "left").select("id", "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
     null = lambda name: F.when(F.col(name) != ps.NO_ID, F.col(name))
     return found.select(null("id").alias(id_column), "n_shingles", null("component_id").alias("component_id"))
 

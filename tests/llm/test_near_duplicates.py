@@ -63,12 +63,12 @@ def test_unlike_documents_in_every_shared_bucket(spark):
     """Invented texts: two near duplicates, and for each of their bands a smaller, unlike document that has the same slots there."""
     words = [f"w{i}" for i in range(12000)]
     hashes, _ = nd.shingle_sets(pa.array(words), 1)
-    band = hashes % np.uint64(nd.SLOTS) // np.uint64(nd.ROWS)
+    inside = [np.isin(hashes % np.uint64(nd.SLOTS), band) for band in nd.LAYOUT]
     one, two = words[:800], words[40:840]
-    texts = [[w for w, b in zip(words[40:800], band[40:800], strict=True) if b == k] for k in range(nd.BANDS)]
+    texts = [[w for w, b in zip(words[40:800], band[40:800], strict=True) if b] for band in inside]
     for k, text in enumerate(texts):
-        own = slice(1000 + 300 * k, 1300 + 300 * k)
-        text += [w for w, b in zip(words[own], band[own], strict=True) if b != k]
+        own = slice(1000 + 150 * k, 1150 + 150 * k)
+        text += [w for w, b in zip(words[own], inside[k][own], strict=True) if not b]
     rows = [(i, " ".join(text)) for i, text in enumerate([*texts, one, two])]
     got = nd.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), words=1).collect()
     assert {r.doc_id: r.component_id for r in got} == {i: min(i, nd.BANDS) for i, _ in rows}

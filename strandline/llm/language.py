@@ -62,8 +62,8 @@ class Model(NamedTuple):
 
 
 def letters_only(text: Column) -> Column:
-    """Lower-cased letters with one space between words; null becomes empty."""
-    return F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}]+", " "))
+    """Lower-cased letters with one space between words; null becomes empty.  A combining mark counts with its letter only."""
+    return F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}]+\p{M}*|^\p{M}+", " "))
 
 
 def _script_table() -> np.ndarray:

@@ -3,7 +3,7 @@
 Lines are parsed down a tree of fixed depth: first by their number of words, then
 by their leading words, where a word with a digit counts as variable.  Within a
 leaf, a word that several documents have at the same place belongs to the
-template; any other word there is a field.  Lines with the same template in
+template; any other word there is a field, and so is every word with a digit.  Lines with the same template in
 several documents are boilerplate and are dropped.
 
 Leaves, words and templates are counted over all documents in three passes (see
@@ -49,7 +49,7 @@ class Lines(NamedTuple):
     owner: np.ndarray  #: row number of the text
     number: np.ndarray  #: line number in its text, from 0
     n_words: np.ndarray
-    words: np.ndarray  #: for each word of these lines a hash of leaf, place and word
+    words: np.ndarray  #: for each word of these lines a hash of leaf, place and word, or 0 with a digit in it
     first: np.ndarray  #: first word of each line in ``words``
     text_words: np.ndarray  #: words of every text, short lines included
 
@@ -59,7 +59,8 @@ def read_lines(column: pa.Array) -> Lines:
     windows, offsets = ps.word_tokens(column)
     begins, ends, _ = ps.word_bounds(data, starts)
     digits = np.concatenate([[0], np.cumsum(_IS_DIGIT[data])])
-    words = np.where(digits[ends] > digits[begins], np.uint64(1), windows.tokens)
+    numbered = digits[ends] > digits[begins]
+    words = np.where(numbered, np.uint64(1), windows.tokens)
     breaks = np.union1d(np.flatnonzero(data == 0x0A) + 1, starts[:-1])
     cut = np.append(np.searchsorted(begins, breaks), len(words))
     size = np.diff(cut)
@@ -73,6 +74,7 @@ def read_lines(column: pa.Array) -> Lines:
     at = ps.expand(cut[kept], cut[kept] + n - 1)
     place = (np.arange(len(at)) - np.repeat(first, n)).astype(np.uint64)
     keyed = mix(np.repeat(leaf, n) + mix(words[at] + place * np.uint64(0xE7037ED1A0B428DB)))
+    keyed[numbered[at]] = 0
     number = kept - np.searchsorted(breaks, starts[:-1])[owner]
     return Lines(leaf, owner, number, n, keyed, first, np.diff(offsets))
 
@@ -93,11 +95,11 @@ def _keep(lines: Lines, kept: np.ndarray) -> Lines:
     return Lines(lines.leaf[kept], lines.owner[kept], lines.number[kept], n, words, np.cumsum(n) - n, lines.text_words)
 
 
-def drop_recurring_lines(documents: DataFrame, text_column: str = "text") -> DataFrame:
+def drop_recurring_lines(documents: DataFrame, text_column: str = "text", count: bool = True) -> DataFrame:
     """Documents without their recurring lines.
 
-    Returns all columns of the input with the new text, and ``n_lines_dropped``
-    behind them.  A document that consists mostly of recurring lines is a copy of
+    Returns all columns of the input with the new text, and with ``count`` also
+    ``n_lines_dropped`` behind them.  A document that consists mostly of recurring lines is a copy of
     a document rather than a page with boilerplate; it stays as it is, for
     whole-document deduplication to judge.  Null and empty texts stay.  Repeated
     rows stay and count as one document where all their columns are equal.
@@ -138,7 +140,8 @@ def drop_recurring_lines(documents: DataFrame, text_column: str = "text") -> Dat
     def ask_words(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
         leaves = known(replies, LEAVES)
         found = [(in_leaves(part, leaves), part.column("id").to_numpy()) for part in ps.text_slices(table)]
-        return counted(WORDS, key[0].as_py(), [x.words for x, _ in found], [np.repeat(ids[x.owner], x.n_words) for x, ids in found])
+        owners = [np.repeat(ids[x.owner], x.n_words)[x.words > 0] for x, ids in found]
+        return counted(WORDS, key[0].as_py(), [x.words[x.words > 0] for x, _ in found], owners)
 
     def ask_templates(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
         leaves, words = known(replies, LEAVES), known(replies, WORDS)
@@ -178,7 +181,7 @@ def drop_recurring_lines(documents: DataFrame, text_column: str = "text") -> Dat
     both = parted.groupBy("part").cogroup(replies).applyInArrow(cut, schema)
     # ``left`` is null where nothing was cut.
     value = lambda name: F.coalesce("left", F.col("row").getField(name)) if name == text_column else F.col("row").getField(name)
-    return both.select(*(value(name).alias(name) for name in documents.columns), F.col("n").alias("n_lines_dropped"))
+    return both.select(*(value(name).alias(name) for name in documents.columns), *([F.col("n").alias("n_lines_dropped")] if count else []))
 
 
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,5 +192,5 @@ def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def without_boilerplate(documents: DataFrame) -> DataFrame:
     """Documents, with the same columns, without recurring lines; ``n_chars`` follows the text."""
-    left = drop_recurring_lines(documents).drop("n_lines_dropped")
+    left = drop_recurring_lines(documents, count=False)
     return left.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in left.columns else left

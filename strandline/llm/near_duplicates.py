@@ -204,7 +204,7 @@ def _compare_in_buckets(members: DataFrame, classes: DataFrame, leaves: float) -
         members = left.join(left.groupBy("band").count().filter("count > 1").select("band"), "band")
         if members.isEmpty():
             return compared
-        wanted *= 2
+        wanted *= 4
 
 
 def _common(one: list[np.ndarray], two: list[np.ndarray]) -> np.ndarray:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from strandline.llm import language
 
@@ -68,3 +69,9 @@ def test_labels_match_a_search_over_all_paths():
         model = language.Model(["a", "b", "c"], scores, np.ones((1, 3), bool))
         value = lambda path: sum(scores[i, x] for i, x in enumerate(path)) - language.SWITCH_PENALTY * sum(a != b for a, b in zip(path, path[1:]))
         assert abs(value(language.label_words(words, model, 1)) - max(map(value, product(range(3), repeat=4)))) < 1e-3
+
+
+def test_marks_count_with_a_letter_only(spark):
+    texts = ["\u0301", "7\u0301 \u0301\u0301!", "e\u0301t\u0301, \u0301a", "\u0301b", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").select("i", language.letters_only(F.col("text")).alias("x")).collect()
+    assert [r.x for r in sorted(rows)] == ["", "", "e\u0301t\u0301 a", "b", ""]

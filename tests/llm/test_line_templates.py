@@ -54,3 +54,12 @@ def test_all_documents(spark, sf001):
     notice = "Licensed under the Apache License, Version 2.0."
     long = [r for r in rows if notice in texts[r.doc_id] and len(texts[r.doc_id].split()) > 60]
     assert long and not any(notice in r.text.split("\n") for r in long)
+
+
+def test_rows_of_numbers_stay(spark):
+    """Made-up tables: lines of six different numbers share their shape and nothing else."""
+    draw = random.Random(1)
+    rows = [(i, "\n".join(" ".join(str(draw.randrange(10**6)) for _ in range(6)) for _ in range(2)), i) for i in range(40)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, n_lines_dropped long")
+    left = lt.without_boilerplate(documents)
+    assert left.columns == documents.columns and sorted(map(tuple, left.collect())) == rows

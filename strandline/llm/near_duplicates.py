@@ -40,6 +40,9 @@ SLACK = 0.13
 #: Members of a block when the groups around a centre are compared; two blocks meet in a task.
 BLOCK = 1024
 
+#: Rows of a partition in tables of ids.
+PARTITION_ROWS = 500_000
+
 #: A slice of texts holds at most 2 ** TEXT_BITS rows; shingle hashes have the other bits of a number.
 TEXT_BITS = 14
 
@@ -165,6 +168,12 @@ def _sets(rows: DataFrame, words: int) -> DataFrame:
     return rows.mapInArrow(pack, rows.select("id").schema.add("shingles", BinaryType()))
 
 
+def stored(table: DataFrame) -> DataFrame:
+    """A checkpoint of a table of ids, with few partitions where it is small, as each later shuffle writes files for every one."""
+    kept = table.checkpoint()
+    return kept.coalesce(kept.count() // PARTITION_ROWS + 1)
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets have ``percent`` of their union in common."""
 
@@ -196,11 +205,11 @@ def _compare_in_buckets(members: DataFrame, classes: DataFrame, leaves: float) -
     while True:
         centres = members.groupBy("band", F.pmod(F.xxhash64("id"), F.lit(wanted)).alias("turn")).agg(F.min("id").alias("a")).drop("turn")
         met = members.join(centres, "band").select("band", F.col("id").alias("b"), "a")
-        found = _likeness(met.filter("a <> b").select("a", "b").distinct(), classes).checkpoint()
+        found = stored(_likeness(met.filter("a <> b").select("a", "b").distinct(), classes))
         compared = found if compared is None else compared.union(found)
         near = found.filter(F.col("alike") >= leaves).select("a", "b")
         gone = met.join(near, ["a", "b"], "left_semi").unionByName(met.filter("a = b")).select("band", F.col("b").alias("id")).distinct()
-        left = members.join(gone, ["band", "id"], "left_anti").checkpoint()
+        left = stored(members.join(gone, ["band", "id"], "left_anti"))
         members = left.join(left.groupBy("band").count().filter("count > 1").select("band"), "band")
         if members.isEmpty():
             return compared
@@ -236,10 +245,11 @@ def _links_around_centres(compared: DataFrame, labels: DataFrame, rows: DataFram
     labelled = compared.filter(F.col("alike") >= percent / 200 - SLACK).join(label("a"), "a", "left").join(label("b"), "b", "left")
     family, own = F.coalesce("label_a", "a"), F.coalesce("label_b", "b")
     around = labelled.select(family.alias("family"), F.col("b").alias("id"), own.alias("label"), (F.col("alike") >= leaves).alias("left"))
-    around = around.groupBy("family", "id", "label").agg(F.max("left").alias("left")).withColumn("stray", F.col("family") != F.col("label")).checkpoint()
+    around = around.groupBy("family", "id", "label").agg(F.max("left").alias("left")).withColumn("stray", F.col("family") != F.col("label"))
+    around = stored(around)
     sizes = around.groupBy("family").agg(F.count_if("stray").alias("strays"), F.count_if("left").alias("leavers")).filter("strays > 0 AND leavers > 0")
     blocks = [F.ceil(F.col(name) / BLOCK).cast("int") for name in ("strays", "leavers")]
-    placed = around.join(sizes, "family").checkpoint()
+    placed = stored(around.join(sizes, "family"))
     # Every block of strays meets every block of leavers once.
     sides = []
     for k, side in enumerate(("stray", "left")):
@@ -274,13 +284,13 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     Labels move along links and then jump to the label of the label, so long
     chains take few rounds.  Each round is checkpointed.
     """
-    both = links.union(links.select("b", "a")).distinct().checkpoint()
-    labels = both.groupBy(F.col("a").alias("id")).agg(F.least(F.col("id"), F.min("b")).alias("label")).checkpoint()
+    both = stored(links.union(links.select("b", "a")).distinct())
+    labels = stored(both.groupBy(F.col("a").alias("id")).agg(F.least(F.col("id"), F.min("b")).alias("label")))
     while True:
         heard = both.join(labels, F.col("b") == F.col("id")).groupBy("a").agg(F.min("label").alias("heard"))
         nearer = labels.join(heard, F.col("id") == F.col("a")).select("id", F.col("label").alias("old"), F.least("label", "heard").alias("near"))
         jump = labels.select(F.col("id").alias("near"), F.col("label").alias("far"))
-        moved = nearer.join(jump, "near").select("id", "old", F.least("near", "far").alias("label")).checkpoint()
+        moved = stored(nearer.join(jump, "near").select("id", "old", F.least("near", "far").alias("label")))
         labels = moved.select("id", "label")
         if moved.filter("label < old").isEmpty():
             return labels
@@ -309,13 +319,16 @@ def near_duplicate_groups(
     shared = banded.groupBy("band").count().filter("count > 1").select("band")
     # A near duplicate of a document that is like a centre by this much is like it by half the limit.
     leaves = 1 - percent / 200 + SLACK
-    compared = _compare_in_buckets(banded.join(shared, "band").checkpoint(), classes, leaves)
+    compared = _compare_in_buckets(stored(banded.join(shared, "band")), classes, leaves)
 
-    likely = compared.filter(F.col("alike") >= percent / 100 - SLACK).select("a", "b").distinct().checkpoint()
+    likely = compared.filter(F.col("alike") >= percent / 100 - SLACK).select("a", "b").distinct()
+    likely = stored(likely)
     wanted = likely.select("a").union(likely.select("b")).distinct().withColumnRenamed("a", "id")
-    links = _linked(likely, _sets(rows.join(wanted, "id", "left_semi"), words), percent).checkpoint()
+    links = _linked(likely, _sets(rows.join(wanted, "id", "left_semi"), words), percent)
+    links = stored(links)
     labels = smallest_reachable(links)
-    more = _links_around_centres(compared, labels, rows, words, percent, leaves).checkpoint()
+    more = _links_around_centres(compared, labels, rows, words, percent, leaves)
+    more = stored(more)
     if not more.isEmpty():
         labels = smallest_reachable(links.union(more))
 

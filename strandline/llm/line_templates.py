@@ -1,187 +1,189 @@
-"""Lines that recur across documents, also where a field in them varies.
+"""Lines that recur across documents, also where fields in them vary.
 
 Lines are parsed down a tree of fixed depth: first by their number of words, then
 by their leading words, where a word with a digit counts as variable.  Within a
-leaf, a word that several documents have at the same place belongs to the
-template; any other word there is a field, and so is every word with a digit.  Lines with the same template in
-several documents are boilerplate and are dropped.
-
-Leaves, words and templates are counted over all documents in three passes (see
-``passages``).  Each part sends a key once, with the number of its documents that
-have it, so neither a frequent line nor a frequent leaf has to fit in one task.
+leaf, each place of a line is judged by how many lines have the same word there.
+Most words of a notice are as frequent as the notice itself, while the values of its
+fields are rarer; so a line's template is made of the words that are at least as
+frequent as the rarest of its most frequent 60%.  This compares words of one line only:
+it does not depend on the size of the leaf, and it tells apart several templates in one leaf.
+
+A line is boilerplate if the same line, or its template, is in several documents.
+Spark counts lines, words and templates as plain rows.  Only leaves with different
+lines need their words counted, and each different line is looked at once, however
+many documents have it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType
+from pyspark.sql.types import StringType
 
 from strandline.llm import passages as ps
 from strandline.llm.texts import flat_bytes, mix
-from strandline.session import ship_package
+from strandline.session import scratch_path, ship_package
 
 #: Leading words that pick a leaf.
 DEPTH = 3
 
-#: Shorter lines are too ordinary to be templates.
+#: Lines with fewer words have no template; they must recur as they are, in more documents.
 LEAST_WORDS = 5
 
-#: A leaf, a fixed word and a template recur in at least this many documents.
-LEAST_DOCUMENTS = 3
+#: A line or template recurs in at least this many documents, a short line in the second number.
+LEAST_DOCUMENTS, LEAST_FOR_SHORT = 3, 20
 
-#: Least share of a template's words that must be the same in every line.
+#: Least share of a line's words that are fixed; as many must be free of digits.
 FIXED_SHARE = 0.6
 
-LEAVES, WORDS, TEMPLATES = 1, 2, 3
-
-_IS_DIGIT = np.isin(np.arange(256), range(0x30, 0x3A))
+#: A document with this share of its words in recurring lines is a copy of others, not a page with boilerplate.
+COPIED_SHARE = 0.8
 
 
 class Lines(NamedTuple):
-    """Lines of several texts that are long enough to be templates."""
+    """Lines of several texts with two words or more that are not mostly numbers."""
 
-    leaf: np.ndarray
     owner: np.ndarray  #: row number of the text
     number: np.ndarray  #: line number in its text, from 0
     n_words: np.ndarray
+    leaf: np.ndarray
+    line: np.ndarray  #: a hash of the whole line, white space aside
+    new: np.ndarray  #: whether the line is the first of its kind in its text
     words: np.ndarray  #: for each word of these lines a hash of leaf, place and word, or 0 with a digit in it
-    first: np.ndarray  #: first word of each line in ``words``
-    text_words: np.ndarray  #: words of every text, short lines included
+    text_words: np.ndarray  #: words of every text, all lines included
 
 
 def read_lines(column: pa.Array) -> Lines:
     data, starts = flat_bytes(column)
     windows, offsets = ps.word_tokens(column)
     begins, ends, _ = ps.word_bounds(data, starts)
-    digits = np.concatenate([[0], np.cumsum(_IS_DIGIT[data])])
+    digits = np.concatenate([[0], np.cumsum(np.isin(data, np.arange(0x30, 0x3A)))])
     numbered = digits[ends] > digits[begins]
-    words = np.where(numbered, np.uint64(1), windows.tokens)
     breaks = np.union1d(np.flatnonzero(data == 0x0A) + 1, starts[:-1])
-    cut = np.append(np.searchsorted(begins, breaks), len(words))
+    cut = np.append(np.searchsorted(begins, breaks), len(begins))
     size = np.diff(cut)
-    kept = np.flatnonzero(size >= LEAST_WORDS)
+    numbers = np.diff(np.concatenate([[0], np.cumsum(numbered)])[cut])
+    kept = np.flatnonzero((size > 1) & (size - numbers >= FIXED_SHARE * size))
     owner = np.searchsorted(starts, breaks[kept], side="right") - 1
-    leaf = mix(size[kept].astype(np.uint64))
+    first, n = cut[kept], size[kept]
+
+    words = np.where(numbered, np.uint64(1), windows.tokens)
+    leaf = mix(n.astype(np.uint64))
     for i in range(DEPTH):
-        leaf = mix(leaf * np.uint64(0xA0761D6478BD642F) + words[cut[kept] + i])
-    n = size[kept]
-    first = np.cumsum(n) - n
-    at = ps.expand(cut[kept], cut[kept] + n - 1)
-    place = (np.arange(len(at)) - np.repeat(first, n)).astype(np.uint64)
+        leaf = mix(leaf * np.uint64(0xA0761D6478BD642F) + np.where(i < n, words[np.minimum(first + i, first + n - 1)], np.uint64(0)))
+    at = ps.expand(first, first + n - 1)
+    place = (at - np.repeat(first, n)).astype(np.uint64)
     keyed = mix(np.repeat(leaf, n) + mix(words[at] + place * np.uint64(0xE7037ED1A0B428DB)))
     keyed[numbered[at]] = 0
-    number = kept - np.searchsorted(breaks, starts[:-1])[owner]
-    return Lines(leaf, owner, number, n, keyed, first, np.diff(offsets))
+
+    line = mix(windows.between(first, first + n) + n.astype(np.uint64))
+    order, groups = ps.groups(owner, line)
+    new = np.zeros(len(kept), bool)
+    new[order[groups]] = True
+    return Lines(owner, kept - np.searchsorted(breaks, starts[:-1])[owner], n, leaf, line, new, keyed, np.diff(offsets))
+
+
+def _all_lines(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in ps.slices(parts, "text", ps.SLICE_BYTES):
+        x = read_lines(part.column("text"))
+        values = [part.column("id").to_numpy()[x.owner], x.number, x.n_words, x.text_words[x.owner], x.leaf.view(np.int64), x.line.view(np.int64), x.new]
+        yield pa.RecordBatch.from_arrays([pa.array(v) for v in values], ["id", "number", "n_words", "text_words", "leaf", "line", "new"])
+
+
+def _words_of_lines(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in ps.slices(parts, "text", ps.SLICE_BYTES):
+        x = read_lines(part.column("text"))
+        kept = x.new & (x.n_words >= LEAST_WORDS)
+        words = x.words[np.repeat(kept, x.n_words)].view(np.int64)
+        lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(x.n_words[kept])]).astype(np.int32), words)
+        yield pa.RecordBatch.from_arrays([pa.array(x.leaf[kept].view(np.int64)), pa.array(x.line[kept].view(np.int64)), lists], ["leaf", "line", "words"])
+
+
+def _written(table: DataFrame, name: str) -> DataFrame:
+    """The table from a file: computed once, and small enough to broadcast only if its size says so."""
+    path = scratch_path(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
+def _templates(texts: DataFrame, counts: DataFrame) -> DataFrame:
+    """Lines (``line``) with their ``template`` and the frequency of its rarest word (``level``).
+
+    Only lines in leaves that hold several different lines and recur are returned.
+    """
+    leaves = counts.filter(F.col("n_words") >= LEAST_WORDS).groupBy("leaf").agg(F.count("*").alias("kinds"), F.sum("n").alias("n"))
+    leaves = _written(leaves.filter((F.col("kinds") > 1) & (F.col("n") >= LEAST_DOCUMENTS)).select("leaf"), "leaves")
+    lines = texts.mapInArrow(_words_of_lines, "leaf long, line long, words array<long>").join(leaves, "leaf", "left_semi").dropDuplicates(["line"])
+    lines = _written(lines.join(counts.select("line", "n"), "line"), "line-words")
+
+    words = lines.select("line", "n", F.size("words").alias("n_words"), F.explode("words").alias("word")).filter("word <> 0")
+    seen = words.groupBy("word").agg(F.sum("n").alias("seen")).filter(F.col("seen") >= LEAST_DOCUMENTS)
+    ranked = words.join(seen, "word").groupBy("line", "n_words").agg(F.sort_array(F.collect_list(F.struct("seen", "word")), asc=False).alias("words"))
+    least = F.ceil(F.col("n_words") * FIXED_SHARE).cast("int")
+    levelled = ranked.filter(F.size("words") >= least).withColumn("level", F.element_at("words", least)["seen"])
+    fixed = F.transform(F.filter("words", lambda w: w["seen"] >= F.col("level")), lambda w: w["word"])
+    return levelled.select("line", F.xxhash64(F.sort_array(fixed)).alias("template"), "level")
+
+
+def recurring_lines(texts: DataFrame, lines: DataFrame) -> DataFrame:
+    """Hashes (``line``) of all lines that recur as they are or by their template.
+
+    A template recurs if several documents have it and if it is at least half as frequent as
+    its words: frequent words that meet by chance are no template.
+    """
+    counts = _written(lines.filter("new").groupBy("line", "leaf", "n_words").agg(F.count("*").alias("n")), "line-counts")
+    least = F.when(F.col("n_words") < LEAST_WORDS, LEAST_FOR_SHORT).otherwise(LEAST_DOCUMENTS)
+    same = counts.filter(F.col("n") >= least).select("line")
+
+    templates = _written(_templates(texts, counts), "templates")
+    used = lines.filter("new").join(templates, "line").groupBy("template", "level", "id").agg(F.count("*").alias("n"))
+    used = used.groupBy("template", "level").agg(F.count("*").alias("documents"), F.sum("n").alias("n"))
+    used = used.filter((F.col("documents") >= LEAST_DOCUMENTS) & (2 * F.col("n") >= F.col("level")))
+    return same.union(templates.join(used, "template", "left_semi").select("line")).distinct()
 
 
-def _templates(lines: Lines, fixed_words: np.ndarray) -> np.ndarray:
-    """A hash of each line's template; 0 where too few of its words are fixed."""
-    _, fixed = ps.look_up(lines.words >> ps.ONE << ps.ONE, fixed_words)
-    if not len(lines.leaf):
-        return lines.leaf
-    template = mix(lines.leaf + np.add.reduceat(np.where(fixed, lines.words, np.uint64(0)), lines.first)) | np.uint64(2)
-    return np.where(np.add.reduceat(fixed.astype(np.int64), lines.first) >= FIXED_SHARE * lines.n_words, template, np.uint64(0))
+@F.pandas_udf(StringType())
+def _without_lines(texts: pd.Series, gone: pd.Series) -> pd.Series:
+    """Texts without the lines at the given numbers; null where there are none."""
 
+    def cut(text: str, numbers: np.ndarray) -> str:
+        out = set(numbers.tolist())
+        return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in out)
 
-def _keep(lines: Lines, kept: np.ndarray) -> Lines:
-    """Only the lines at the given numbers."""
-    n = lines.n_words[kept]
-    words = lines.words[ps.expand(lines.first[kept], lines.first[kept] + n - 1)]
-    return Lines(lines.leaf[kept], lines.owner[kept], lines.number[kept], n, words, np.cumsum(n) - n, lines.text_words)
+    return pd.Series([None if numbers is None else cut(text, numbers) for text, numbers in zip(texts, gone, strict=True)], dtype=object)
 
 
 def drop_recurring_lines(documents: DataFrame, text_column: str = "text", count: bool = True) -> DataFrame:
     """Documents without their recurring lines.
 
     Returns all columns of the input with the new text, and with ``count`` also
-    ``n_lines_dropped`` behind them.  A document that consists mostly of recurring lines is a copy of
-    a document rather than a page with boilerplate; it stays as it is, for
-    whole-document deduplication to judge.  Null and empty texts stay.  Repeated
-    rows stay and count as one document where all their columns are equal.
+    ``n_lines_dropped`` behind them.  A document with ``COPIED_SHARE`` of its words in recurring
+    lines is a copy of other documents rather than a page with boilerplate; it stays as it is, for
+    whole-document deduplication to judge.  Lines of one word and lines that are mostly
+    numbers stay.  Null and empty texts stay.  Repeated rows stay; each counts as a document.
     """
     spark = documents.sparkSession
     ship_package(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    row = F.struct("*")
-    rows = documents.select(row.alias("row"), F.coalesce(F.col(text_column), F.lit("")).alias("text"), F.xxhash64(*documents.columns).alias("id"))
-    parted = rows.withColumn("part", F.pmod("id", F.lit(parts)).cast("int"))
-
-    def counted(kind: int, sender: int, keys: list[np.ndarray], owners: list[np.ndarray]) -> pa.Table:
-        """Each key once, with the number of this part's documents that have it."""
-        key, owner = np.concatenate([np.empty(0, np.uint64), *keys]) >> ps.ONE << ps.ONE, np.concatenate([np.empty(0, np.int64), *owners])
-        order, starts = ps.groups(key, owner)
-        key = key[order][starts]
-        _, starts = ps.groups(key)
-        return ps.messages(kind, ps.bucket_of(key[starts], parts), sender, key[starts], np.diff(np.append(starts, len(key))).astype(np.uint32))
-
-    def answer(key: tuple, table: pa.Table) -> pa.Table:
-        """Tell the parts which of their keys recur."""
-        sender, keys, n = ps.unpack(table, "u8", "u4")
-        order, starts = ps.groups(keys)
-        recurs = order[ps.spread(np.add.reduceat(n[order].astype(np.int64), starts) >= LEAST_DOCUMENTS, starts, len(order))]
-        return ps.messages(key[0].as_py(), sender[recurs], 0, keys[recurs])
-
-    def known(replies: pa.Table, kind: int) -> np.ndarray:
-        return np.sort(ps.unpack(replies, "u8", kind=kind)[1])
-
-    def in_leaves(part: pa.RecordBatch, leaves: np.ndarray) -> Lines:
-        lines = read_lines(part.column("text"))
-        return _keep(lines, np.flatnonzero(ps.look_up(lines.leaf >> ps.ONE << ps.ONE, leaves)[1]))
-
-    def ask_leaves(key: tuple, table: pa.Table) -> pa.Table:
-        found = [(read_lines(part.column("text")), part.column("id").to_numpy()) for part in ps.text_slices(table)]
-        return counted(LEAVES, key[0].as_py(), [x.leaf for x, _ in found], [ids[x.owner] for x, ids in found])
-
-    def ask_words(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
-        leaves = known(replies, LEAVES)
-        found = [(in_leaves(part, leaves), part.column("id").to_numpy()) for part in ps.text_slices(table)]
-        owners = [np.repeat(ids[x.owner], x.n_words)[x.words > 0] for x, ids in found]
-        return counted(WORDS, key[0].as_py(), [x.words[x.words > 0] for x, _ in found], owners)
-
-    def ask_templates(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
-        leaves, words = known(replies, LEAVES), known(replies, WORDS)
-        keys, owners = [], []
-        for part in ps.text_slices(table):
-            lines = in_leaves(part, leaves)
-            template = _templates(lines, words)
-            keys.append(template[template > 0])
-            owners.append(part.column("id").to_numpy()[lines.owner[template > 0]])
-        return counted(TEMPLATES, key[0].as_py(), keys, owners)
-
-    def cut(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
-        leaves, words, templates = (known(replies, kind) for kind in (LEAVES, WORDS, TEMPLATES))
-        out = [table.select(["row"]).slice(0, 0).append_column("left", pa.array([], pa.string())).append_column("n", pa.array([], pa.int32()))]
-        for part in ps.text_slices(table):
-            lines = in_leaves(part, leaves)
-            recurs = np.flatnonzero(ps.look_up(_templates(lines, words) >> ps.ONE << ps.ONE, templates)[1])
-            share = np.bincount(lines.owner[recurs], lines.n_words[recurs], part.num_rows)
-            recurs = recurs[2 * share[lines.owner[recurs]] < lines.text_words[lines.owner[recurs]]]
-            left: list[str | None] = [None] * part.num_rows
-            for row in np.unique(lines.owner[recurs]).tolist():
-                gone = set(lines.number[recurs[lines.owner[recurs] == row]].tolist())
-                content = part.column("text")[row].as_py().split("\n")
-                left[row] = "\n".join(line for i, line in enumerate(content) if i not in gone)
-            n = np.bincount(lines.owner[recurs], minlength=part.num_rows)
-            out.append(pa.table({"row": part.column("row"), "left": pa.array(left, pa.string()), "n": pa.array(n, pa.int32())}))
-        return pa.concat_tables(out)
-
-    def asked(ask, replies: DataFrame) -> DataFrame:
-        return parted.groupBy("part").cogroup(replies.groupBy("receiver")).applyInArrow(ask, ps.MESSAGE).groupBy("kind", "receiver").applyInArrow(answer, ps.MESSAGE)
-
-    leaves = parted.groupBy("part").applyInArrow(ask_leaves, ps.MESSAGE).groupBy("kind", "receiver").applyInArrow(answer, ps.MESSAGE)
-    words = asked(ask_words, leaves)
-    templates = asked(ask_templates, leaves.union(words))
-    replies = leaves.union(words).union(templates).groupBy("receiver")
-    schema = parted.select("row").schema.add("left", StringType()).add("n", IntegerType())
-    both = parted.groupBy("part").cogroup(replies).applyInArrow(cut, schema)
-    # ``left`` is null where nothing was cut.
-    value = lambda name: F.coalesce("left", F.col("row").getField(name)) if name == text_column else F.col("row").getField(name)
-    return both.select(*(value(name).alias(name) for name in documents.columns), *([F.col("n").alias("n_lines_dropped")] if count else []))
+    rows = documents.select(F.struct("*").alias("row"), F.xxhash64(*documents.columns).alias("id"))
+    texts = documents.select(F.xxhash64(*documents.columns).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    lines = _written(texts.mapInArrow(_all_lines, "id long, number long, n_words long, text_words long, leaf long, line long, new boolean"), "lines")
+    found = lines.join(_written(recurring_lines(texts, lines), "recurring-lines"), "line")
+
+    # Equal rows share an id, so their lines are collected as a set.
+    cuts = found.groupBy("id", "text_words").agg(F.collect_set(F.struct("number", "n_words")).alias("lines"))
+    share = F.aggregate("lines", F.lit(0).cast("long"), lambda total, line: total + line["n_words"]) / F.col("text_words")
+    cuts = cuts.filter(share < COPIED_SHARE).select("id", F.col("lines.number").alias("gone"))
+    joined = rows.join(cuts, "id", "left")
+    text = F.col("row").getField(text_column)
+    left = F.coalesce(_without_lines(F.when(F.col("gone").isNotNull(), text), "gone"), text)
+    columns = [(left if name == text_column else F.col("row").getField(name)).alias(name) for name in documents.columns]
+    return joined.select(*columns, *([F.coalesce(F.size("gone"), F.lit(0)).alias("n_lines_dropped")] if count else []))
 
 
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -63,3 +63,36 @@ def test_rows_of_numbers_stay(spark):
     documents = spark.createDataFrame(rows, "doc_id long, text string, n_lines_dropped long")
     left = lt.without_boilerplate(documents)
     assert left.columns == documents.columns and sorted(map(tuple, left.collect())) == rows
+
+
+def own_words(draw: random.Random, n: int) -> str:
+    """Made-up words that no other line has."""
+    return " ".join("".join(draw.choices("abcdefghijklmnop", k=9)) for _ in range(n))
+
+
+def test_fields_whose_values_recur(spark):
+    """Both names come up in many lines, also beside another notice with the same beginning."""
+    draw = random.Random(2)
+    first, last = (["Anna", "Bert", "Carla", "Dora", "Emil", "Frida", "Georg", "Hanna"], ["Smith", "Jones", "Brown", "Young", "Green", "Stone", "Baker", "Wood"])
+    notices = [f"This page was last edited by {a} {b}" for a in first for b in last] + ["This page was printed from our shop"] * 9
+    own = [own_words(draw, 30) for _ in notices]
+    documents = spark.createDataFrame([(i, f"{x}\n{y}") for i, (x, y) in enumerate(zip(own, notices, strict=True))], "doc_id long, text string")
+    assert [r.text for r in lt.without_boilerplate(documents).orderBy("doc_id").collect()] == own
+
+
+def test_pages_with_more_notices_than_text(spark):
+    """Notices go where they outweigh the page's own words; short lines go if many documents have them."""
+    draw = random.Random(3)
+    notices = [own_words(draw, 11) for _ in range(6)] + ["All rights reserved."]
+    own = [own_words(draw, 40) for _ in range(40)]
+    documents = spark.createDataFrame([(i, "\n".join([x, *notices])) for i, x in enumerate(own)], "doc_id long, text string")
+    rows = lt.drop_recurring_lines(documents).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == own and {r.n_lines_dropped for r in rows} == {7}
+
+
+def test_frequent_words_that_meet_by_chance(spark):
+    """Lines from a few words at each place share words with many others, and no template."""
+    draw = random.Random(4)
+    texts = ["It is the " + " ".join(f"{chr(97 + i)}{draw.choice('stuvwxyz')}" for i in range(9)) + "\n" + own_words(draw, 20) for _ in range(400)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in lt.without_boilerplate(documents).orderBy("doc_id").collect()] == texts

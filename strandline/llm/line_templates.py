@@ -42,9 +42,12 @@ LEAST_DOCUMENTS, LEAST_FOR_SHORT = 3, 20
 #: Least share of a line's words that are fixed; as many must be free of digits.
 FIXED_SHARE = 0.6
 
-#: A document with this share of its words in recurring lines is a copy of others, not a page with boilerplate.
+#: A document with this share of its words in lines that others have as well, edited or not, is a copy, not a page with boilerplate.
 COPIED_SHARE = 0.8
 
+#: An edited copy of a line is known by this many words at its beginning or end.
+EDGE_WORDS = 8
+
 
 class Lines(NamedTuple):
     """Lines of several texts with two words or more that are not mostly numbers."""
@@ -54,6 +57,8 @@ class Lines(NamedTuple):
     n_words: np.ndarray
     leaf: np.ndarray
     line: np.ndarray  #: a hash of the whole line, white space aside
+    head: np.ndarray  #: a hash of the first ``EDGE_WORDS`` words
+    tail: np.ndarray  #: a hash of the last ones
     new: np.ndarray  #: whether the line is the first of its kind in its text
     words: np.ndarray  #: for each word of these lines a hash of leaf, place and word, or 0 with a digit in it
     text_words: np.ndarray  #: words of every text, all lines included
@@ -63,7 +68,7 @@ def read_lines(column: pa.Array) -> Lines:
     data, starts = flat_bytes(column)
     windows, offsets = ps.word_tokens(column)
     begins, ends, _ = ps.word_bounds(data, starts)
-    digits = np.concatenate([[0], np.cumsum(np.isin(data, np.arange(0x30, 0x3A)))])
+    digits = np.concatenate([[0], np.cumsum(data - np.uint8(0x30) < 10)])
     numbered = digits[ends] > digits[begins]
     breaks = np.union1d(np.flatnonzero(data == 0x0A) + 1, starts[:-1])
     cut = np.append(np.searchsorted(begins, breaks), len(begins))
@@ -83,17 +88,23 @@ def read_lines(column: pa.Array) -> Lines:
     keyed[numbered[at]] = 0
 
     line = mix(windows.between(first, first + n) + n.astype(np.uint64))
+    edge = np.minimum(n, EDGE_WORDS)
+    head, tail = windows.between(first, first + edge), windows.between(first + n - edge, first + n)
     order, groups = ps.groups(owner, line)
     new = np.zeros(len(kept), bool)
     new[order[groups]] = True
-    return Lines(owner, kept - np.searchsorted(breaks, starts[:-1])[owner], n, leaf, line, new, keyed, np.diff(offsets))
+    return Lines(owner, kept - np.searchsorted(breaks, starts[:-1])[owner], n, leaf, line, head, tail, new, keyed, np.diff(offsets))
+
+
+LINE_COLUMNS = "id long, number long, n_words long, text_words long, leaf long, line long, head long, tail long, new boolean"
 
 
 def _all_lines(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in ps.slices(parts, "text", ps.SLICE_BYTES):
         x = read_lines(part.column("text"))
-        values = [part.column("id").to_numpy()[x.owner], x.number, x.n_words, x.text_words[x.owner], x.leaf.view(np.int64), x.line.view(np.int64), x.new]
-        yield pa.RecordBatch.from_arrays([pa.array(v) for v in values], ["id", "number", "n_words", "text_words", "leaf", "line", "new"])
+        hashes = [v.view(np.int64) for v in (x.leaf, x.line, x.head, x.tail)]
+        values = [part.column("id").to_numpy()[x.owner], x.number, x.n_words, x.text_words[x.owner], *hashes, x.new]
+        yield pa.RecordBatch.from_arrays([pa.array(v) for v in values], LINE_COLUMNS.replace(" long", "").replace(" boolean", "").split(", "))
 
 
 def _words_of_lines(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,6 +159,26 @@ def recurring_lines(texts: DataFrame, lines: DataFrame) -> DataFrame:
     return same.union(templates.join(used, "template", "left_semi").select("line")).distinct()
 
 
+def _cuts(lines: DataFrame, recurring: DataFrame) -> DataFrame:
+    """Numbers of the lines to cut (``gone``) for each ``id`` that is no copy of other documents.
+
+    Copies that were edited here and there share their untouched lines.  Their other lines still begin or
+    end like those of the other copies, which tells them from pages with text of their own.
+    """
+    found = _written(lines.join(recurring, "line").select("id", "number", "n_words", "text_words"), "found-lines")
+    # Whatever copies share, each of them has recurring lines, so other documents need not be looked at.
+    edges = lines.join(found.select("id").distinct(), "id", "left_semi")
+    edges = edges.select("id", "number", "n_words", "text_words", F.explode(F.array("head", "tail")).alias("edge"))
+    shared = _written(edges.groupBy("edge").agg(F.min("id").alias("a"), F.max("id").alias("b")).filter("a < b").select("edge"), "line-edges")
+    alike = edges.join(shared, "edge", "left_semi").drop("edge").withColumn("gone", F.lit(None).cast("long"))
+
+    # Equal rows share an id, so their lines are collected as sets.
+    both = found.withColumn("gone", F.col("number")).unionByName(alike).groupBy("id", "text_words")
+    held = both.agg(F.collect_set(F.struct("number", "n_words")).alias("lines"), F.collect_set("gone").alias("gone"))
+    words = F.aggregate("lines", F.lit(0).cast("long"), lambda total, line: total + line["n_words"])
+    return held.filter((F.size("gone") > 0) & (words < COPIED_SHARE * F.col("text_words"))).select("id", "gone")
+
+
 @F.pandas_udf(StringType())
 def _without_lines(texts: pd.Series, gone: pd.Series) -> pd.Series:
     """Texts without the lines at the given numbers; null where there are none."""
@@ -163,8 +194,8 @@ def drop_recurring_lines(documents: DataFrame, text_column: str = "text", count:
     """Documents without their recurring lines.
 
     Returns all columns of the input with the new text, and with ``count`` also
-    ``n_lines_dropped`` behind them.  A document with ``COPIED_SHARE`` of its words in recurring
-    lines is a copy of other documents rather than a page with boilerplate; it stays as it is, for
+    ``n_lines_dropped`` behind them.  A document with ``COPIED_SHARE`` of its words in lines
+    that others have as well, edited or not, is a copy of other documents rather than a page with boilerplate; it stays as it is, for
     whole-document deduplication to judge.  Lines of one word and lines that are mostly
     numbers stay.  Null and empty texts stay.  Repeated rows stay; each counts as a document.
     """
@@ -172,13 +203,8 @@ def drop_recurring_lines(documents: DataFrame, text_column: str = "text", count:
     ship_package(spark)
     rows = documents.select(F.struct("*").alias("row"), F.xxhash64(*documents.columns).alias("id"))
     texts = documents.select(F.xxhash64(*documents.columns).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    lines = _written(texts.mapInArrow(_all_lines, "id long, number long, n_words long, text_words long, leaf long, line long, new boolean"), "lines")
-    found = lines.join(_written(recurring_lines(texts, lines), "recurring-lines"), "line")
-
-    # Equal rows share an id, so their lines are collected as a set.
-    cuts = found.groupBy("id", "text_words").agg(F.collect_set(F.struct("number", "n_words")).alias("lines"))
-    share = F.aggregate("lines", F.lit(0).cast("long"), lambda total, line: total + line["n_words"]) / F.col("text_words")
-    cuts = cuts.filter(share < COPIED_SHARE).select("id", F.col("lines.number").alias("gone"))
+    lines = _written(texts.mapInArrow(_all_lines, LINE_COLUMNS), "lines")
+    cuts = _cuts(lines, _written(recurring_lines(texts, lines), "recurring-lines"))
     joined = rows.join(cuts, "id", "left")
     text = F.col("row").getField(text_column)
     left = F.coalesce(_without_lines(F.when(F.col("gone").isNotNull(), text), "gone"), text)

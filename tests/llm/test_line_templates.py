@@ -96,3 +96,17 @@ def test_frequent_words_that_meet_by_chance(spark):
     texts = ["It is the " + " ".join(f"{chr(97 + i)}{draw.choice('stuvwxyz')}" for i in range(9)) + "\n" + own_words(draw, 20) for _ in range(400)]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert [r.text for r in lt.without_boilerplate(documents).orderBy("doc_id").collect()] == texts
+
+
+def test_edited_copies_stay(spark):
+    """Copies of a made-up page, each with a word put into two of its long lines, keep the lines that they share."""
+    draw = random.Random(5)
+    page = [own_words(draw, 40) for _ in range(5)]
+    texts = []
+    for i in range(6):
+        lines = [line.split() for line in page]
+        for k in (0, i % 4 + 1):
+            lines[k].insert(draw.randrange(10, 30), f"edit{chr(97 + i)}")
+        texts.append("\n".join(map(" ".join, lines)))
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in lt.without_boilerplate(documents).orderBy("doc_id").collect()] == texts

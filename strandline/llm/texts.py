@@ -55,7 +55,7 @@ _powers: dict[int, np.ndarray] = {}
 
 def powers(factor: int, n: int) -> np.ndarray:
     """factor ** 0 .. factor ** (n - 1), modulo 2 ** 64."""
-    if len(_powers.get(factor, ())) < n:
+    if factor not in _powers or len(_powers[factor]) < n:
         steps = np.full(max(n, 1 << 20), factor, np.uint64)
         steps[0] = 1
         _powers[factor] = np.cumprod(steps)

@@ -165,18 +165,28 @@ def _cuts(lines: DataFrame, recurring: DataFrame) -> DataFrame:
     Copies that were edited here and there share their untouched lines.  Their other lines still begin or
     end like those of the other copies, which tells them from pages with text of their own.
     """
-    found = _written(lines.join(recurring, "line").select("id", "number", "n_words", "text_words"), "found-lines")
+    found = lines.join(recurring, "line").select("id", "number", "n_words", "text_words")
+    found = _written(_words_in_lines(found, "text_words").withColumnRenamed("numbers", "gone"), "found-lines")
+    pages = found.filter(F.col("words") < COPIED_SHARE * F.col("text_words"))
+
     # Whatever copies share, each of them has recurring lines, so other documents need not be looked at.
-    edges = lines.join(found.select("id").distinct(), "id", "left_semi")
-    edges = edges.select("id", "number", "n_words", "text_words", F.explode(F.array("head", "tail")).alias("edge"))
-    shared = _written(edges.groupBy("edge").agg(F.min("id").alias("a"), F.max("id").alias("b")).filter("a < b").select("edge"), "line-edges")
-    alike = edges.join(shared, "edge", "left_semi").drop("edge").withColumn("gone", F.lit(None).cast("long"))
-
-    # Equal rows share an id, so their lines are collected as sets.
-    both = found.withColumn("gone", F.col("number")).unionByName(alike).groupBy("id", "text_words")
-    held = both.agg(F.collect_set(F.struct("number", "n_words")).alias("lines"), F.collect_set("gone").alias("gone"))
+    # Nor do two copies without a third: their own lines do not recur, and notices in them are cut as elsewhere.
+    lines = lines.join(found.select("id"), "id", "left_semi")
+    edges = F.explode(F.array_distinct(F.array("head", "tail"))).alias("edge")
+    owners = lines.select(edges, F.hash("id").alias("owner")).groupBy("edge").agg(F.count("*").alias("n"), F.min("owner").alias("a"), F.max("owner").alias("b"))
+    shared = _written(owners.filter((F.col("n") >= LEAST_DOCUMENTS) & F.expr("a < b")).select("edge"), "line-edges")
+    others = lines.join(recurring, "line", "left_anti").join(pages.select("id"), "id", "left_semi")
+    alike = others.select("id", "number", "n_words", edges).join(shared, "edge", "left_semi").drop("edge")
+    copied = _words_in_lines(alike).select("id", F.col("words").alias("copied"))
+    words = F.col("words") + F.coalesce("copied", F.lit(0))
+    return pages.join(copied, "id", "left").filter(words < COPIED_SHARE * F.col("text_words")).select("id", "gone")
+
+
+def _words_in_lines(lines: DataFrame, *columns: str) -> DataFrame:
+    """The ``numbers`` of each document's given lines and their ``words`` in all; equal rows share an id and count once."""
+    held = lines.groupBy("id", *columns).agg(F.collect_set(F.struct("number", "n_words")).alias("lines"))
     words = F.aggregate("lines", F.lit(0).cast("long"), lambda total, line: total + line["n_words"])
-    return held.filter((F.size("gone") > 0) & (words < COPIED_SHARE * F.col("text_words"))).select("id", "gone")
+    return held.select("id", *columns, F.col("lines")["number"].alias("numbers"), words.alias("words"))
 
 
 @F.pandas_udf(StringType())

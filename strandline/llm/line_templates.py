@@ -22,7 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -165,19 +165,19 @@ def _cuts(lines: DataFrame, recurring: DataFrame) -> DataFrame:
     Copies that were edited here and there share their untouched lines.  Their other lines still begin or
     end like those of the other copies, which tells them from pages with text of their own.
     """
-    found = lines.join(recurring, "line").select("id", "number", "n_words", "text_words")
-    found = _written(_words_in_lines(found, "text_words").withColumnRenamed("numbers", "gone"), "found-lines")
-    pages = found.filter(F.col("words") < COPIED_SHARE * F.col("text_words"))
-
     # Whatever copies share, each of them has recurring lines, so other documents need not be looked at.
-    # Nor do two copies without a third: their own lines do not recur, and notices in them are cut as elsewhere.
-    lines = lines.join(found.select("id"), "id", "left_semi")
+    marked = lines.join(recurring.withColumn("recurs", F.lit(True)), "line", "left").drop("line", "leaf", "new")
+    noticed = marked.withColumn("noticed", F.max("recurs").over(Window.partitionBy("id")))
+    lines = _written(noticed.filter("noticed").drop("noticed"), "noticed-lines")
+    found = _words_in_lines(lines.filter("recurs"), "text_words").withColumnRenamed("numbers", "gone")
+    pages = _written(found.filter(F.col("words") < COPIED_SHARE * F.col("text_words")), "pages")
+
+    # Two copies without a third are no such copies: their own lines do not recur, and notices in them are cut as elsewhere.
     edges = F.explode(F.array_distinct(F.array("head", "tail"))).alias("edge")
     owners = lines.select(edges, F.hash("id").alias("owner")).groupBy("edge").agg(F.count("*").alias("n"), F.min("owner").alias("a"), F.max("owner").alias("b"))
     shared = _written(owners.filter((F.col("n") >= LEAST_DOCUMENTS) & F.expr("a < b")).select("edge"), "line-edges")
-    others = lines.join(recurring, "line", "left_anti").join(pages.select("id"), "id", "left_semi")
-    alike = others.select("id", "number", "n_words", edges).join(shared, "edge", "left_semi").drop("edge")
-    copied = _words_in_lines(alike).select("id", F.col("words").alias("copied"))
+    others = lines.filter("recurs IS NULL").select("id", "number", "n_words", edges)
+    copied = _words_in_lines(others.join(shared, "edge", "left_semi")).select("id", F.col("words").alias("copied"))
     words = F.col("words") + F.coalesce("copied", F.lit(0))
     return pages.join(copied, "id", "left").filter(words < COPIED_SHARE * F.col("text_words")).select("id", "gone")
 

@@ -25,6 +25,18 @@ def family_clusters(spark: SparkSession, tables_dir: str, min_jaccard: float = 0
     return named.join(named.groupBy("cluster_id").agg(F.count("*").alias("n_families")), "cluster_id").select("interpro_accession", "cluster_id", "n_families")
 
 
+def domain_architectures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders in which families follow each other along proteins, with the number of proteins built that way.
+
+    A family counts once for each protein, at its first match; families that start together follow in code-point order.
+    """
+    rows = filter_annotated(read_table(spark, tables_dir, "annotations"), "interpro_accession")
+    firsts = rows.groupBy("protein_accession", "interpro_accession").agg(F.min("start").alias("start"))
+    placed = F.sort_array(F.collect_list(F.struct("start", "interpro_accession")))
+    proteins = firsts.groupBy("protein_accession").agg(placed["interpro_accession"].alias("architecture"))
+    return proteins.groupBy("architecture").agg(F.count("*").alias("n_proteins"), F.min("protein_accession").alias("example_protein"))
+
+
 def corrected(tests: DataFrame) -> DataFrame:
     """``tests`` with ``q_value``: each ``p_value`` corrected for the number of tests (Benjamini and Hochberg).
 
@@ -82,6 +94,14 @@ reached AS (SELECT a, a AS b FROM families UNION SELECT reached.a, links.b FROM
 SELECT a AS interpro_accession, min(b) AS cluster_id, count(*) AS n_families FROM reached GROUP BY a
 """
 
+DOMAIN_ARCHITECTURES_SQL = """
+WITH firsts AS (
+    SELECT protein_accession, interpro_accession, min(start) AS place FROM annotations WHERE interpro_accession <> '-' GROUP BY ALL
+),
+proteins AS (SELECT protein_accession, list(interpro_accession ORDER BY place, interpro_accession) AS architecture FROM firsts GROUP BY protein_accession)
+SELECT architecture, count(*) AS n_proteins, min(protein_accession) AS example_protein FROM proteins GROUP BY architecture
+"""
+
 GO_TERM_ENRICHMENT_SQL = f"""
 WITH proteins AS (SELECT * FROM ({PROTEIN_FUNCTION_SQL}) WHERE len(go_terms) > 0),
 families AS (SELECT f, count(*) AS n_family FROM (SELECT unnest(interpro_accessions) AS f FROM proteins) GROUP BY f),

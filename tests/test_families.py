@@ -13,7 +13,11 @@ from strandline.operators.graph import connected_components
 from strandline.plans import families
 from tests.conftest import assert_matches_sql
 
-JOBS = [(families.family_clusters, families.FAMILY_CLUSTERS_SQL), (families.go_term_enrichment, families.GO_TERM_ENRICHMENT_SQL)]
+JOBS = [
+    (families.family_clusters, families.FAMILY_CLUSTERS_SQL),
+    (families.go_term_enrichment, families.GO_TERM_ENRICHMENT_SQL),
+    (families.domain_architectures, families.DOMAIN_ARCHITECTURES_SQL),
+]
 
 
 @pytest.mark.parametrize("tables", ["sf001", "odd"])

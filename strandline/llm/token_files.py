@@ -14,7 +14,6 @@ them), the boundaries, the document ids, and ``TRAILER``.
 from __future__ import annotations
 
 import os
-import re
 import struct
 import uuid
 import zlib
@@ -23,6 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,14 +32,14 @@ from strandline.session import file_system, scratch_path, ship_package
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
-#: Words whose ids a task remembers; the table is emptied when it is full.
+#: Words whose ids a task remembers; when the table is full, only those in use stay.
 REMEMBERED = 500_000
 
 #: Bytes of text whose tokens make up a file, about.
 FILE_BYTES = 1 << 26
 
 #: Bytes of text that are encoded at a time.
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 1 << 22
 
 #: Set bits between two entries of the table that ``select`` starts from.
 SAMPLING = 256
@@ -132,6 +132,14 @@ class TokenFile(NamedTuple):
         return [None] * self.nulls + (self.keys.values() + self.smallest).tolist()
 
 
+def joined(parts: pa.LargeBinaryArray, offsets: pa.Int32Array) -> list[bytes]:
+    """The bytes of ``parts`` from each offset up to the next."""
+    _, ends, data = parts.buffers()
+    cut = np.frombuffer(ends, np.int64)[offsets.to_numpy()].tolist()
+    data = data.to_pybytes() if data else b""
+    return [data[a:b] for a, b in zip(cut[:-1], cut[1:], strict=True)]
+
+
 class Encoder:
     """Encodes texts in one Python process, each distinct word once.
 
@@ -140,15 +148,19 @@ class Encoder:
     digits and runs of signs.  Apostrophes are left out, as the tokenizer cuts some letters off behind them.
     """
 
-    PLAIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ0-9!-&(-@\[-`{-~]+")
-    RUNS = re.compile(r"[a-zà-öø-ÿß]+|[0-9]|[!-&(-/:-@\[-`{-~]+")
+    PLAIN = r"[A-Za-zÀ-ÖØ-öø-ÿ0-9!-&(-@\[-`{-~]+"
+    RUNS = r"[a-zà-öø-ÿß]+|[0-9]|[!-&(-/:-@\[-`{-~]+"
 
     def __init__(self, path: str, width: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        #: For runs, which the tokenizer's own rules would neither change nor cut.
+        self.merges = Tokenizer(self.tokenizer.model)
+        self.merges.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
         self.type = f"<u{width}"
         self.known: dict[bytes, bytes] = {}
         self.runs: dict[str, bytes] = {}
@@ -157,35 +169,47 @@ class Encoder:
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
-    def learn(self, words: list[bytes]) -> None:
-        """Encode words not seen before, the runs of all plain ones in a single call."""
-        plain, other = {}, []
-        for word in words:
-            text = word.decode()
-            if self.PLAIN.fullmatch(text):
-                plain[word] = self.RUNS.findall(text.lower())
-            else:
-                other.append(word)
-        if new := list({run for runs in plain.values() for run in runs if run not in self.runs}):
-            ids = np.array(self.tokenizer.encode(" ".join(new), add_special_tokens=False).ids)
-            cut = np.append(0, np.flatnonzero(self.ends[ids]) + 1).tolist()
-            ids = ids.astype(self.type)
-            self.runs.update((run, ids[a:b].tobytes()) for run, a, b in zip(new, cut[:-1], cut[1:], strict=True))
-        self.known.update((word, b"".join(map(self.runs.__getitem__, runs))) for word, runs in plain.items())
-        found = self.tokenizer.encode_batch_fast([word.decode() for word in other], add_special_tokens=False)
-        self.known.update((word, np.array(x.ids, self.type).tobytes()) for word, x in zip(other, found, strict=True))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Packed ids of each text."""
-        split = [text.encode().split() for text in texts]  # at ASCII white space only
-        new = {word for words in split for word in words if word not in self.known}
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
+    def learn(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Packed ids of words not seen before; the runs of all plain ones are encoded in a single call."""
+        texts = pa.array(words, pa.binary()).cast(pa.string())
+        plain = pc.match_substring_regex(texts, f"^(?:{self.PLAIN})$")
+        learned = {}
+        if pc.any(plain).as_py():
+            spaced = pc.replace_substring_regex(pc.utf8_lower(texts.filter(plain)), f"({self.RUNS})", r"\1 ")
+            runs = pc.split_pattern(pc.utf8_rtrim(spaced, " "), " ")
+            places = runs.flatten().dictionary_encode()
+            ids = self.learn_runs(places.dictionary.to_numpy(zero_copy_only=False)).take(places.indices)
+            learned.update(zip(texts.filter(plain).cast(pa.binary()).to_numpy(zero_copy_only=False), joined(ids, runs.offsets), strict=True))
+        other = texts.filter(pc.invert(plain)).to_pylist()
+        found = self.tokenizer.encode_batch_fast(other, add_special_tokens=False)
+        learned.update((word.encode(), np.array(x.ids, self.type).tobytes()) for word, x in zip(other, found, strict=True))
+        return learned
+
+    def learn_runs(self, runs: np.ndarray) -> pa.LargeBinaryArray:
+        """Packed ids of distinct runs, those not seen before encoded in a single call."""
+        if len(self.runs) > REMEMBERED:
             self.runs.clear()
-            new = {word for words in split for word in words}
-        if new:
-            self.learn(list(new))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        if new := [run for run in runs if run not in self.runs]:
+            ids = np.array(self.merges.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids)
+            packed = ids.astype(self.type).tobytes()
+            cut = (np.append(0, np.flatnonzero(self.ends[ids]) + 1) * (len(packed) // len(ids))).tolist()
+            self.runs.update((run, packed[a:b]) for run, a, b in zip(new, cut[:-1], cut[1:], strict=True))
+        return pa.array([self.runs[run] for run in runs], pa.large_binary())
+
+    def encode(self, texts: list[str] | pa.StringArray) -> list[bytes]:
+        """Packed ids of each text."""
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.string()) if isinstance(texts, list) else texts)
+        places = words.flatten().dictionary_encode()
+        here = {word: self.known.get(word) for word in places.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)}
+        if new := [word for word, ids in here.items() if ids is None]:
+            learned = self.learn(new)
+            here.update(learned)
+            if len(self.known) + len(new) > REMEMBERED:
+                self.known = dict(here)  # the words in use
+            else:
+                self.known.update(learned)
+        ids = pa.array(here.values(), pa.large_binary()).take(places.indices)
+        return joined(ids, words.offsets)
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -208,7 +232,7 @@ def _write(folder: str, tokenizer: str, end_id: int, width: int):
             while part is not None:
                 nulls += part.column("id").null_count
                 keys.append(part.column("id").drop_null().to_numpy())
-                tokens = [ids + end for ids in encoder.encode([text or "" for text in part.column("text").to_pylist()])]
+                tokens = [ids + end for ids in encoder.encode(part.column("text").fill_null(""))]
                 sizes.extend(len(ids) // width for ids in tokens)
                 out.write(b"".join(tokens))
                 part = next(parts, None)

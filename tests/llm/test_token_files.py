@@ -85,6 +85,18 @@ def test_full_memory_of_words_changes_nothing(monkeypatch, library):
         assert np.frombuffer(encoder.encode([text])[0], "<u2").tolist() == library(text)[:-1]
 
 
+@needs_tokenizer
+def test_words_in_use_are_encoded_once(monkeypatch):
+    """Also when the memory of words is full."""
+    monkeypatch.setattr(token_files, "REMEMBERED", 3)
+    encoder, asked = token_files.Encoder(token_files.tokenizer_file(), 2), []
+    learn = encoder.learn
+    monkeypatch.setattr(encoder, "learn", lambda words: asked.extend(words) or learn(words))
+    encoder.encode(["one two three"])
+    encoder.encode(["three two one four"])
+    assert sorted(asked) == [b"four", b"one", b"three", b"two"]
+
+
 @needs_tokenizer
 def test_words_of_all_kinds(library):
     """Pairs and triples of characters that touch: letters, digits, signs, apostrophes, marks, wide spaces."""

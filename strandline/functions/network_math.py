@@ -38,7 +38,7 @@ def activate(name: Activation, x: np.ndarray) -> np.ndarray:
     if callable(name):
         return name(x)
     if name == "linear":
-        return x.astype(float)
+        return x.astype(float, copy=False)
     if name == "sign":
         return np.sign(x).astype(float)
     if name == "tanh":
@@ -166,6 +166,10 @@ def gradients(
         if act == "softmax":
             s = outs[k + 1]
             dz = s * (upstream - (upstream * s).sum(axis=1, keepdims=True))
+        elif act == "linear":
+            dz = upstream
+        elif act == "tanh":
+            dz = upstream * (1.0 - outs[k + 1] ** 2)  # the slope follows from the output
         else:
             dz = upstream * activation_slope(act, zs[k])
         if w is None:

@@ -8,6 +8,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import functions as F
 
+from strandline.operators import network as nw
 from strandline.operators.estimators import DenseNetwork, DenseNetworkModel
 
 
@@ -41,6 +42,20 @@ def test_numbers_and_nulls(points, tmp_path):
         assert r.prediction is None if r.features is None else abs(r.prediction - r.label) < 0.01
 
 
+def test_stored_partitions_are_trained_side_by_side(spark, points, monkeypatch):
+    """One job takes an epoch over all partitions, however many there are, and the network learns from all."""
+    monkeypatch.setattr(nw, "TRAINING_ROWS_PER_PARTITION", 50)
+    rows = points.select(F.array("a", "b").alias("features"), F.array(F.col("a") * F.col("b")).alias("target"))
+    network = nw.Network.of_steps(2, [12, "tanh", 1, "linear"], 42)
+    spark.sparkContext.setJobGroup("epochs", "")
+    nw.fit_shuffled(nw.training_table(rows), network, 1, 0.1, "squared", 16)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("epochs"))
+    trained, losses = nw.fit_shuffled(nw.training_table(rows), network, 101, 0.1, "squared", 16)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("epochs")) == 2 * jobs + 100
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(losses) == 101 and losses[-1] < losses[0] / 10
+
+
 def test_no_rows(points):
     with pytest.raises(ValueError, match="no rows"):
         DenseNetwork().fit(points.select(F.array("a").alias("features"), "label").limit(0))

@@ -2,8 +2,13 @@
 
 A Python data source plans one input partition per range of whole records, so a
 large file is read in parallel and no record is cut between partitions.  A
-short record at the end of a file is not emitted.  Files are opened through
-``pyarrow.fs``, which reads local, HDFS and object-store paths alike.
+short record at the end of a file is not emitted.  Small files share a partition.
+Files are opened through ``pyarrow.fs``, which reads local, HDFS and object-store
+paths alike.
+
+A record's number is its place in its file.  Where numbers have gaps or a data set
+has several files, the hidden file ``_NAME.numbers`` beside ``NAME`` lists them as
+little-endian 64-bit integers.
 """
 
 from __future__ import annotations
@@ -28,12 +33,18 @@ def _filesystem(uri: str):
     return pafs.FileSystem.from_uri(uri)
 
 
-class RecordRange(InputPartition):
-    """Records ``first .. first + count - 1`` of one file."""
+def numbers_path(path: str) -> str:
+    """Where the record numbers of a file are listed, if they are."""
+    folder, _, name = path.rpartition("/")
+    return f"{folder}/_{name}.numbers"
+
+
+class RecordRanges(InputPartition):
+    """Ranges ``(file, first, count)``: records ``first .. first + count - 1`` of each file."""
 
-    def __init__(self, uri: str, first: int, count: int):
-        super().__init__((uri, first, count))
-        self.uri, self.first, self.count = uri, first, count
+    def __init__(self, ranges: list[tuple[str, int, int]]):
+        super().__init__(ranges)
+        self.ranges = ranges
 
 
 class FixedWidthReader(DataSourceReader):
@@ -60,33 +71,39 @@ class FixedWidthReader(DataSourceReader):
         return sorted(found)
 
     def partitions(self) -> list[InputPartition]:
-        parts: list[InputPartition] = []
+        parts, ranges, room = [], [], self.per_partition
         for uri, size in self._files():
-            whole = size // self.record_length
-            for first in range(0, whole, self.per_partition):
-                parts.append(RecordRange(uri, first, min(self.per_partition, whole - first)))
-        return parts
-
-    def read(self, partition: RecordRange) -> Iterator:
+            whole, first = size // self.record_length, 0
+            while first < whole:
+                count = min(room, whole - first)
+                ranges.append((uri, first, count))
+                first, room = first + count, room - count
+                if not room:
+                    parts.append(RecordRanges(ranges))
+                    ranges, room = [], self.per_partition
+        return parts + [RecordRanges(ranges)] if ranges else parts
+
+    def read(self, partition: RecordRanges) -> Iterator:
+        for uri, first, count in partition.ranges:
+            yield self._batch(uri, first, count)
+
+    def _batch(self, uri: str, first: int, count: int):
         import numpy as np
         import pyarrow as pa
+        import pyarrow.fs as pafs
 
-        fs, path = _filesystem(partition.uri)
+        fs, path = _filesystem(uri)
         width = self.record_length
         with fs.open_input_file(path) as fh:
-            fh.seek(partition.first * width)
-            data = fh.read(partition.count * width)
+            data = fh.read_at(count * width, first * width)
         n = len(data) // width
+        numbers = np.arange(first, first + n, dtype=np.int64)
+        if fs.get_file_info(numbers_path(path)).type == pafs.FileType.File:
+            with fs.open_input_file(numbers_path(path)) as fh:
+                numbers = np.frombuffer(fh.read_at(n * 8, first * 8), "<i8")
         offsets = pa.array(np.arange(0, (n + 1) * width, width, dtype=np.int32))
         records = pa.BinaryArray.from_buffers(pa.binary(), n, [None, offsets.buffers()[1], pa.py_buffer(data[: n * width])])
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array([partition.uri] * n, pa.string()),
-                pa.array(np.arange(partition.first, partition.first + n, dtype=np.int64)),
-                records,
-            ],
-            names=["source_file", "record_no", "record"],
-        )
+        return pa.RecordBatch.from_arrays([pa.array([uri] * n, pa.string()), pa.array(numbers), records], names=["source_file", "record_no", "record"])
 
 
 class FixedWidthRecords(DataSource):
